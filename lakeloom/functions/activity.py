@@ -6,8 +6,8 @@ separator, take the token at a Python-style index, then remove the listed
 strings in order. Codes without a rule, missing tokens and empty logins give
 no activity.
 
-The rule table is compiled into one ``CASE`` expression over the event code,
-so classification runs inside generated code with the message tokenised once.
+The rule table becomes a constant map from event code to rule, applied by
+one generic expression, so classification stays inside generated code.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.functions.text import remove_all, split_literal, split_ws, token_at
+from lakeloom.functions.text import split_ws
 
 
 @dataclass(frozen=True)
@@ -86,20 +86,42 @@ def known_codes(include_shadowed: bool = False) -> list[str]:
     return [code for rule in rules(include_shadowed) for code in rule.codes]
 
 
+
+def rule_map(include_shadowed: bool = False) -> Column:
+    """Constant map from event code to its rule: separator regex (NULL for
+    white space), 1-based or negative index, up to three strings to remove
+    (``''`` when unused) and the label."""
+    entries = []
+    for rule in rules(include_shadowed):
+        removes = list(rule.remove) + [""] * (3 - len(rule.remove))
+        spec = F.struct(
+            F.lit(None if rule.separator is None else _regex_literal(rule.separator)).cast("string").alias("sep"),
+            F.lit(rule.index + 1 if rule.index >= 0 else rule.index).alias("index"),
+            *[F.lit(r).alias(f"r{i + 1}") for i, r in enumerate(removes)],
+            F.lit(rule.label).alias("label"),
+        )
+        for code in rule.codes:
+            entries += [F.lit(code), spec]
+    return F.create_map(*entries)
+
+
 def classify(event_code: Column, message: Column,
              include_shadowed: bool = False) -> dict[str, Column]:
     """``login`` and ``log`` (activity label) for a message with a given event code.
 
-    Both are NULL when the code has no rule or the wanted token is missing;
-    the login may be ``''`` (callers drop those rows).
+    The code looks up its rule in a constant map and one generic expression
+    applies it, so the generated code stays small however many rules exist.
+    Both outputs are NULL when the code has no rule or the wanted token is
+    missing; the login may be ``''`` (callers drop those rows).
     """
-    ws_tokens = split_ws(message)
-    login = None
-    label = None
-    for rule in rules(include_shadowed):
-        hit = event_code.isin(list(rule.codes))
-        tokens = ws_tokens if rule.separator is None else split_literal(message, rule.separator)
-        token = remove_all(token_at(tokens, rule.index), *rule.remove)
-        login = F.when(hit, token) if login is None else login.when(hit, token)
-        label = F.when(hit, F.lit(rule.label)) if label is None else label.when(hit, F.lit(rule.label))
-    return {"login": login, "log": label}
+    spec = F.try_element_at(rule_map(include_shadowed), event_code)
+    tokens = F.when(spec["sep"].isNull(), split_ws(message)).otherwise(
+        F.split(message, spec["sep"]))
+    token = F.try_element_at(tokens, spec["index"])
+    login = F.replace(F.replace(F.replace(token, spec["r1"], F.lit("")), spec["r2"], F.lit("")),
+                      spec["r3"], F.lit(""))
+    return {"login": login, "log": spec["label"]}
+
+
+def _regex_literal(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)

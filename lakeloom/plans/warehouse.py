@@ -73,12 +73,16 @@ def activity_facts(raw: DataFrame, include_shadowed: bool = False,
     """
     parsed = parse_log_lines(raw)
     rule = activity.classify(F.col("event_code"), F.col("message"), include_shadowed)
-    classified = parsed.select(
+    record = F.struct(
         logs.header_timestamp(F.col("ts")).alias("timestamp"),
         "hub", "img", "host", "event_code", "event_type",
         rule["log"].alias("log"),
         rule["login"].alias("login"),
     )
+    # A one-element generator keeps the login filter above the classification:
+    # otherwise the optimizer pushes the filter down and inlines the whole
+    # parse-and-classify expression into it a second time.
+    classified = parsed.select(F.inline(F.array(record)))
     if observation is not None:
         known = F.col("event_code").isin(activity.known_codes(include_shadowed))
         classified = classified.observe(
