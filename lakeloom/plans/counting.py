@@ -155,3 +155,38 @@ def text_inputs_union_query(spark, base_dir):
 
     inputs = [table_path(base_dir, "text_lines"), table_path(base_dir, "review_lines")]
     return lines_per_path(read_text_inputs(spark, inputs))
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+
+# The same white-space class in the regular-expression dialect of the SQL engine.
+_SQL_WS = ("[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+_SQL_NUMBER = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+_SQL_PARSED_VOLUME = f"""
+SELECT *, CASE WHEN regexp_full_match(t, '{_SQL_NUMBER}') AND isfinite(TRY_CAST(t AS DOUBLE))
+               THEN TRY_CAST(t AS DOUBLE) END AS v
+FROM (SELECT *, regexp_replace(volume_24h, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS t FROM coin_quotes)
+"""
+
+WORD_COUNT_CASED_SQL = """
+SELECT w AS word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS w FROM text_lines)
+GROUP BY w
+"""
+
+COIN_BAD_RECORDS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS n_bad
+FROM ({_SQL_PARSED_VOLUME})
+"""
+
+TOP_COINS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY v DESC, coin DESC) AS INTEGER) AS rank, coin, v AS volume
+FROM ({_SQL_PARSED_VOLUME}) WHERE v IS NOT NULL QUALIFY rank <= 10
+"""
+
+LINES_PER_PATH_SQL = """
+SELECT path, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(length(value)) AS BIGINT) AS n_chars
+FROM (SELECT path, value FROM text_lines UNION ALL SELECT path, value FROM review_lines)
+GROUP BY path
+"""

@@ -207,3 +207,29 @@ def busiest_slots(t: DataFrame, n: int = 5) -> DataFrame:
 
 def busiest_timetable_slots_query(spark, base_dir):
     return busiest_slots(read_timetable(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+
+TIMETABLE_FLAG_COUNTS_SQL = """
+SELECT AllDay, HasEducators, CAST(count(*) AS BIGINT) AS n FROM timetable_slots GROUP BY AllDay, HasEducators
+"""
+
+BUSIEST_SLOTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, TimeIntervalString) AS INTEGER) AS rank, TimeIntervalString, n
+FROM (SELECT TimeIntervalString, CAST(count(*) AS BIGINT) AS n FROM timetable_slots
+      WHERE TimeIntervalString IS NOT NULL GROUP BY TimeIntervalString)
+QUALIFY rank <= 5
+"""
+
+DUPLICATE_NAMES_SQL = """
+SELECT FullName, CAST(count(DISTINCT Id) AS BIGINT) AS n_ids FROM staff_records
+GROUP BY FullName HAVING count(DISTINCT Id) >= 2
+"""
+
+POSITION_COUNTS_SQL = """
+WITH docs AS (SELECT DISTINCT Id, FullName, Employments FROM staff_records),
+     jobs AS (SELECT unnest(Employments) AS e FROM docs)
+SELECT e.Position AS Position, CAST(count(*) AS BIGINT) AS n FROM jobs
+GROUP BY e.Position ORDER BY n DESC, Position NULLS LAST LIMIT 10
+"""

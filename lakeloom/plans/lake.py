@@ -54,6 +54,39 @@ def list_prefixes(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return roots_df.mapInPandas(_list_batches, "root string, key string, size bigint")
 
 
+def list_store(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under ``root`` as ``(key, size)``, keys relative to the root.
+
+    Only the top level is listed on the driver; each top-level folder is then
+    listed recursively by its own task.
+    """
+    from pyarrow import fs
+
+    filesystem, base = fs.FileSystem.from_uri(root)
+    top = filesystem.get_file_info(fs.FileSelector(base, recursive=False, allow_not_found=True))
+    scheme_root = root.rstrip("/")
+    folders = [f"{scheme_root}/{i.base_name}" for i in top if i.type == fs.FileType.Directory]
+    files = [(i.base_name, i.size) for i in top if i.type == fs.FileType.File]
+    listed = spark.createDataFrame(files, "key string, size bigint")
+    if folders:
+        nested = list_prefixes(spark, folders).select(
+            F.concat(F.substring_index("root", "/", -1), F.lit("/"), F.col("key")).alias("key"), "size")
+        listed = listed.unionByName(nested)
+    return listed
+
+
+def sync_stores(spark: SparkSession, src_root: str, dst_root: str) -> DataFrame:
+    """Copy every object of ``src_root`` that ``dst_root`` lacks (by name).
+
+    Both stores are listed in parallel, the backlog is an anti join, and the
+    copies run as Spark tasks; one ``(key, status, error, bytes)`` row per
+    missing key. Running it again copies nothing.
+    """
+    src = list_store(spark, src_root)
+    dst = list_store(spark, dst_root).select("key")
+    return sync_missing(src.join(dst, "key", "left_anti"), src_root, dst_root)
+
+
 def manifest(listing: DataFrame, bucket: str, prefix: str = "",
              contains: str | None = None) -> DataFrame:
     """Keys and sizes of ``bucket`` under ``prefix``, optionally containing a text."""
@@ -138,3 +171,21 @@ def sync_missing(missing: DataFrame, src_root: str, dst_root: str,
     return (missing.select("key").repartition(n, "key")
             .mapInPandas(_copy_batches(src_root, dst_root),
                          "key string, status string, error string, bytes bigint"))
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+
+MANIFEST_SQL = f"SELECT key, size FROM bucket_objects WHERE bucket = '{SOURCE_BUCKET}'"
+
+MISSING_KEYS_SQL = f"""
+SELECT s.key, s.size FROM bucket_objects s
+WHERE s.bucket = '{SOURCE_BUCKET}'
+  AND NOT EXISTS (SELECT 1 FROM bucket_objects t WHERE t.bucket = '{TARGET_BUCKET}' AND t.key = s.key)
+"""
+
+LATEST_SNAPSHOTS_SQL = f"""
+SELECT regexp_extract(folder, '{SNAPSHOT_FOLDER_RE}', 1) AS "group", max(folder) AS folder
+FROM (SELECT split_part(key, '/', 1) AS folder FROM bucket_objects WHERE bucket = '{SOURCE_BUCKET}')
+WHERE regexp_full_match(folder, '{SNAPSHOT_FOLDER_RE}')
+GROUP BY 1
+"""

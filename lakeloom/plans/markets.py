@@ -436,3 +436,104 @@ def option_price_linear_cv_query(spark, base_dir):
     stage = best.stages[-1]
     return metrics.select(F.lit(float(stage.getOrDefault("regParam"))).alias("reg_param"),
                           "n_test", "rmse", "wmape")
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+# Plain SQL over the input tables stating what several queries return; the
+# tests run them on DuckDB and compare with the Spark results.
+
+_QUOTE_DATES = ("SELECT *, CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS d, "
+                "CAST(try_strptime(expiration, '%m/%d/%Y') AS DATE) AS e FROM option_quotes")
+
+OPTIONS_KPIS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n_rows, sum(CAST(volume AS DOUBLE)) AS total_volume,
+       CAST(count(DISTINCT flags) AS BIGINT) AS n_flags,
+       CAST(count(DISTINCT base_symbol) AS BIGINT) AS n_symbols
+FROM option_quotes
+"""
+
+OPTION_DATE_SPAN_SQL = f"SELECT min(d) AS min_date, max(d) AS max_date FROM ({_QUOTE_DATES})"
+
+VOLUME_BY_TYPE_SQL = "SELECT type, sum(CAST(volume AS DOUBLE)) AS total FROM option_quotes GROUP BY type"
+
+MARKET_CAP_BY_GROUP_SQL = """
+SELECT Country, Industry, sum(MarketCap) AS cap FROM ticker_profiles
+GROUP BY Country, Industry ORDER BY cap DESC NULLS LAST
+"""
+
+SPREAD_RATIO_TOP_SQL = """
+WITH s AS (SELECT base_symbol, sum(CAST(ask AS DOUBLE)) AS asks, sum(CAST(bid AS DOUBLE)) AS bids
+           FROM option_quotes GROUP BY base_symbol),
+     r AS (SELECT base_symbol, (asks / bids - 1) * 100 AS ratio FROM s WHERE bids > 0)
+SELECT CAST(row_number() OVER (ORDER BY ratio DESC NULLS LAST, base_symbol) AS INTEGER) AS rank,
+       base_symbol, ratio
+FROM r QUALIFY rank <= 10
+"""
+
+_TOP_SYMBOLS = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, base_symbol) AS INTEGER) AS rank, base_symbol, n
+FROM (SELECT base_symbol, CAST(count(*) AS BIGINT) AS n FROM option_quotes
+      WHERE base_symbol IS NOT NULL GROUP BY base_symbol)
+QUALIFY rank <= {n}
+"""
+TOP_SYMBOLS_SQL = _TOP_SYMBOLS.format(n=REPORT_SYMBOLS)
+
+TOP_SYMBOL_QUOTES_SQL = f"""
+SELECT * FROM option_quotes
+WHERE base_symbol IN (SELECT base_symbol FROM ({_TOP_SYMBOLS.format(n=MODEL_SYMBOLS)}))
+"""
+
+INDUSTRY_VOLUME_SQL = """
+SELECT p.Industry, sum(CAST(q.volume AS DOUBLE)) AS total
+FROM option_quotes q JOIN ticker_profiles p ON q.base_symbol = p.Ticker
+GROUP BY p.Industry ORDER BY total DESC
+"""
+
+CONTRACT_VOLUME_SQL = """
+SELECT option_symbol, CAST(count(*) AS BIGINT) AS counts, sum(CAST(volume AS DOUBLE)) AS volume
+FROM option_quotes GROUP BY option_symbol
+"""
+
+DAILY_BASE_PRICE_SQL = f"""
+SELECT base_symbol, d AS date, min(CAST(base_price AS DOUBLE)) AS base_price
+FROM ({_QUOTE_DATES}) WHERE d IS NOT NULL GROUP BY base_symbol, d
+"""
+
+SYMBOL_ROLLING_STATS_SQL = f"""
+WITH daily AS ({DAILY_BASE_PRICE_SQL}),
+     k AS (SELECT *, date_diff('day', DATE '1970-01-01', date) AS dn FROM daily)
+SELECT base_symbol, date, base_price,
+       avg(base_price) OVER w1 AS mean_1d, stddev_samp(base_price) OVER w1 AS std_1d,
+       stddev_samp(base_price) OVER w1 / nullif(avg(base_price) OVER w1, 0) AS cv_1d,
+       avg(base_price) OVER w2 AS mean_2d, stddev_samp(base_price) OVER w2 AS std_2d,
+       stddev_samp(base_price) OVER w2 / nullif(avg(base_price) OVER w2, 0) AS cv_2d,
+       avg(base_price) OVER w7 AS mean_1w, stddev_samp(base_price) OVER w7 AS std_1w,
+       stddev_samp(base_price) OVER w7 / nullif(avg(base_price) OVER w7, 0) AS cv_1w
+FROM k
+WINDOW w1 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 2 PRECEDING AND 1 PRECEDING),
+       w2 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING),
+       w7 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 8 PRECEDING AND 1 PRECEDING)
+"""
+
+OPTION_ROW_FEATURES_SQL = f"""
+SELECT base_symbol, base_price, option_symbol, type,
+       CAST(CASE WHEN type IS NULL THEN NULL WHEN type = 'call' THEN 1 ELSE 0 END AS INTEGER) AS is_call_option,
+       d AS date, e AS expiration_date,
+       CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month, CAST(year(d) AS INTEGER) AS year,
+       CAST(date_diff('day', d, e) AS INTEGER) AS days_diff, date_diff('day', d, e) / 7.0 AS weeks_diff,
+       (CAST(bid AS DOUBLE) + CAST(ask AS DOUBLE)) / 2 AS bid_ask_mean, strike,
+       CASE WHEN base_price = 0 THEN NULL ELSE CAST(strike AS DOUBLE) / CAST(base_price AS DOUBLE) END
+           AS strike_over_base,
+       CAST(CASE WHEN type = 'call' THEN CAST(base_price < strike AS INTEGER)
+                 WHEN type = 'put' THEN CAST(base_price > strike AS INTEGER) END AS INTEGER) AS out_of_money,
+       volume
+FROM ({_QUOTE_DATES})
+"""
+
+PREDICTION_ERROR_METRICS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n, sqrt(avg((l - p) * (l - p))) AS rmse,
+       CASE WHEN sum(l) = 0 THEN NULL ELSE sum(abs(l - p)) / sum(l) * 100 END AS wmape
+FROM (SELECT (CAST(bid AS DOUBLE) + CAST(ask AS DOUBLE)) / 2 AS l, CAST(last AS DOUBLE) AS p
+      FROM option_quotes)
+WHERE l IS NOT NULL AND p IS NOT NULL
+"""

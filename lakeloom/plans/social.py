@@ -203,3 +203,28 @@ def post_word_freq(p: DataFrame, low: int = 50, high: int = 1000, min_len: int =
 
 def post_word_freq_query(spark, base_dir):
     return post_word_freq(_posts(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+
+_SQL_PAIRS = """
+SELECT w.file_key, g, i FROM wall_snapshots w,
+     LATERAL (SELECT unnest(w.groups) AS g), LATERAL (SELECT unnest(w.items) AS i)
+"""
+
+POSTS_PER_GROUP_SQL = f"""
+SELECT g.name AS groups_name, g.type AS groups_type, CAST(count(*) AS BIGINT) AS n
+FROM ({_SQL_PAIRS}) GROUP BY g.name, g.type
+"""
+
+WALL_POSTS_SQL = f"""
+SELECT DISTINCT make_timestamp(i.date * 1000000) AS date, i.text AS text,
+       i.comments.count AS comments, i.likes.count AS likes, i.reposts.count AS reposts
+FROM ({_SQL_PAIRS})
+"""
+
+ENGAGEMENT_BY_WEEKDAY_SQL = f"""
+SELECT CAST(dayofweek(date) + 1 AS INTEGER) AS weekday, CAST(sum(comments) AS BIGINT) AS comments,
+       CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(reposts) AS BIGINT) AS reposts
+FROM ({WALL_POSTS_SQL}) GROUP BY 1
+"""

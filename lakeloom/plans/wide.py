@@ -97,3 +97,26 @@ def wide_value_scan_query(spark, base_dir):
     top = (rows.filter(F.col("city").isNotNull()).groupBy("city").count()
            .orderBy(F.desc("count"), F.asc("city")).limit(1).collect())
     return value_scan(rows, "city", top[0]["city"] if top else "")
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+
+IMPORT_CELLS_SQL = """
+SELECT row_key, family, '' AS qualifier, value, put_ts AS version
+FROM (UNPIVOT (SELECT row_key, put_ts, city, provcode, provname, regcode, regname, postcode, salekey, ip
+               FROM geo_rows)
+      ON city, provcode, provname, regcode, regname, postcode, salekey, ip
+      INTO NAME family VALUE value)
+WHERE value IS NOT NULL
+"""
+
+LATEST_CELLS_SQL = f"""
+SELECT row_key, family, arg_max(value, version) AS value, max(version) AS version
+FROM ({IMPORT_CELLS_SQL}) GROUP BY row_key, family
+"""
+
+GET_ROWS_SQL = f"""
+SELECT row_key,
+       {", ".join(f"max(value) FILTER (WHERE family = '{f}') AS {f}" for f in FAMILIES)}
+FROM ({LATEST_CELLS_SQL}) GROUP BY row_key
+"""
