@@ -26,10 +26,16 @@ UNICODE_WS_CLASS = (
 # ASCII white space of the stock word count: space, tab, line feed, carriage
 # return and form feed.
 ASCII_WS_CLASS = "[ \\t\\n\\r\\f]"
+# The Unicode white-space characters themselves, for trimming without a regex.
+UNICODE_WS_CHARS = "".join(
+    chr(c) for c in (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+                     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 
 def strip_ws(col: Column, ws_class: str = UNICODE_WS_CLASS) -> Column:
     """Remove leading and trailing white space (Python ``str.strip()``)."""
+    if ws_class == UNICODE_WS_CLASS:
+        return F.btrim(col, F.lit(UNICODE_WS_CHARS))
     return F.regexp_replace(col, f"^{ws_class}+|{ws_class}+$", "")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeloom.functions import activity, logs
+from lakeloom.operators.relational import spread
 from lakeloom.session import shared_dir
 from lakeloom.sinks.tables import overwrite_table, write_clustered
 from lakeloom.sources.tables import read_table
@@ -47,7 +48,7 @@ LAST_NAMES = (
 def read_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw log records under the declared all-string schema."""
     df = read_table(spark, base_dir, "hub_log_lines")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_LOG_SCHEMA])
+    return spread(df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_LOG_SCHEMA]))
 
 
 # --------------------------------------------------------------------------- parsing
@@ -184,34 +185,55 @@ def parse_log_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reports
 
-def logs_with_users(facts: DataFrame, users: DataFrame) -> DataFrame:
+def with_user_fields(facts: DataFrame, users: DataFrame | None = None,
+                     domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Add the user's ``name`` and ``email`` to each row (NULL when unknown).
+
+    With a stored ``users`` table this is a left join on login. Without one,
+    the dimension is the one :func:`dim_users` derives from these same facts:
+    every login has exactly one user whose fields are functions of the login,
+    so the join reduces to per-row expressions - no second pass over the
+    facts and no shuffle.
+    """
+    if users is not None:
+        return facts.join(users.select("login", "name", "email"), on="login", how="left")
+    login = F.col("login")
+    return facts.withColumns({
+        "name": display_name(login),
+        "email": F.when(login.isNotNull(), email_of(login, domain)),
+    })
+
+
+def logs_with_users(facts: DataFrame, users: DataFrame | None = None,
+                    domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Each fact row with its user's name and e-mail (NULL when unknown)."""
-    return facts.join(users, on="login", how="left").select(
-        "timestamp", "hub", "event_code", "event_type", "log", "login", "name", "email"
-    )
+    return with_user_fields(facts, users, domain).select(
+        "timestamp", "hub", "event_code", "event_type", "log", "login", "name", "email")
 
 
 def logs_with_users_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = facts_from_tables(spark, base_dir)
-    return logs_with_users(facts, dim_users(facts))
+    return logs_with_users(facts_from_tables(spark, base_dir))
 
 
-def user_log_count(facts: DataFrame, users: DataFrame, email: str) -> DataFrame:
+def user_log_count(facts: DataFrame, email: str, users: DataFrame | None = None,
+                   domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Number of fact rows of the user with ``email`` (0 when unknown)."""
-    chosen = users.filter(F.col("email") == F.lit(email)).select("login")
-    n = facts.join(chosen, "login", "left_semi").agg(F.count(F.lit(1)).alias("n_rows"))
-    return n.select(F.lit(email).alias("email"), "n_rows")
+    if users is not None:
+        chosen = users.filter(F.col("email") == F.lit(email)).select("login")
+        matching = facts.join(chosen, "login", "left_semi")
+    else:
+        matching = facts.filter(email_of(F.col("login"), domain) == F.lit(email))
+    return matching.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(email).alias("email"), "n_rows")
 
 
 def user_log_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of the most active user (by e-mail), a meaningful default lookup."""
     facts = facts_from_tables(spark, base_dir)
-    users = dim_users(facts)
     top = (facts.groupBy("login").count()
            .orderBy(F.desc("count"), F.asc("login")).limit(1)
            .select(email_of(F.col("login")).alias("email")).first())
     email = top["email"] if top else "nobody@" + DEFAULT_DOMAIN
-    return user_log_count(facts, users, email)
+    return user_log_count(facts, email)
 
 
 def hub_and_user_counts(facts: DataFrame) -> DataFrame:
@@ -235,7 +257,7 @@ def event_frequency_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return event_frequency(facts_from_tables(spark, base_dir))
 
 
-def user_activity_extremes(facts: DataFrame, users: DataFrame) -> DataFrame:
+def user_activity_extremes(facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Most and least active logins (ties kept) with name and e-mail.
 
     Only the two bounds (two numbers) reach the driver; the logins stay in
@@ -248,13 +270,12 @@ def user_activity_extremes(facts: DataFrame, users: DataFrame) -> DataFrame:
         F.lit("most").alias("extreme"), "login", "n_rows")
     least = counts.filter(F.col("n_rows") == F.lit(bounds["lo"])).select(
         F.lit("least").alias("extreme"), "login", "n_rows")
-    return (most.unionByName(least).join(users, "login", "left")
+    return (with_user_fields(most.unionByName(least), users)
             .select("extreme", "login", "name", "email", "n_rows"))
 
 
 def user_activity_extremes_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = facts_from_tables(spark, base_dir)
-    return user_activity_extremes(facts, dim_users(facts))
+    return user_activity_extremes(facts_from_tables(spark, base_dir))
 
 
 def samples_per_code(parsed: DataFrame, per_code: int = 2) -> DataFrame:
@@ -275,16 +296,15 @@ def event_dictionary_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return dim_events(facts_from_tables(spark, base_dir))
 
 
-def activity_pulse(facts: DataFrame, users: DataFrame) -> DataFrame:
+def activity_pulse(facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Timeline mart: ``timestamp, event_code, name`` per fact row."""
-    return facts.join(users.select("login", "name"), "login", "left").select(
+    return with_user_fields(facts, users).select(
         "timestamp", F.col("event_code").cast("int").alias("event_code"), "name")
 
 
 def activity_pulse_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the pulse mart and store it clustered on time; returns the stored rows."""
-    facts = facts_from_tables(spark, base_dir)
-    pulse = activity_pulse(facts, dim_users(facts))
+    pulse = activity_pulse(facts_from_tables(spark, base_dir))
     return write_clustered(pulse, shared_dir(spark, "marts", "activity_pulse"), ["timestamp"])
 
 
