@@ -133,3 +133,55 @@ def test_user_logs_by_pattern_binds_quotes(spark):
         "timestamp timestamp_ntz, hub string, event_code int, event_type string, log string, login string")
     rows = warehouse.user_logs_by_pattern(spark, df, "o'%").collect()
     assert [r["login"] for r in rows] == ["o'brien"]
+
+
+def test_user_fields_without_join_equal_join(spark, odd_dir):
+    facts = warehouse.facts_from_tables(spark, odd_dir)
+    users = warehouse.dim_users(facts)
+    inline = warehouse.logs_with_users(facts)
+    joined = warehouse.logs_with_users(facts, users)
+    assert _bag(inline.collect()) == _bag(joined.collect())
+    assert inline.count() == facts.count()
+    pulse = warehouse.activity_pulse(facts, users)
+    assert _bag(pulse.collect()) == _bag(warehouse.activity_pulse(facts).collect())
+
+
+def test_user_log_count_and_extremes(spark, sf_dir):
+    facts = warehouse.facts_from_tables(spark, sf_dir)
+    users = warehouse.dim_users(facts)
+    counts = {r.login: r["count"] for r in facts.groupBy("login").count().collect()}
+    login = max(counts, key=lambda k: (counts[k], k))
+    email = f"{login}@{warehouse.DEFAULT_DOMAIN}"
+    assert warehouse.user_log_count(facts, email).first().n_rows == counts[login]
+    assert warehouse.user_log_count(facts, email, users).first().n_rows == counts[login]
+    assert warehouse.user_log_count(facts, "nobody@nowhere").first().n_rows == 0
+    ext = warehouse.user_activity_extremes(facts).collect()
+    assert {r.login for r in ext if r.extreme == "most"} == {k for k, v in counts.items() if v == max(counts.values())}
+    assert {r.login for r in ext if r.extreme == "least"} == {k for k, v in counts.items() if v == min(counts.values())}
+
+
+def test_single_login_is_both_extremes(spark):
+    df = spark.createDataFrame([("[I 2024-01-05 10:00:00.123 H base:810] User logged in: solo", None)],
+                               "log string, kubernetes string")
+    rows = warehouse.user_activity_extremes(warehouse.activity_facts(df)).collect()
+    assert sorted(r.extreme for r in rows) == ["least", "most"]
+
+
+def test_samples_per_code_first_two(spark, odd_dir):
+    parsed = warehouse.parse_log_lines(warehouse.read_raw_logs(spark, odd_dir))
+    got = warehouse.samples_per_code(parsed).collect()
+    rows = [r for r in parsed.collect() if r.event_code != ""]
+    by_code = {}
+    for r in rows:
+        by_code.setdefault(r.event_code, []).append((r.ts, r.message))
+    expected = {(c, i + 1, *v) for c, vs in by_code.items() for i, v in enumerate(sorted(vs)[:2])}
+    assert {tuple(r) for r in got} == expected
+
+
+def test_event_dictionary_flags_mixed_types(spark):
+    df = spark.createDataFrame(
+        [("[I 2024-01-05 10:00:00.123 H base:810] User logged in: a", None),
+         ("[I 2024-01-05 10:00:00.123 H app:810] User logged in: b", None),
+         ("[I 2024-01-05 10:00:00.123 H base:361] Token for x", None)], "log string, kubernetes string")
+    rows = {(r.event_code, r.event_type): r.n_types for r in warehouse.dim_events(warehouse.activity_facts(df)).collect()}
+    assert rows == {(810, "base"): 2, (810, "app"): 2, (361, "base"): 1}
