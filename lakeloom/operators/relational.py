@@ -93,3 +93,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def project_once(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """``df.select(*columns)`` that later filters cannot copy expressions out of.
+
+    The optimizer pushes a filter on a computed column below the projection
+    by substituting the column's expression, so an expensive expression (a
+    regex parse) ends up evaluated twice. Emitting the row through a
+    one-element generator keeps the computed values as plain attributes.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))

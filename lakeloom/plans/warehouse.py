@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeloom.functions import activity, logs
-from lakeloom.operators.relational import spread
+from lakeloom.operators.relational import project_once, spread
 from lakeloom.session import shared_dir
 from lakeloom.sinks.tables import overwrite_table, write_clustered
 from lakeloom.sources.tables import read_table
@@ -57,11 +57,11 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
     """Header fields, message and pod metadata of every raw record (repeats kept)."""
     header = logs.header_fields(F.col("log"))
     pod = logs.pod_metadata(F.col("kubernetes"))
-    return raw.select(
+    return project_once(raw, [
         *[header[name].alias(name) for name in
           ("head", "ts", "service", "event_type", "event_code", "message")],
         *[pod[name].alias(name) for name in ("img", "hub", "host")],
-    )
+    ])
 
 
 def activity_facts(raw: DataFrame, include_shadowed: bool = False,
@@ -74,16 +74,14 @@ def activity_facts(raw: DataFrame, include_shadowed: bool = False,
     """
     parsed = parse_log_lines(raw)
     rule = activity.classify(F.col("event_code"), F.col("message"), include_shadowed)
-    record = F.struct(
+    # The login filter below stays above the classification instead of
+    # receiving a copy of it.
+    classified = project_once(parsed, [
         logs.header_timestamp(F.col("ts")).alias("timestamp"),
-        "hub", "img", "host", "event_code", "event_type",
+        F.col("hub"), F.col("img"), F.col("host"), F.col("event_code"), F.col("event_type"),
         rule["log"].alias("log"),
         rule["login"].alias("login"),
-    )
-    # A one-element generator keeps the login filter above the classification:
-    # otherwise the optimizer pushes the filter down and inlines the whole
-    # parse-and-classify expression into it a second time.
-    classified = parsed.select(F.inline(F.array(record)))
+    ])
     if observation is not None:
         known = F.col("event_code").isin(activity.known_codes(include_shadowed))
         classified = classified.observe(
@@ -310,7 +308,8 @@ def activity_pulse_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_logs_by_pattern(spark: SparkSession, facts: DataFrame, pattern: str,
                          table: str = "logs", column: str = "login") -> DataFrame:
-    """Fact rows whose ``column`` matches a SQL LIKE ``pattern``.
+    """Fact rows whose ``column`` matches a SQL LIKE ``pattern`` (``%`` any run,
+    ``_`` one character, no escape character), case-sensitively.
 
     The table name, the column and the pattern are bound as parameters
     (``IDENTIFIER`` and a named marker), never spliced into the query text.
@@ -318,7 +317,8 @@ def user_logs_by_pattern(spark: SparkSession, facts: DataFrame, pattern: str,
     facts.createOrReplaceTempView(table)
     return spark.sql(
         "SELECT timestamp, hub, event_code, event_type, log, login "
-        "FROM IDENTIFIER(:tbl) WHERE IDENTIFIER(:col) LIKE :pattern",
+        # U+0001 as the escape character: backslashes in the pattern stay literal
+        "FROM IDENTIFIER(:tbl) WHERE IDENTIFIER(:col) LIKE :pattern ESCAPE '\u0001'",
         args={"tbl": table, "col": column, "pattern": pattern},
     )
 
