@@ -12,6 +12,7 @@ one generic expression, so classification stays inside generated code.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -87,22 +88,29 @@ def known_codes(include_shadowed: bool = False) -> list[str]:
 
 
 
+RULE_MAP_TYPE = "map<string,struct<sep:string,index:int,r1:string,r2:string,r3:string,label:string>>"
+
+
 def rule_map(include_shadowed: bool = False) -> Column:
     """Constant map from event code to its rule: separator regex (NULL for
     white space), 1-based or negative index, up to three strings to remove
-    (``''`` when unused) and the label."""
-    entries = []
+    (``''`` when unused) and the label.
+
+    Built from one JSON literal, which the optimizer folds into a constant,
+    instead of hundreds of separate literal expressions.
+    """
+    entries = {}
     for rule in rules(include_shadowed):
         removes = list(rule.remove) + [""] * (3 - len(rule.remove))
-        spec = F.struct(
-            F.lit(None if rule.separator is None else _regex_literal(rule.separator)).cast("string").alias("sep"),
-            F.lit(rule.index + 1 if rule.index >= 0 else rule.index).alias("index"),
-            *[F.lit(r).alias(f"r{i + 1}") for i, r in enumerate(removes)],
-            F.lit(rule.label).alias("label"),
-        )
+        spec = {
+            "sep": None if rule.separator is None else _regex_literal(rule.separator),
+            "index": rule.index + 1 if rule.index >= 0 else rule.index,
+            "r1": removes[0], "r2": removes[1], "r3": removes[2],
+            "label": rule.label,
+        }
         for code in rule.codes:
-            entries += [F.lit(code), spec]
-    return F.create_map(*entries)
+            entries[code] = spec
+    return F.from_json(F.lit(json.dumps(entries)), RULE_MAP_TYPE)
 
 
 def classify(event_code: Column, message: Column,
