@@ -41,3 +41,17 @@ def explode_pairs(df: DataFrame, left: str, right: str, keep: tuple[str, ...] =
     """
     return (df.select(*keep, F.explode(left).alias(left), right)
             .select(*keep, left, F.explode(right).alias(right)))
+
+
+def expand_struct(df: DataFrame, *structs: str) -> DataFrame:
+    """Promote the fields of the given struct columns next to the other columns.
+
+    Field names are kept as they are (``select('s.*')``); a name that collides
+    with another column raises ``ValueError``.
+    """
+    keep = [c for c in df.columns if c not in structs]
+    out = df.select(*keep, *[f"{s}.*" for s in structs])
+    dupes = sorted({c for c in out.columns if out.columns.count(c) > 1})
+    if dupes:
+        raise ValueError(f"expanding {structs} gives duplicate columns: {dupes}")
+    return out

@@ -74,6 +74,27 @@ def profile_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 10_00
     return wide.select(F.inline(rows))
 
 
+def profile_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, distinct count, most frequent value and its frequency per text column.
+
+    One row per column. Each column is counted per value (a partially
+    aggregated group-by), so a value repeated across a third of the rows
+    costs one partial row per task; the top value breaks ties by the value.
+    """
+    parts = []
+    for c in columns:
+        counts = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("freq"))
+        parts.append(counts.agg(
+            F.lit(c).alias("column"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("freq"))).cast("bigint").alias("count"),
+            F.count("value").alias("distinct"),
+            F.max_by("value", F.struct(F.when(F.col("value").isNotNull(), F.col("freq")),
+                                       F.col("value"))).alias("top"),
+            F.max(F.when(F.col("value").isNotNull(), F.col("freq"))).alias("top_freq"),
+        ))
+    return union_all(parts)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name; a frame given twice counts twice."""
     out = frames[0]

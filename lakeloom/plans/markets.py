@@ -148,6 +148,11 @@ def market_cap_by_group_query(spark, base_dir):
     return market_cap_by_group(profiles(spark, base_dir))
 
 
+def market_cap_by_industry_query(spark, base_dir):
+    """Capitalisation by industry alone (the country sums added up)."""
+    return market_cap_by_group(profiles(spark, base_dir), keys=("Industry",))
+
+
 def spread_ratio_top(q: DataFrame, n: int = 10) -> DataFrame:
     """Symbols with the widest spread, ``(sum(ask) / sum(bid) - 1) * 100``."""
     sums = q.groupBy("base_symbol").agg(
@@ -285,6 +290,16 @@ def symbol_rolling_stats_query(spark, base_dir):
     return symbol_rolling_stats(quotes(spark, base_dir))
 
 
+# Longer horizons of the volatility study: 3 days and 2 weeks.
+LONG_HORIZONS = {"3d": 3, "2w": 14}
+
+
+def symbol_rolling_stats_long_query(spark, base_dir):
+    """Trailing mean, deviation and variation of the daily price over 3-day and 2-week frames."""
+    return rolling_stats(daily_base_price(quotes(spark, base_dir)), "base_symbol", "date",
+                         "base_price", LONG_HORIZONS)
+
+
 def quote_volatility_features(q: DataFrame, n: int = MODEL_SYMBOLS,
                               warmup_days: int = WARMUP_DAYS) -> DataFrame:
     """Row features of the top symbols with their trailing price statistics.
@@ -452,6 +467,10 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows, sum(CAST(volume AS DOUBLE)) AS total_
 FROM option_quotes
 """
 
+MARKET_CAP_BY_INDUSTRY_SQL = """
+SELECT Industry, sum(MarketCap) AS cap FROM ticker_profiles GROUP BY Industry ORDER BY cap DESC NULLS LAST
+"""
+
 OPTION_DATE_SPAN_SQL = f"SELECT min(d) AS min_date, max(d) AS max_date FROM ({_QUOTE_DATES})"
 
 VOLUME_BY_TYPE_SQL = "SELECT type, sum(CAST(volume AS DOUBLE)) AS total FROM option_quotes GROUP BY type"

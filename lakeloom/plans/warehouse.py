@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeloom.functions import activity, logs
-from lakeloom.operators.relational import project_once, spread
+from lakeloom.operators.relational import profile_text_columns, project_once, spread
 from lakeloom.session import shared_dir
 from lakeloom.sinks.tables import overwrite_table, write_clustered
 from lakeloom.sources.tables import read_table
@@ -151,18 +151,52 @@ def dim_events(facts: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- full refresh
 
+def index_stored(spark: SparkSession, path: str, idx_col: str = "idx") -> DataFrame:
+    """Add a dense 0-based index to a table written by :func:`write_clustered`.
+
+    Such a table is range-partitioned and sorted, and its file names follow
+    the partition order, so the index of a row is the number of rows in the
+    files before its own plus its position in the file. Only one count per
+    file reaches the driver; the positions come from the Parquet reader's
+    row index. Re-running a lost task re-reads the same files, so the index
+    does not change.
+    """
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"),
+                                            F.col("_metadata.row_index").alias("_pos"))
+    counts = sorted((r["_file"], r["count"]) for r in rows.groupBy("_file").count().collect())
+    offsets, total = [], 0
+    for name, n in counts:
+        offsets.append((name, total))
+        total += n
+    table = spark.createDataFrame(offsets, "_file string, _offset bigint")
+    return (rows.join(F.broadcast(table), "_file")
+            .withColumn(idx_col, F.col("_offset") + F.col("_pos"))
+            .drop("_file", "_pos", "_offset"))
+
+
 def run_log_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str,
                       domain: str = DEFAULT_DOMAIN,
-                      include_shadowed: bool = False) -> tuple[DataFrame, dict]:
+                      include_shadowed: bool = False,
+                      with_index: bool = False, dedupe: bool = False) -> tuple[DataFrame, dict]:
     """Rebuild the four warehouse tables under ``out_dir``; a rerun replaces them.
 
     The fact table is written once; the dimensions are computed from the
-    stored facts rather than re-parsing the raw records. Returns the stored
-    facts and the rejected-record counts.
+    stored facts rather than re-parsing the raw records. With ``dedupe``
+    repeated fact rows are stored once; with ``with_index`` the facts get a
+    dense 0-based ``idx`` in time order. Returns the stored facts and the
+    rejected-record counts.
     """
     observation = Observation("log_rejects")
     facts = activity_facts(raw, include_shadowed, observation)
-    stored = overwrite_table(facts, f"{out_dir}/logs")
+    if dedupe:
+        facts = facts.distinct()
+    if with_index:
+        staging = f"{out_dir}/logs_sorted"
+        write_clustered(facts, staging, [F.col(c).asc_nulls_first() for c in FACT_COLUMNS])
+        stored = overwrite_table(index_stored(spark, staging).select("idx", *FACT_COLUMNS),
+                                 f"{out_dir}/logs")
+    else:
+        stored = overwrite_table(facts, f"{out_dir}/logs")
     rejects = observation.get
     overwrite_table(dim_users(stored, domain), f"{out_dir}/users")
     overwrite_table(dim_instances(stored), f"{out_dir}/instances")
@@ -181,6 +215,12 @@ def parse_log_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_log_lines(read_raw_logs(spark, base_dir))
 
 
+def log_column_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary of every raw log column: count, distinct values, most frequent value."""
+    raw = read_table(spark, base_dir, "hub_log_lines")
+    return profile_text_columns(raw, [f.name for f in RAW_LOG_SCHEMA])
+
+
 # --------------------------------------------------------------------------- reports
 
 def with_user_fields(facts: DataFrame, users: DataFrame | None = None,

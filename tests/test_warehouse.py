@@ -185,3 +185,15 @@ def test_event_dictionary_flags_mixed_types(spark):
          ("[I 2024-01-05 10:00:00.123 H base:361] Token for x", None)], "log string, kubernetes string")
     rows = {(r.event_code, r.event_type): r.n_types for r in warehouse.dim_events(warehouse.activity_facts(df)).collect()}
     assert rows == {(810, "base"): 2, (810, "app"): 2, (361, "base"): 1}
+
+
+def test_dense_index_follows_time_order(spark, odd_dir, scratch):
+    raw = warehouse.read_raw_logs(spark, odd_dir)
+    stored, _ = warehouse.run_log_warehouse(spark, raw, scratch, with_index=True)
+    rows = stored.orderBy("idx").collect()
+    assert [r.idx for r in rows] == list(range(len(rows)))
+    keys = [tuple((v is not None, v) for v in (r.timestamp, r.hub)) for r in rows]
+    assert keys == sorted(keys)
+    assert len(rows) == warehouse.facts_from_tables(spark, odd_dir).count()
+    deduped, _ = warehouse.run_log_warehouse(spark, raw, f"{scratch}/d", dedupe=True)
+    assert deduped.count() == warehouse.facts_from_tables(spark, odd_dir).distinct().count()
