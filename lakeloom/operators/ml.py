@@ -45,15 +45,17 @@ def regression_metrics(pairs: DataFrame, label: str = "label",
     )
 
 
-def assemble(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
-    """Vector of every numeric column except the label and ``exclude``."""
+def assemble(df: DataFrame, label: str, exclude: Sequence[str] = (),
+             keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """``label`` and a ``features`` vector of every numeric column except the
+    label, ``exclude`` and ``keep`` (which are passed through unchanged)."""
     numeric = {"int", "bigint", "smallint", "tinyint", "float", "double", "boolean"}
     inputs = [n for n, t in df.dtypes
-              if t in numeric and n != label and n not in exclude]
+              if t in numeric and n != label and n not in exclude and n not in keep]
     casted = df.select(*[F.col(n).cast("double").alias(n) for n in inputs],
-                       F.col(label).cast("double").alias("label"))
+                       F.col(label).cast("double").alias("label"), *keep)
     vec = VectorAssembler(inputCols=inputs, outputCol="features")
-    return vec.transform(casted).select("label", "features"), inputs
+    return vec.transform(casted).select("label", "features", *keep), inputs
 
 
 def cross_validate(train: DataFrame, estimator, grid, folds: int = 4, seed: int = 2024):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -411,23 +411,18 @@ def model_scores(table: DataFrame, estimator, param_grid, model_dir: str,
     with ``n_test``, ``rmse`` and ``wmape``.
     """
     split = ml.hash_split(table, seed)
-    is_test = (F.col("split") == "test")
-    feature_cols = [n for n, t in split.dtypes
-                    if n not in ("base_symbol", "bid_ask_mean", "split")
-                    and t in ("int", "bigint", "float", "double", "boolean")]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    prepared = assembler.transform(split.select(
-        *[F.col(c).cast("double").alias(c) for c in feature_cols],
-        F.col("bid_ask_mean").cast("double").alias("label"), "split"))
-    train = prepared.filter(~is_test).select("label", "features").cache()
-    test = prepared.filter(is_test).select("label", "features")
+    vectors, _ = ml.assemble(split, "bid_ask_mean", exclude=("base_symbol",), keep=("split",))
+    # Features are built once; both parts and all fits read the persisted rows.
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    train = vectors.filter(F.col("split") == "train").select("label", "features").cache()
+    test = vectors.filter(F.col("split") == "test").select("label", "features")
     cv_model = ml.cross_validate(train, estimator, param_grid, folds=4, seed=seed)
     best = cv_model.bestModel
     best.write().overwrite().save(model_dir)
-    scored = best.transform(test)
-    metrics = ml.regression_metrics(scored).withColumnRenamed("n", "n_test")
+    metrics = ml.regression_metrics(best.transform(test)).withColumnRenamed("n", "n_test")
     row = metrics.first()
     train.unpersist()
+    vectors.unpersist()
     return best, table.sparkSession.createDataFrame([row], metrics.schema)
 
 

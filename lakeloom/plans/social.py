@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from lakeloom.operators.nested import explode_pairs, flatten_structs
-from lakeloom.operators.relational import union_all
+
 from lakeloom.session import shared_dir
 from lakeloom.sinks.tables import overwrite_table
 from lakeloom.sources.tables import table_path
@@ -144,15 +145,25 @@ def posts_by_group_text_query(spark, base_dir):
 # --------------------------------------------------------------------------- post reports
 
 def top_posts(p: DataFrame, n: int = 5) -> DataFrame:
-    """Top ``n`` posts by each metric, ties by date, text and the other counters."""
-    from lakeloom.operators.relational import top_n
+    """Top ``n`` posts by each metric, ties by date, text and the other counters.
 
-    parts = []
+    Each post is emitted once per metric with that metric's sort keys, and one
+    window partitioned by metric ranks them: a single pass over the posts,
+    with a per-task group limit before the shuffle so at most ``n`` rows per
+    metric and task move.
+    """
+    per_metric = []
     for metric in METRICS:
-        others = [F.desc_nulls_last(m) for m in METRICS if m != metric]
-        order = [F.desc_nulls_last(metric), F.asc_nulls_last("date"), F.asc_nulls_last("text"), *others]
-        parts.append(top_n(p, n, order).select(F.lit(metric).alias("metric"), "rank", *POST_COLUMNS))
-    return union_all(parts)
+        o1, o2 = [m for m in METRICS if m != metric]
+        per_metric.append(F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("v"),
+                                   F.col(o1).alias("o1"), F.col(o2).alias("o2")))
+    stacked = p.select(*POST_COLUMNS, F.explode(F.array(*per_metric)).alias("m")).select(
+        "m.metric", "m.v", "m.o1", "m.o2", *POST_COLUMNS)
+    w = Window.partitionBy("metric").orderBy(
+        F.desc_nulls_last("v"), F.asc_nulls_last("date"), F.asc_nulls_last("text"),
+        F.desc_nulls_last("o1"), F.desc_nulls_last("o2"))
+    return (stacked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+            .select("metric", "rank", *POST_COLUMNS))
 
 
 def top_posts_query(spark, base_dir):

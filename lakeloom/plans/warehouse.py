@@ -15,6 +15,7 @@ dimensions and reports aggregate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -379,6 +380,8 @@ def checked_load(facts: DataFrame, path: str) -> DataFrame:
     def too_long(c: str, n: int) -> Column:
         return F.count_if(F.length(c) > n)
 
+    # The facts are computed once for the check and, when clean, the write.
+    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
     checks = facts.agg(
         F.count_if(F.col("timestamp").isNull()).alias("timestamp_not_null"),
         too_long("hub", 20).alias("hub_length"),
@@ -391,6 +394,7 @@ def checked_load(facts: DataFrame, path: str) -> DataFrame:
     names = checks.columns
     if all(row[n] == 0 for n in names):
         facts.select(*FACT_COLUMNS).write.mode("overwrite").format("parquet").save(path)
+    facts.unpersist()
     return facts.sparkSession.createDataFrame(
         [(n, int(row[n])) for n in names], "constraint string, violations bigint")
 
