@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeloom.operators.nested import explode_pairs, flatten_structs
-
 from lakeloom.session import shared_dir
 from lakeloom.sinks.tables import overwrite_table
 from lakeloom.sources.tables import table_path
