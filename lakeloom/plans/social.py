@@ -57,8 +57,8 @@ def read_walls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_walls_json(spark: SparkSession, paths) -> DataFrame:
     """Wall files as JSON (one document per file), with their path as ``file_key``."""
-    df = spark.read.schema(WALL_SCHEMA.add("_k", T.StringType())).json(paths, multiLine=True)
-    return df.withColumn("file_key", F.col("_metadata.file_path")).drop("_k")
+    df = spark.read.schema(WALL_SCHEMA).json(paths, multiLine=True)
+    return df.withColumn("file_key", F.col("_metadata.file_path"))
 
 
 # --------------------------------------------------------------------------- pairs and posts
