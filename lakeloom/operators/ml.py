@@ -66,7 +66,7 @@ def cross_validate(train: DataFrame, estimator, grid, folds: int = 4, seed: int
         evaluator=RegressionEvaluator(metricName="rmse"),
         numFolds=folds,
         seed=seed,
-        parallelism=2,
+        parallelism=4,
     )
     return cv.fit(train)
 

@@ -37,7 +37,7 @@ def value_counts(df: DataFrame, *cols: str, name: str = "n") -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def profile_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def profile_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 1_000) -> DataFrame:
     """Count, mean, sample deviation, extremes and approximate quartiles per column.
 
     All statistics come from one aggregation pass (partial aggregates per

@@ -403,12 +403,13 @@ def prediction_error_metrics_query(spark, base_dir):
 
 
 def model_scores(table: DataFrame, estimator, param_grid, model_dir: str,
-                 seed: int = SEED) -> tuple[object, DataFrame]:
+                 seed: int = SEED, folds: int = 4) -> tuple[object, DataFrame]:
     """Cross-validate on the training part, refit the best, score the test part.
 
     The training vectors are cached once for the many fits; the refitted
     model is saved under ``model_dir``. Returns the best model and one row
-    with ``n_test``, ``rmse`` and ``wmape``.
+    with ``n_test``, ``rmse`` and ``wmape``; with fewer than two training rows
+    per fold no model is fitted and the model and metrics are NULL.
     """
     split = ml.hash_split(table, seed)
     vectors, _ = ml.assemble(split, "bid_ask_mean", exclude=("base_symbol",), keep=("split",))
@@ -416,7 +417,14 @@ def model_scores(table: DataFrame, estimator, param_grid, model_dir: str,
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     train = vectors.filter(F.col("split") == "train").select("label", "features").cache()
     test = vectors.filter(F.col("split") == "test").select("label", "features")
-    cv_model = ml.cross_validate(train, estimator, param_grid, folds=4, seed=seed)
+    if train.count() < 2 * folds:
+        # Too few rows for every fold to have training data: nothing is fitted.
+        n_test = test.count()
+        train.unpersist()
+        vectors.unpersist()
+        return None, table.sparkSession.createDataFrame(
+            [(n_test, None, None)], "n_test bigint, rmse double, wmape double")
+    cv_model = ml.cross_validate(train, estimator, param_grid, folds=folds, seed=seed)
     best = cv_model.bestModel
     best.write().overwrite().save(model_dir)
     metrics = ml.regression_metrics(best.transform(test)).withColumnRenamed("n", "n_test")
@@ -431,10 +439,10 @@ def option_price_forest_cv_query(spark, base_dir):
     rf = RandomForestRegressor(labelCol="label", featuresCol="features", seed=SEED)
     param_grid = ml.grid(rf, numTrees=[5, 10], maxDepth=[1, 2])
     best, metrics = model_scores(table, rf, param_grid, shared_dir(spark, "models", "option_forest"))
-    stage = best.stages[-1]
+    stage = best.stages[-1] if best is not None else None
     return metrics.select(
-        F.lit(stage.getNumTrees).cast("int").alias("num_trees"),
-        F.lit(stage.getOrDefault("maxDepth")).cast("int").alias("max_depth"),
+        F.lit(stage.getNumTrees if stage else None).cast("int").alias("num_trees"),
+        F.lit(stage.getOrDefault("maxDepth") if stage else None).cast("int").alias("max_depth"),
         "n_test", "rmse", "wmape")
 
 
@@ -443,9 +451,8 @@ def option_price_linear_cv_query(spark, base_dir):
     lr = LinearRegression(labelCol="label", featuresCol="features")
     param_grid = ml.grid(lr, regParam=[0.0, 0.01, 0.1, 1.0])
     best, metrics = model_scores(table, lr, param_grid, shared_dir(spark, "models", "option_linear"))
-    stage = best.stages[-1]
-    return metrics.select(F.lit(float(stage.getOrDefault("regParam"))).alias("reg_param"),
-                          "n_test", "rmse", "wmape")
+    reg = float(best.stages[-1].getOrDefault("regParam")) if best is not None else None
+    return metrics.select(F.lit(reg).cast("double").alias("reg_param"), "n_test", "rmse", "wmape")
 
 
 # --------------------------------------------------------------------------- SQL statements of the results
