@@ -55,6 +55,7 @@ def test_rating_histogram_matches_csv_module(spark, odd_dir, header):
 
 
 def test_rating_header_and_quotes(spark):
+    # review lines made up for the test
     df = spark.createDataFrame([("Review,Rating",), ('"good, clean",5',), ("bad,1",), ("",), ("x, 5",)], "value string")
     assert {r.rating: r.n for r in counting.rating_histogram(df).collect()} == {"5": 1, "1": 1, " 5": 1}
     assert counting.rating_histogram(df, header=False).filter("rating = 'Rating'").count() == 1
@@ -68,6 +69,7 @@ def test_number_parsing(spark):
 
 
 def test_top_coins_ties_by_coin_descending(spark):
+    # coin rows made up for the test
     df = spark.createDataFrame([("aaa", "10"), ("bbb", "10"), ("ccc", "?")], "coin string, volume_24h string")
     rows = counting.top_coins(df).collect()
     assert [r.coin for r in rows] == ["bbb", "aaa"]

@@ -13,6 +13,7 @@ def _docs(spark, rows):
 
 
 def test_collection_load_is_idempotent(spark, scratch):
+    # staff documents made up for the test
     emp = [("Prof ", "Dept", 0.5)]
     docs = _docs(spark, [(1, "A B C", emp), (1, "A B C", emp), (2, "X Y Z", None), (2, "X Y Z", []),
                          (3, "Q", [("P", None, None), ("R", None, None)]),
@@ -27,6 +28,7 @@ def test_collection_load_is_idempotent(spark, scratch):
 
 
 def test_text_search_ignores_case_and_blanks(spark):
+    # names made up for the test
     docs = _docs(spark, [(1, "Иванов  Пётр Сергеевич", None), (2, "ПЕТРОВ Иван", None), (3, "Sidorov-Ivanovich", None)])
     got = {r.Id for r in documents.text_search(docs, ["иванов"]).collect()}
     assert got == {1}
@@ -83,6 +85,7 @@ def test_flag_counts_keep_null_group(spark):
 
 
 def test_staff_json_array_source(spark, scratch):
+    # documents made up for the test
     path = f"{scratch}/staff.json"
     with open(path, "w", encoding="utf-8") as f:
         f.write('[\n {"Id": 1, "FullName": "A B", "Employments": [{"Position": "P", "Department": "D", "Rate": 1.0}]},\n'

@@ -14,6 +14,7 @@ def test_sql_over_named_frames(spark):
 
 
 def test_sql_params_are_bound(spark):
+    # names made up for the test
     df = spark.createDataFrame([("o'neil",), ("x",)], "name string")
     df.createOrReplaceTempView("people_test")
     rows = sql_with_params(spark, "SELECT name FROM IDENTIFIER(:t) WHERE name = :v",
@@ -43,6 +44,7 @@ def test_top_n_and_value_counts(spark):
 
 
 def test_wall_json_files_keep_their_path(spark, scratch):
+    # a wall file made up for the test
     doc = ('{"count": 1, "groups": [{"id": 1, "name": "G", "screen_name": "g", "type": "group"}], '
            '"items": [{"id": 5, "date": 1700000000, "text": "hi", "likes": {"count": 2}}]}')
     for name in ("g-2023-01-01-00-00-00-000001", "g-2023-01-02-00-00-00-000001"):

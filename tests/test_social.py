@@ -9,6 +9,7 @@ from lakeloom.operators.nested import explode_pairs, flatten_structs
 from lakeloom.plans import social
 
 
+# Wall files in these tests are made up for the test.
 def _walls(spark, rows):
     return spark.createDataFrame(rows, social.WALL_SCHEMA)
 

@@ -67,6 +67,7 @@ def test_log_archive_round_trip_is_lossless(spark, odd_dir, scratch):
 
 
 def test_csv_keeps_blanks_quotes_and_nulls(spark, scratch):
+    # values made up for the test
     rows = [("a;b", ' x "q" ', "l1\nl2", "", None)]
     df = spark.createDataFrame(rows, warehouse.RAW_LOG_SCHEMA)
     csv.write_csv(df, f"{scratch}/c")
@@ -80,6 +81,7 @@ def test_warehouse_export_reads_back(spark, sf_dir):
 
 
 def test_checked_load_writes_only_when_clean(spark, scratch):
+    # fact rows made up for the test, one breaking three constraints
     cols = "timestamp timestamp_ntz, hub string, img string, host string, event_code int, " \
            "event_type string, log string, login string"
     bad = spark.createDataFrame([(None, "h" * 21, None, None, 1, "t", "l", "x" * 33)], cols)
@@ -91,3 +93,13 @@ def test_checked_load_writes_only_when_clean(spark, scratch):
         "timestamp", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     warehouse.checked_load(good, f"{scratch}/good")
     assert spark.read.parquet(f"{scratch}/good").count() == 1
+
+
+def test_warehouse_refresh_from_csv_archive(spark, odd_dir, scratch):
+    raw = warehouse.read_raw_logs(spark, odd_dir)
+    exports.export_log_archive(raw, f"{scratch}/archive")
+    stored, rejects = exports.refresh_from_archive(spark, f"{scratch}/archive", f"{scratch}/wh")
+    assert _bag(stored) == _bag(warehouse.facts_from_tables(spark, odd_dir))
+    assert rejects["lines"] == raw.count()
+    for table in ("users", "instances", "events"):
+        assert spark.read.parquet(f"{scratch}/wh/{table}").count() > 0

@@ -51,6 +51,7 @@ def test_parse_matches_model(spark, odd_dir):
 
 
 def test_header_edge_cases(spark):
+    # log lines made up for the test
     df = spark.createDataFrame(
         [("[I 2024-01-05 10:00:00.123 Hub base:810] User logged in: u7",),
          ("Traceback (most recent call last):",),
@@ -67,6 +68,7 @@ def test_header_edge_cases(spark):
 
 
 def test_pod_metadata(spark):
+    # pod records made up for the test
     df = spark.createDataFrame(
         [("Row(container_image='hub:1.2', host='node-1', pod_name='hub-abc')",),
          ("Row(container_image='hub:1.2', host='node-1')",)], "kubernetes string"
@@ -76,6 +78,7 @@ def test_pod_metadata(spark):
     assert rows[1]["hub"] is None
 
 
+# messages and logins made up for the test
 @pytest.mark.parametrize("code,msg,login", [
     ("810", "User logged in: u7", "u7"),
     ("43", "User logged out: u7", None),
@@ -128,6 +131,7 @@ def test_checked_load_reports_all_constraints(spark, sf_dir, scratch):
 
 
 def test_user_logs_by_pattern_binds_quotes(spark):
+    # logins made up for the test
     df = spark.createDataFrame(
         [(None, "h", 1, "t", "l", "o'brien"), (None, "h", 1, "t", "l", "obrien")],
         "timestamp timestamp_ntz, hub string, event_code int, event_type string, log string, login string")
@@ -161,6 +165,7 @@ def test_user_log_count_and_extremes(spark, sf_dir):
 
 
 def test_single_login_is_both_extremes(spark):
+    # a log line made up for the test
     df = spark.createDataFrame([("[I 2024-01-05 10:00:00.123 H base:810] User logged in: solo", None)],
                                "log string, kubernetes string")
     rows = warehouse.user_activity_extremes(warehouse.activity_facts(df)).collect()
@@ -179,6 +184,7 @@ def test_samples_per_code_first_two(spark, odd_dir):
 
 
 def test_event_dictionary_flags_mixed_types(spark):
+    # log lines made up for the test
     df = spark.createDataFrame(
         [("[I 2024-01-05 10:00:00.123 H base:810] User logged in: a", None),
          ("[I 2024-01-05 10:00:00.123 H app:810] User logged in: b", None),

@@ -7,6 +7,7 @@ T0 = datetime.datetime(2024, 1, 1)
 T1 = datetime.datetime(2024, 2, 1)
 
 
+# Geo rows, object keys and files in these tests are made up for the test.
 def _geo(spark, rows):
     cols = "row_key string, " + ", ".join(f"{f} string" for f in wide.FAMILIES) + ", put_ts timestamp_ntz"
     return spark.createDataFrame(rows, cols)
