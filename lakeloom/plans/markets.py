@@ -22,7 +22,7 @@ from lakeloom.functions import options as opt
 from lakeloom.operators import ml
 from lakeloom.operators.relational import broadcast_if_small, profile_columns, top_n
 from lakeloom.operators.windows import rolling_stats
-from lakeloom.session import shared_dir
+from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import write_clustered
 from lakeloom.sources.tables import read_table, table_path
 
@@ -305,19 +305,22 @@ def quote_volatility_features(q: DataFrame, n: int = MODEL_SYMBOLS,
     """Row features of the top symbols with their trailing price statistics.
 
     The statistics have one row per (symbol, day) of at most ``n`` symbols, a
-    bound set by ``n`` and the calendar rather than by the quote volume, so
-    they are broadcast into the left join. The warm-up bounds are two dates.
+    bound set by ``n`` and the calendar rather than by the quote volume; they
+    are checkpointed once, give the warm-up bounds (the quote dates of the
+    chosen symbols are exactly their statistics' dates) and are broadcast
+    into the left join, so the quotes are read once for the statistics and
+    once for the output.
     """
     chosen = top_symbol_quotes(q, n)
+    stats = checkpointed(symbol_rolling_stats(chosen).drop("base_price"))
+    bounds = stats.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     feats = option_row_features(chosen)
-    stats = symbol_rolling_stats(chosen).drop("base_price")
     joined = feats.join(F.broadcast(stats), ["base_symbol", "date"], "left")
-    bounds = feats.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    columns = [*FEATURE_COLUMNS, *stats.columns[2:]]
     if bounds["lo"] is None:
-        return joined.limit(0).select(*FEATURE_COLUMNS, *stats.columns[2:])
+        return joined.limit(0).select(*columns)
     lo = F.date_add(F.lit(bounds["lo"]), warmup_days)
-    return joined.filter((F.col("date") > lo) & (F.col("date") <= F.lit(bounds["hi"]))).select(
-        *FEATURE_COLUMNS, *stats.columns[2:])
+    return joined.filter((F.col("date") > lo) & (F.col("date") <= F.lit(bounds["hi"]))).select(*columns)
 
 
 def quote_volatility_features_query(spark, base_dir):

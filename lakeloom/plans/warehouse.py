@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from lakeloom.functions import activity, logs
 from lakeloom.operators.relational import profile_text_columns, project_once, spread
-from lakeloom.session import shared_dir
+from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import overwrite_table, write_clustered
 from lakeloom.sources.tables import read_table
 
@@ -193,7 +193,8 @@ def run_log_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str,
         facts = facts.distinct()
     if with_index:
         staging = f"{out_dir}/logs_sorted"
-        write_clustered(facts, staging, [F.col(c).asc_nulls_first() for c in FACT_COLUMNS])
+        write_clustered(facts, staging, [F.col(c).asc_nulls_first() for c in FACT_COLUMNS],
+                        materialize_first=True)
         stored = overwrite_table(index_stored(spark, staging).select("idx", *FACT_COLUMNS),
                                  f"{out_dir}/logs")
     else:
@@ -299,11 +300,12 @@ def event_frequency_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_activity_extremes(facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Most and least active logins (ties kept) with name and e-mail.
 
-    Only the two bounds (two numbers) reach the driver; the logins stay in
-    the distributed per-login counts.
+    The per-login counts are checkpointed once and read twice (for the two
+    bounds, then for the matching logins), so the facts are computed once.
+    Only the two bounds reach the driver.
     """
-    counts = facts.filter(F.col("login").isNotNull()).groupBy("login").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    counts = checkpointed(facts.filter(F.col("login").isNotNull()).groupBy("login").agg(
+        F.count(F.lit(1)).alias("n_rows")))
     bounds = counts.agg(F.max("n_rows").alias("hi"), F.min("n_rows").alias("lo")).first()
     most = counts.filter(F.col("n_rows") == F.lit(bounds["hi"])).select(
         F.lit("most").alias("extreme"), "login", "n_rows")
@@ -344,7 +346,8 @@ def activity_pulse(facts: DataFrame, users: DataFrame | None = None) -> DataFram
 def activity_pulse_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the pulse mart and store it clustered on time; returns the stored rows."""
     pulse = activity_pulse(facts_from_tables(spark, base_dir))
-    return write_clustered(pulse, shared_dir(spark, "marts", "activity_pulse"), ["timestamp"])
+    return write_clustered(pulse, shared_dir(spark, "marts", "activity_pulse"), ["timestamp"],
+                           materialize_first=True)
 
 
 def user_logs_by_pattern(spark: SparkSession, facts: DataFrame, pattern: str,

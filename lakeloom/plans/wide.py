@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
 FAMILIES = ("city", "provcode", "provname", "regcode", "regname", "postcode", "salekey", "ip")
@@ -75,9 +76,22 @@ def get_rows(visible: DataFrame, keys: Sequence[str] | None = None,
         *[F.max(F.when(F.col("family") == f, F.col("value"))).alias(f) for f in families])
 
 
+def rows_from_cells(cells: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
+    """Visible rows straight from all cell versions in one aggregation.
+
+    Same result as :func:`get_rows` over :func:`latest_cells`, with one
+    shuffle instead of two: per row key and family, the value of the newest
+    version.
+    """
+    return cells.groupBy("row_key").agg(*[
+        F.max_by(F.when(F.col("family") == f, F.col("value")),
+                 F.when(F.col("family") == f, F.col("version"))).alias(f)
+        for f in families])
+
+
 def wide_get_rows_query(spark, base_dir):
     """Full scan of the visible rows."""
-    return get_rows(wide_latest_cells_query(spark, base_dir))
+    return rows_from_cells(wide_import_query(spark, base_dir))
 
 
 def value_scan(rows: DataFrame, family: str, value: str, filter_if_missing: bool = False) -> DataFrame:
@@ -93,7 +107,7 @@ def value_scan(rows: DataFrame, family: str, value: str, filter_if_missing: bool
 
 def wide_value_scan_query(spark, base_dir):
     """Rows in the most common visible city (rows without a city pass too)."""
-    rows = wide_get_rows_query(spark, base_dir)
+    rows = checkpointed(wide_get_rows_query(spark, base_dir))
     top = (rows.filter(F.col("city").isNotNull()).groupBy("city").count()
            .orderBy(F.desc("count"), F.asc("city")).limit(1).collect())
     return value_scan(rows, "city", top[0]["city"] if top else "")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +59,13 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise be recomputed from an expensive input
+    (several actions over the same aggregate, or a sampling pass before a
+    range partitioning). The checkpoint is reliable storage, so a lost
+    executor does not force recomputation from the raw input.
+    """
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    return df.checkpoint(eager=True)

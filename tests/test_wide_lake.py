@@ -95,3 +95,10 @@ def test_sync_reports_failures_and_continues(spark, scratch):
     rows = {r.key: r for r in lake.sync_missing(missing, f"file://{scratch}/src", f"file://{scratch}/dst").collect()}
     assert rows["ok.json"].status == "copied" and rows["ok.json"].bytes == 4
     assert rows["gone.json"].status == "failed" and rows["gone.json"].error
+
+
+def test_rows_from_cells_equal_latest_then_get(spark, odd_dir):
+    cells = wide.import_cells(wide.read_table(spark, odd_dir, "geo_rows"))
+    a = wide.rows_from_cells(cells)
+    b = wide.get_rows(wide.latest_cells(cells))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
