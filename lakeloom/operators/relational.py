@@ -43,35 +43,20 @@ def profile_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 1_000
     All statistics come from one aggregation pass (partial aggregates per
     partition, merged once); the quartiles are Greenwald-Khanna sketches
     whose rank error is at most ``1 / accuracy`` of the count. One output row
-    per column.
+    per column. The expressions are generated as SQL text so that many
+    columns cost one call into the JVM rather than one per expression.
     """
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__stddev"),
-            F.min(v).alias(f"{c}__min"),
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__stddev").alias("stddev"),
-            F.col(f"{c}__min").alias("min"),
-            F.get(F.col(f"{c}__q"), 0).alias("q25"),
-            F.get(F.col(f"{c}__q"), 1).alias("q50"),
-            F.get(F.col(f"{c}__q"), 2).alias("q75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in columns
-    ])
-    return wide.select(F.inline(rows))
+    aggs, rows = [], []
+    for i, c in enumerate(columns):
+        v = f"CAST(`{c.replace('`', '``')}` AS DOUBLE)"
+        aggs += [f"count({v}) AS c{i}_n", f"avg({v}) AS c{i}_mean", f"stddev_samp({v}) AS c{i}_sd",
+                 f"min({v}) AS c{i}_min", f"max({v}) AS c{i}_max",
+                 f"percentile_approx({v}, array(0.25, 0.5, 0.75), {int(accuracy)}) AS c{i}_q"]
+        name = c.replace("\\", "\\\\").replace("'", "\\'")
+        rows.append(f"named_struct('column', '{name}', 'count', c{i}_n, 'mean', c{i}_mean, "
+                    f"'stddev', c{i}_sd, 'min', c{i}_min, 'q25', c{i}_q[0], 'q50', c{i}_q[1], "
+                    f"'q75', c{i}_q[2], 'max', c{i}_max)")
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def profile_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
