@@ -44,14 +44,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     folder is created and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="lakeloom-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    path = "/".join([root.rstrip("/"), *parts])
-    return path
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            configured = tempfile.mkdtemp(prefix="lakeloom-")
+            log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir() or configured
+    return "/".join([root.rstrip("/"), *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
