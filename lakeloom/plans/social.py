@@ -169,8 +169,15 @@ def top_posts_query(spark, base_dir):
     return top_posts(_posts(spark, base_dir))
 
 
+def utc_weekday(ts: Column) -> Column:
+    """Day of the week in UTC, Sunday = 1 … Saturday = 7, whatever the session
+    time zone (1970-01-01 was a Thursday)."""
+    days = F.floor(F.unix_seconds(ts) / 86400)
+    return (F.pmod(days + 4, F.lit(7)) + 1).cast("int")
+
+
 def engagement_by_weekday(p: DataFrame) -> DataFrame:
-    return p.groupBy(F.dayofweek("date").alias("weekday")).agg(
+    return p.groupBy(utc_weekday(F.col("date")).alias("weekday")).agg(
         *[F.sum(m).cast("bigint").alias(m) for m in METRICS])
 
 

@@ -4,6 +4,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.operators.nested import explode_pairs, flatten_structs
 from lakeloom.plans import social
@@ -121,3 +122,15 @@ def test_posts_by_group_text_filters_pairs(spark):
 def test_explode_pairs_keeps_duplicates(spark):
     df = spark.createDataFrame([("k", [1, 1], ["a", "b"])], "k string, l array<int>, r array<string>")
     assert explode_pairs(df, "l", "r", keep=("k",)).count() == 4
+
+
+def test_weekday_is_utc_whatever_the_session_zone(spark):
+    df = spark.createDataFrame([(1_700_000_000,), (0,), (-86_400,)], "s long").select(
+        F.timestamp_seconds("s").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        got = [r[0] for r in df.select(social.utc_weekday(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [3, 5, 4]  # Tuesday 2023-11-14, Thursday 1970-01-01, Wednesday 1969-12-31
