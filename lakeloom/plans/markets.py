@@ -10,6 +10,7 @@ large share of the quotes costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -328,7 +329,6 @@ def quote_volatility_features_query(spark, base_dir):
 
 
 def _indicator_name(prefix: str, value) -> str:
-    import re
     text = "null" if value is None else re.sub(r"[^0-9A-Za-z]+", "_", str(value)).strip("_").lower()
     return f"{prefix}_{text or 'blank'}"
 

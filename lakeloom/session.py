@@ -20,6 +20,25 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int,
+               partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans split into ``partition_bytes`` pieces; shuffles start with enough
+    partitions for about ``partition_bytes`` each (at least three per core)
+    and adaptive execution coalesces small ones and splits skewed ones, so a
+    key holding a large share of rows is spread over several tasks.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(app_name: str = "lakeloom", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
