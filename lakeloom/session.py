@@ -24,12 +24,15 @@ def scale_conf(input_bytes: int, total_cores: int,
                partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
-    Scans split into ``partition_bytes`` pieces; shuffles start with enough
-    partitions for about ``partition_bytes`` each (at least three per core)
-    and adaptive execution coalesces small ones and splits skewed ones, so a
-    key holding a large share of rows is spread over several tasks.
+    Scans split into ``partition_bytes`` pieces. Shuffles start with about
+    ``partition_bytes`` of input per partition, kept between three and eight
+    partitions per core (shuffled data is usually far smaller than the input
+    after partial aggregation, and map-output bookkeeping grows with
+    mappers times reducers); adaptive execution then coalesces small
+    partitions and splits skewed ones, so a key holding a large share of rows
+    is spread over several tasks.
     """
-    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    shuffle = min(8 * total_cores, max(3 * total_cores, -(-input_bytes // partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
