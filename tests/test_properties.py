@@ -58,3 +58,23 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     a = social.top_posts(social.posts(walls.coalesce(1))).collect()
     b = social.top_posts(social.posts(walls.repartition(7))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+PIECES = st.sampled_from([";", '"', '""', "\n", "\r\n", " ", "\t", "a", "Ж", "\\", "N", ",", "'", ""])
+CELL = st.one_of(st.none(), st.lists(PIECES, max_size=6).map("".join))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(CELL, CELL, CELL, CELL, CELL), min_size=1, max_size=5))
+def test_csv_round_trip_is_lossless(spark, rows):
+    # cell values assembled at random for the test
+    import tempfile
+
+    from lakeloom.sources import csv
+
+    rows = [r for r in rows if "\\N" not in r]  # the null marker itself is reserved
+    df = spark.createDataFrame(rows, warehouse.RAW_LOG_SCHEMA)
+    path = tempfile.mkdtemp(prefix="csv-prop-") + "/t"
+    csv.write_csv(df, path)
+    back = csv.read_csv(spark, path, warehouse.RAW_LOG_SCHEMA).collect()
+    assert collections.Counter(map(tuple, back)) == collections.Counter(map(tuple, rows))
