@@ -103,3 +103,24 @@ def test_warehouse_refresh_from_csv_archive(spark, odd_dir, scratch):
     assert rejects["lines"] == raw.count()
     for table in ("users", "instances", "events"):
         assert spark.read.parquet(f"{scratch}/wh/{table}").count() > 0
+
+
+def test_json_archive_tree_renders_pod_records(spark, scratch):
+    import json
+
+    # container log records made up for the test
+    rec = {"date": 1693536827.687619, "log": "[I 2023-09-01 02:53:47.687 JupyterHub base:810] User logged in: u1",
+           "stream": "stdout", "time": "2023-09-01T02:53:47.687619619Z",
+           "kubernetes": {"container_image": "hub:3", "host": "node-1", "pod_name": "hub-abc", "docker_id": "d"}}
+    bare = dict(rec, kubernetes=None)
+    for hour, body in (("02", rec), ("03", bare)):
+        os.makedirs(f"{scratch}/2023/09/01/{hour}")
+        with open(f"{scratch}/2023/09/01/{hour}/part.json", "w") as f:
+            f.write(json.dumps(body) + "\n")
+    raw = exports.read_log_archive_json(spark, f"{scratch}/*/*/*/*/*.json")
+    rows = sorted(raw.collect(), key=lambda r: r.kubernetes is None)
+    assert rows[0].kubernetes.startswith("Row(container_hash=None, container_image='hub:3'")
+    assert rows[0].date == "1693536827.687619" and rows[1].kubernetes is None
+    facts = warehouse.activity_facts(raw).collect()
+    got = collections.Counter((f.hub, f.img, f.host, f.login) for f in facts)
+    assert got == collections.Counter([("hub-abc", "hub:3", "node-1", "u1"), (None, None, None, "u1")])
