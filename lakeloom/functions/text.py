@@ -19,35 +19,29 @@ from pyspark.sql import functions as F
 # space, next line, no-break space, ogham space mark, the spaces U+2000-U+200A,
 # line and paragraph separators, narrow no-break space, medium mathematical
 # space and ideographic space.
-UNICODE_WS_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-# ASCII white space of the stock word count: space, tab, line feed, carriage
-# return and form feed.
-ASCII_WS_CLASS = "[ \\t\\n\\r\\f]"
-# The Unicode white-space characters themselves, for trimming without a regex.
 UNICODE_WS_CHARS = "".join(
     chr(c) for c in (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
                      *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+# ASCII white space of the stock word count: space, tab, line feed, carriage
+# return and form feed.
+ASCII_WS_CHARS = " \t\n\r\f"
 
 
-def strip_ws(col: Column, ws_class: str = UNICODE_WS_CLASS) -> Column:
+def strip_ws(col: Column, ws_chars: str = UNICODE_WS_CHARS) -> Column:
     """Remove leading and trailing white space (Python ``str.strip()``)."""
-    if ws_class == UNICODE_WS_CLASS:
-        return F.btrim(col, F.lit(UNICODE_WS_CHARS))
-    return F.regexp_replace(col, f"^{ws_class}+|{ws_class}+$", "")
+    return F.btrim(col, F.lit(ws_chars))
 
 
-def split_ws(col: Column, ws_class: str = UNICODE_WS_CLASS) -> Column:
+def split_ws(col: Column, ws_chars: str = UNICODE_WS_CHARS) -> Column:
     """Split on runs of white space, dropping empty words (``str.split()``).
 
-    Returns an empty array for blank text and NULL for NULL.
+    Every white-space character becomes a plain space, the text is split on
+    single spaces and the empty pieces are removed. This avoids a regular
+    expression per row (Java compiles a multi-character split pattern on
+    every call). Returns an empty array for blank text and NULL for NULL.
     """
-    stripped = strip_ws(col, ws_class)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, f"{ws_class}+")
-    )
+    spaced = F.translate(col, ws_chars, " " * len(ws_chars))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def split_literal(col: Column, sep: str) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.text import ASCII_WS_CLASS, UNICODE_WS_CLASS, strip_ws
+from lakeloom.functions.text import ASCII_WS_CHARS, UNICODE_WS_CHARS, split_ws, strip_ws
 from lakeloom.operators.relational import top_n, union_all
 from lakeloom.sources.tables import read_table
 
@@ -25,22 +25,13 @@ NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NO_NULL_MARKER = "\u0000<null>\u0000"
 
 
-def _negated(ws_class: str) -> str:
-    return "[^" + ws_class[1:]
-
-
 # --------------------------------------------------------------------------- words
 
-def words(text: Column, ws_class: str = UNICODE_WS_CLASS) -> Column:
-    """Array of the non-empty runs of non-white-space characters."""
-    return F.regexp_extract_all(text, F.lit(_negated(ws_class) + "+"), 0)
-
-
 def word_count(lines: DataFrame, column: str = "value", lower: bool = True,
-               ws_class: str = UNICODE_WS_CLASS) -> DataFrame:
+               ws_chars: str = UNICODE_WS_CHARS) -> DataFrame:
     """Occurrences of every word; punctuation stays part of the word."""
     text = F.lower(F.col(column)) if lower else F.col(column)
-    return (lines.select(F.explode(words(text, ws_class)).alias("word"))
+    return (lines.select(F.explode(split_ws(text, ws_chars)).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -51,7 +42,7 @@ def word_count_query(spark, base_dir):
 
 def word_count_cased_query(spark, base_dir):
     """Words as written, split on ASCII white space only."""
-    return word_count(read_table(spark, base_dir, "text_lines"), lower=False, ws_class=ASCII_WS_CLASS)
+    return word_count(read_table(spark, base_dir, "text_lines"), lower=False, ws_chars=ASCII_WS_CHARS)
 
 
 # --------------------------------------------------------------------------- reviews

@@ -24,7 +24,7 @@ def test_word_counts_sum_to_python_tokens(spark, lines):
     expected = collections.Counter(w for v in lines for w in v.lower().split())
     assert got == dict(expected)
     assert sum(got.values()) == sum(len(v.split()) for v in lines)
-    cased = {r.word: r.n for r in counting.word_count(df, lower=False, ws_class=counting.ASCII_WS_CLASS).collect()}
+    cased = {r.word: r.n for r in counting.word_count(df, lower=False, ws_chars=counting.ASCII_WS_CHARS).collect()}
     assert cased == dict(collections.Counter(w for v in lines for w in re.split(r"[ \t\n\r\f]+", v) if w))
 
 
