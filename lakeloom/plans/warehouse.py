@@ -217,6 +217,42 @@ def parse_log_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_log_lines(read_raw_logs(spark, base_dir))
 
 
+def event_code_counts(parsed: DataFrame) -> DataFrame:
+    """Parsed lines per event code (text; ``''`` for lines without a valid
+    header), most frequent first - every code seen, not only activity codes."""
+    return (parsed.groupBy("event_code").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), F.asc("event_code")))
+
+
+def event_code_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return event_code_counts(parse_log_lines(read_raw_logs(spark, base_dir)))
+
+
+def messages_with_text(parsed: DataFrame, text: str) -> DataFrame:
+    """Parsed lines whose message contains ``text`` (case-sensitive)."""
+    return parsed.filter(F.col("message").contains(F.lit(text))).select(
+        "ts", "event_type", "event_code", "message", "hub")
+
+
+def messages_with_text_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that mention starting (servers, pods, spawns)."""
+    return messages_with_text(parse_log_lines(read_raw_logs(spark, base_dir)), "start")
+
+
+STREAM_LINE_COUNTS_SQL = """
+SELECT stream, count(*) AS n_lines, count_if(log LIKE '[%') AS n_with_header
+FROM {lines}
+GROUP BY stream
+"""
+
+
+def stream_line_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines per output stream, and how many of them start with a header."""
+    from lakeloom.operators.sql import sql_over_frames
+
+    return sql_over_frames(spark, STREAM_LINE_COUNTS_SQL, lines=read_table(spark, base_dir, "hub_log_lines"))
+
+
 def log_column_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of every raw log column: count, distinct values, most frequent value."""
     raw = read_table(spark, base_dir, "hub_log_lines")

@@ -203,3 +203,30 @@ def test_dense_index_follows_time_order(spark, odd_dir, scratch):
     assert len(rows) == warehouse.facts_from_tables(spark, odd_dir).count()
     deduped, _ = warehouse.run_log_warehouse(spark, raw, f"{scratch}/d", dedupe=True)
     assert deduped.count() == warehouse.facts_from_tables(spark, odd_dir).distinct().count()
+
+
+def test_event_code_counts_cover_all_lines(spark, odd_dir):
+    parsed = warehouse.parse_log_lines(warehouse.read_raw_logs(spark, odd_dir))
+    rows = warehouse.event_code_counts(parsed).collect()
+    assert sum(r.n for r in rows) == parsed.count()
+    model = collections.Counter(parse_header(r["log"])[4] for r in
+                                pq.read_table(f"{odd_dir}/hub_log_lines.parquet").to_pylist())
+    assert {r.event_code: r.n for r in rows} == dict(model)
+
+
+def test_messages_with_text_is_case_sensitive(spark, odd_dir):
+    parsed = warehouse.parse_log_lines(warehouse.read_raw_logs(spark, odd_dir))
+    got = warehouse.messages_with_text(parsed, "start").count()
+    model = sum(1 for r in pq.read_table(f"{odd_dir}/hub_log_lines.parquet").to_pylist()
+                if (m := parse_header(r["log"])[5]) is not None and "start" in m)
+    assert got == model
+
+
+def test_stream_line_counts_sql(spark, sf_dir):
+    import duckdb
+
+    got = {r.stream: (r.n_lines, r.n_with_header) for r in warehouse.stream_line_counts_query(spark, sf_dir).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW hub_log_lines AS SELECT * FROM read_parquet('{sf_dir}/hub_log_lines.parquet')")
+    sql = warehouse.STREAM_LINE_COUNTS_SQL.replace("{lines}", "hub_log_lines")
+    assert got == {s: (a, b) for s, a, b in con.execute(sql).fetchall()}
