@@ -62,22 +62,21 @@ def profile_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 1_000
 def profile_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count, most frequent value and its frequency per text column.
 
-    One row per column. Each column is counted per value (a partially
-    aggregated group-by), so a value repeated across a third of the rows
-    costs one partial row per task; the top value breaks ties by the value.
+    One scan: the columns are unpivoted into ``(column, value)`` pairs and
+    counted per pair (partially aggregated, so a value repeated across a
+    third of the rows costs one partial row per task), then summarised per
+    column. The top value breaks ties by the greater value.
     """
-    parts = []
-    for c in columns:
-        counts = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("freq"))
-        parts.append(counts.agg(
-            F.lit(c).alias("column"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("freq"))).cast("bigint").alias("count"),
-            F.count("value").alias("distinct"),
-            F.max_by("value", F.struct(F.when(F.col("value").isNotNull(), F.col("freq")),
-                                       F.col("value"))).alias("top"),
-            F.max(F.when(F.col("value").isNotNull(), F.col("freq"))).alias("top_freq"),
-        ))
-    return union_all(parts)
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
+    present = F.col("value").isNotNull()
+    return counts.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(present, F.col("freq"))), F.lit(0)).cast("bigint").alias("count"),
+        F.count("value").alias("distinct"),
+        F.max_by("value", F.struct(F.when(present, F.col("freq")), F.col("value"))).alias("top"),
+        F.max(F.when(present, F.col("freq"))).alias("top_freq"),
+    )
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -34,6 +34,9 @@ def test_text_profile(spark):
     df = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "c string")
     r = profile_text_columns(df, ["c"]).first()
     assert (r.column, r["count"], r.distinct, r.top, r.top_freq) == ("c", 3, 2, "a", 2)
+    empty = spark.createDataFrame([(None,), (None,)], "c string")
+    r = profile_text_columns(empty, ["c"]).first()
+    assert (r["count"], r.distinct, r.top, r.top_freq) == (0, 0, None, None)
 
 
 def test_top_n_and_value_counts(spark):
