@@ -14,20 +14,27 @@ from pyspark.sql.window import Window
 
 
 def hash_split(df: DataFrame, seed: int, test_fraction: float = 0.2,
-               split_col: str = "split") -> DataFrame:
+               split_col: str = "split", row_id: Sequence[str] = ()) -> DataFrame:
     """Label every row ``train`` or ``test`` from a hash of its content and the seed.
 
     Unlike ``randomSplit``, the assignment does not depend on partitioning
-    or row order. Identical rows are numbered within their group so each copy
-    gets its own draw.
+    or row order. Identical rows must still get separate draws: with
+    ``row_id`` columns that identify each stored row (file and position in
+    the file) they enter the hash and the split needs no shuffle; without,
+    identical rows are numbered within their group (a shuffle by content).
+    The ``row_id`` columns are dropped from the result.
     """
-    cols = [F.col(c) for c in df.columns]
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    numbered = df.withColumn("_copy", copy_no)
-    h = F.xxhash64(*cols, F.col("_copy"), F.lit(seed))
+    cols = [F.col(c) for c in df.columns if c not in row_id]
+    if row_id:
+        numbered, extra = df, [F.col(c) for c in row_id]
+    else:
+        copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+        numbered, extra = df.withColumn("_copy", copy_no), [F.col("_copy")]
+    h = F.xxhash64(*cols, *extra, F.lit(seed))
     # 53-bit uniform fraction in [0, 1)
     u = F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
-    return numbered.withColumn(split_col, F.when(u < test_fraction, "test").otherwise("train")).drop("_copy")
+    labelled = numbered.withColumn(split_col, F.when(u < test_fraction, "test").otherwise("train"))
+    return labelled.drop("_copy", *row_id)
 
 
 def regression_metrics(pairs: DataFrame, label: str = "label",

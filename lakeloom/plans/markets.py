@@ -384,12 +384,27 @@ def option_feature_table_query(spark, base_dir):
 # --------------------------------------------------------------------------- models
 
 def quote_train_test_split(q: DataFrame, seed: int = SEED) -> DataFrame:
-    rows = option_row_features(q).select("option_symbol", "date", "bid_ask_mean")
-    return ml.hash_split(rows, seed)
+    """Feature rows labelled ``train``/``test`` (about 20% test) for a seed.
+
+    When the quotes come straight from files, each row's file name and
+    position identify it, so repeated rows get separate draws without a
+    shuffle; otherwise identical rows are numbered by content.
+    """
+    ident = [c for c in ("_row_file", "_row_pos") if c in q.columns]
+    rows = q.select("option_symbol", opt.quote_date(F.col("date")).alias("date"),
+                    opt.mid_price(F.col("bid"), F.col("ask")).alias("bid_ask_mean"), *ident)
+    return ml.hash_split(rows, seed, row_id=ident)
+
+
+def quotes_with_row_identity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quotes with ``_row_file`` and ``_row_pos``: where each row is stored."""
+    return quotes(spark, base_dir).select(
+        "*", F.col("_metadata.file_name").alias("_row_file"),
+        F.col("_metadata.row_index").alias("_row_pos"))
 
 
 def quote_train_test_split_query(spark, base_dir):
-    return quote_train_test_split(quotes(spark, base_dir))
+    return quote_train_test_split(quotes_with_row_identity(spark, base_dir))
 
 
 def prediction_error_metrics(q: DataFrame) -> DataFrame:

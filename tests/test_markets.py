@@ -164,3 +164,19 @@ def test_models_beat_mean_predictor(spark, sf_dir, query):
     assert r.rmse < base.rmse
     if query == "option_price_forest_cv":
         assert r.num_trees in (5, 10) and r.max_depth in (1, 2)
+
+
+def test_split_with_row_identity_needs_no_shuffle(spark, sf_dir):
+    q = markets.quotes_with_row_identity(spark, sf_dir)
+    split = markets.quote_train_test_split(q)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    a = {(r.option_symbol, r.date, r.bid_ask_mean, r.split) for r in split.collect()}
+    b = {(r.option_symbol, r.date, r.bid_ask_mean, r.split)
+         for r in markets.quote_train_test_split(q.repartition(5)).collect()}
+    assert a == b
+    assert split.count() == q.count()
+    # repeated rows are drawn separately
+    dupes = (split.groupBy("option_symbol", "date", "bid_ask_mean").agg(F.count_distinct("split").alias("k"),
+                                                                        F.count("*").alias("n")))
+    assert dupes.filter("n > 1").count() > 0
