@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from lakeloom.functions import options as opt
 from lakeloom.operators import ml
-from lakeloom.operators.relational import broadcast_if_small, profile_columns, top_n
+from lakeloom.operators.relational import BROADCAST_MAX_ROWS, profile_columns, top_n
 from lakeloom.operators.windows import rolling_stats
 from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import write_clustered
@@ -333,15 +333,17 @@ def _indicator_name(prefix: str, value) -> str:
     return f"{prefix}_{text or 'blank'}"
 
 
-def one_hot(p: DataFrame, key: str, column: str, prefix: str) -> DataFrame:
+def one_hot(p: DataFrame, key: str, column: str, prefix: str, values: list | None = None) -> DataFrame:
     """One row per ``key`` with a 0/1 column per distinct value of ``column``.
 
     The distinct values (a bounded vocabulary: sectors, countries) are
-    listed first so the pivot needs no extra pass and names are stable;
-    a NULL value gets its own ``<prefix>_null`` column.
+    listed first - or passed in as ``values`` - so the pivot needs no extra
+    pass and names are stable; a NULL value gets its own ``<prefix>_null``
+    column.
     """
-    values = sorted((r[0] for r in p.select(column).distinct().collect()),
-                    key=lambda v: (v is None, v))
+    if values is None:
+        values = [r[0] for r in p.select(column).distinct().collect()]
+    values = sorted(values, key=lambda v: (v is None, v))
     names, seen = [], set()
     for v in values:
         name = _indicator_name(prefix, v)
@@ -354,9 +356,21 @@ def one_hot(p: DataFrame, key: str, column: str, prefix: str) -> DataFrame:
     return p.groupBy(key).agg(*flags) if flags else p.select(key).distinct()
 
 
-def sector_country_indicators(p: DataFrame) -> DataFrame:
-    sectors = one_hot(p, "Ticker", "Sector", "sector")
-    countries = one_hot(p, "Ticker", "Country", "country")
+def _vocabulary(p: DataFrame, *columns: str) -> tuple[dict[str, list], int]:
+    """Distinct values of each column (NULL included when present) and the
+    number of distinct tickers, from one aggregate over the profiles."""
+    row = p.agg(*[F.collect_set(c).alias(f"{c}_set") for c in columns],
+                *[F.max(F.col(c).isNull().cast("int")).alias(f"{c}_null") for c in columns],
+                F.count_distinct("Ticker").alias("tickers")).first()
+    vocab = {c: list(row[f"{c}_set"]) + ([None] if row[f"{c}_null"] else []) for c in columns}
+    return vocab, row["tickers"]
+
+
+def sector_country_indicators(p: DataFrame, vocab: dict[str, list] | None = None) -> DataFrame:
+    if vocab is None:
+        vocab, _ = _vocabulary(p, "Sector", "Country")
+    sectors = one_hot(p, "Ticker", "Sector", "sector", vocab["Sector"])
+    countries = one_hot(p, "Ticker", "Country", "country", vocab["Country"])
     return sectors.join(countries, "Ticker", "inner")
 
 
@@ -368,12 +382,16 @@ def option_feature_table(q: DataFrame, p: DataFrame) -> DataFrame:
     """Model-ready rows: numeric features, volatility, indicators; no NULLs.
 
     Quotes of symbols without a profile drop out (inner join). The
-    indicator table has one row per ticker and is broadcast only after its
-    size is checked.
+    indicator table has one row per ticker and is broadcast only when the
+    ticker count, measured with the indicator vocabularies in one aggregate,
+    is within the broadcast bound.
     """
     feats = quote_volatility_features(q).drop("option_symbol", "expiration_date", "type", "date")
-    ind = sector_country_indicators(p)
-    joined = feats.join(broadcast_if_small(ind), feats["base_symbol"] == ind["Ticker"], "inner").drop("Ticker")
+    vocab, tickers = _vocabulary(p, "Sector", "Country")
+    ind = sector_country_indicators(p, vocab)
+    # one row per ticker: broadcast when the measured ticker count is small
+    ind = F.broadcast(ind) if tickers <= BROADCAST_MAX_ROWS else ind
+    joined = feats.join(ind, feats["base_symbol"] == ind["Ticker"], "inner").drop("Ticker")
     return joined.na.drop()
 
 

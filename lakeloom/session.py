@@ -83,12 +83,15 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
     Used where a plan would otherwise be recomputed from an expensive input
     (several actions over the same aggregate, or a sampling pass before a
-    range partitioning). The checkpoint is reliable storage, so a lost
-    executor does not force recomputation from the raw input.
+    range partitioning). Writing a Parquet table computes ``df`` once (an
+    eager RDD checkpoint of an unpersisted plan computes it twice), and the
+    result lives on shared storage, so a lost executor does not force
+    recomputation from the raw input.
     """
-    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "staged")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
