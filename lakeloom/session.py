@@ -61,19 +61,23 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """Folder under the cluster's shared checkpoint directory.
 
     Jobs that store tables, checkpoints or stream state put them here. The
-    location comes from ``spark.checkpoint.dir`` (or a directory already set on
-    the SparkContext). Only when neither is set, as in local runs, a fresh
-    folder is created and registered as the checkpoint directory.
+    root is ``spark.checkpoint.dir`` as configured (stable across sessions,
+    so a rerun replaces what an earlier run stored). When only the
+    SparkContext has a checkpoint folder, its parent is used (Spark adds a
+    per-application subfolder). When neither is set, as in local runs, a
+    fresh local folder is created and registered.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            configured = tempfile.mkdtemp(prefix="lakeloom-")
-            log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
-        sc.setCheckpointDir(configured)
-        root = sc.getCheckpointDir() or configured
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+    elif sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    else:
+        root = tempfile.mkdtemp(prefix="lakeloom-")
+        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
+        sc.setCheckpointDir(root)
     return "/".join([root.rstrip("/"), *parts])
 
 

@@ -17,3 +17,10 @@ def test_checkpoint_folder_from_session_setting(tmp_path):
     out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300,
                          cwd=str(__import__("pathlib").Path(__file__).resolve().parents[1]))
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
+
+
+def test_stored_tables_sit_under_the_configured_folder(spark):
+    from lakeloom.session import shared_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert shared_dir(spark, "warehouse") == configured.rstrip("/") + "/warehouse"
