@@ -78,3 +78,38 @@ def test_csv_round_trip_is_lossless(spark, rows):
     csv.write_csv(df, path)
     back = csv.read_csv(spark, path, warehouse.RAW_LOG_SCHEMA).collect()
     assert collections.Counter(map(tuple, back)) == collections.Counter(map(tuple, rows))
+
+
+DAYS = st.lists(st.tuples(st.sampled_from(["S", "T"]), st.integers(0, 40),
+                          st.floats(1, 100, allow_nan=False).map(lambda x: round(x, 2))),
+                min_size=1, max_size=25, unique_by=lambda t: (t[0], t[1]))
+
+
+@SETTINGS
+@given(DAYS)
+def test_trailing_windows_match_python(spark, series):
+    import datetime
+    import statistics
+
+    from lakeloom.operators.windows import rolling_stats
+    from lakeloom.plans.markets import LONG_HORIZONS
+
+    horizons = {"1d": 1, "2d": 2, "1w": 7, **LONG_HORIZONS}
+    base = datetime.date(2024, 1, 1)
+    df = spark.createDataFrame([(s, base + datetime.timedelta(days=d), p) for s, d, p in series],
+                               "base_symbol string, date date, base_price double")
+    got = {(r.base_symbol, r.date): r.asDict() for r in rolling_stats(df, "base_symbol", "date", "base_price",
+                                                                       horizons).collect()}
+    for s, d, _ in series:
+        row = got[(s, base + datetime.timedelta(days=d))]
+        for name, n in horizons.items():
+            frame = [p for s2, d2, p in series if s2 == s and d - (n + 1) <= d2 <= d - 1]
+            mean = statistics.fmean(frame) if frame else None
+            std = statistics.stdev(frame) if len(frame) > 1 else None
+            assert (row[f"mean_{name}"] is None) == (mean is None)
+            if mean is not None:
+                assert abs(row[f"mean_{name}"] - mean) < 1e-9
+            assert (row[f"std_{name}"] is None) == (std is None)
+            if std is not None:
+                assert abs(row[f"std_{name}"] - std) < 1e-7
+                assert abs(row[f"cv_{name}"] - std / mean) < 1e-7
