@@ -75,6 +75,17 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     return listed
 
 
+def store_manifest(spark: SparkSession, root: str, prefix: str = "",
+                   contains: str | None = None) -> DataFrame:
+    """Keys and sizes of every object of a store under ``prefix``, optionally
+    containing a text (case-sensitive); listed in parallel by top-level folder."""
+    listed = list_store(spark, root)
+    cond = F.col("key").startswith(F.lit(prefix))
+    if contains is not None:
+        cond = cond & F.col("key").contains(F.lit(contains))
+    return listed.filter(cond)
+
+
 def sync_stores(spark: SparkSession, src_root: str, dst_root: str) -> DataFrame:
     """Copy every object of ``src_root`` that ``dst_root`` lacks (by name).
 
