@@ -25,7 +25,7 @@ from lakeloom.functions import activity, logs
 from lakeloom.operators.relational import profile_text_columns, project_once, spread
 from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import overwrite_table, write_clustered
-from lakeloom.sources.tables import read_table
+from lakeloom.sources.tables import read_table, table_path
 
 RAW_LOG_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in ("date", "kubernetes", "log", "stream", "time")]
@@ -48,8 +48,7 @@ LAST_NAMES = (
 
 def read_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw log records under the declared all-string schema."""
-    df = read_table(spark, base_dir, "hub_log_lines")
-    return spread(df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_LOG_SCHEMA]))
+    return spread(spark.read.schema(RAW_LOG_SCHEMA).parquet(table_path(base_dir, "hub_log_lines")))
 
 
 # --------------------------------------------------------------------------- parsing
