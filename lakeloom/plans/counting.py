@@ -35,12 +35,12 @@ def word_count(lines: DataFrame, column: str = "value", lower: bool = True,
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def word_count_query(spark, base_dir):
+def word_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-cased words split on Unicode white space."""
     return word_count(read_table(spark, base_dir, "text_lines"))
 
 
-def word_count_cased_query(spark, base_dir):
+def word_count_cased_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words as written, split on ASCII white space only."""
     return word_count(read_table(spark, base_dir, "text_lines"), lower=False, ws_chars=ASCII_WS_CHARS)
 
@@ -76,7 +76,7 @@ def rating_histogram(lines: DataFrame, header: bool = True,
             .groupBy(F.col("Rating").alias("rating")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def rating_histogram_query(spark, base_dir):
+def rating_histogram_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return rating_histogram(read_table(spark, base_dir, "review_lines"),
                             observation=Observation("bad_review_lines"))
 
@@ -101,7 +101,7 @@ def coin_bad_records(coins: DataFrame, column: str = "volume_24h") -> DataFrame:
     )
 
 
-def coin_bad_records_query(spark, base_dir):
+def coin_bad_records_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return coin_bad_records(read_table(spark, base_dir, "coin_quotes"))
 
 
@@ -112,7 +112,7 @@ def top_coins(coins: DataFrame, n: int = 10, column: str = "volume_24h") -> Data
     return top_n(valued, n, [F.desc("volume"), F.desc_nulls_last("coin")]).select("rank", "coin", "volume")
 
 
-def top_coins_by_volume_query(spark, base_dir):
+def top_coins_by_volume_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_coins(read_table(spark, base_dir, "coin_quotes"))
 
 
@@ -141,7 +141,7 @@ def lines_per_path(lines: DataFrame) -> DataFrame:
     )
 
 
-def text_inputs_union_query(spark, base_dir):
+def text_inputs_union_query(spark: SparkSession, base_dir: str) -> DataFrame:
     from lakeloom.sources.tables import table_path
 
     inputs = [table_path(base_dir, "text_lines"), table_path(base_dir, "review_lines")]

@@ -136,7 +136,7 @@ def position_counts(docs: DataFrame, n: int = 10) -> DataFrame:
             .orderBy("rank").select("Position", "n"))
 
 
-def staff_position_counts_query(spark, base_dir):
+def staff_position_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return position_counts(read_staff(spark, base_dir))
 
 
@@ -147,7 +147,7 @@ def duplicate_names(docs: DataFrame) -> DataFrame:
             .filter(F.col("n_ids") >= 2))
 
 
-def duplicate_staff_names_query(spark, base_dir):
+def duplicate_staff_names_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_names(read_staff(spark, base_dir))
 
 
@@ -168,7 +168,7 @@ def course_lookup(docs: DataFrame, courses: DataFrame, name: str | None = None)
     return joined.select("Id", "FullName", F.coalesce("related_courses", empty).alias("related_courses"))
 
 
-def staff_course_lookup_query(spark, base_dir):
+def staff_course_lookup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return course_lookup(read_staff(spark, base_dir), read_table(spark, base_dir, "course_links"))
 
 
@@ -176,7 +176,7 @@ def by_name(docs: DataFrame, name: str) -> DataFrame:
     return distinct_documents(docs).filter(F.col("FullName") == F.lit(name))
 
 
-def staff_by_name_query(spark, base_dir):
+def staff_by_name_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents of the most repeated full name (a real lookup on any data)."""
     docs = read_staff(spark, base_dir)
     top = (distinct_documents(docs).groupBy("FullName").count()
@@ -194,7 +194,7 @@ def timetable_flag_counts(t: DataFrame) -> DataFrame:
     return t.groupBy("AllDay", "HasEducators").agg(F.count(F.lit(1)).alias("n"))
 
 
-def timetable_flag_counts_query(spark, base_dir):
+def timetable_flag_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return timetable_flag_counts(read_timetable(spark, base_dir))
 
 
@@ -205,7 +205,7 @@ def busiest_slots(t: DataFrame, n: int = 5) -> DataFrame:
         "rank", "TimeIntervalString", "n")
 
 
-def busiest_timetable_slots_query(spark, base_dir):
+def busiest_timetable_slots_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return busiest_slots(read_timetable(spark, base_dir))
 
 

@@ -107,7 +107,7 @@ def manifest(listing: DataFrame, bucket: str, prefix: str = "",
     return listing.filter(cond).select("key", "size")
 
 
-def object_manifest_query(spark, base_dir):
+def object_manifest_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest(read_listing(spark, base_dir), SOURCE_BUCKET)
 
 
@@ -121,7 +121,7 @@ def missing_keys(listing: DataFrame, source: str = SOURCE_BUCKET, target: str =
     return src.join(dst, "key", "left_anti")
 
 
-def lake_missing_keys_query(spark, base_dir):
+def lake_missing_keys_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_keys(read_listing(spark, base_dir))
 
 
@@ -134,7 +134,7 @@ def latest_snapshots(listing: DataFrame, bucket: str = SOURCE_BUCKET) -> DataFra
         F.max("folder").alias("folder"))
 
 
-def latest_wall_snapshot_query(spark, base_dir):
+def latest_wall_snapshot_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_snapshots(read_listing(spark, base_dir))
 
 

@@ -119,7 +119,7 @@ def options_kpis(q: DataFrame) -> DataFrame:
     )
 
 
-def options_kpis_query(spark, base_dir):
+def options_kpis_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return options_kpis(quotes(spark, base_dir))
 
 
@@ -128,7 +128,7 @@ def date_span(q: DataFrame) -> DataFrame:
     return q.agg(F.min(d).alias("min_date"), F.max(d).alias("max_date"))
 
 
-def option_date_span_query(spark, base_dir):
+def option_date_span_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return date_span(quotes(spark, base_dir))
 
 
@@ -136,7 +136,7 @@ def volume_by_type(q: DataFrame) -> DataFrame:
     return q.groupBy("type").agg(F.sum(F.col("volume").cast("double")).alias("total"))
 
 
-def volume_by_type_query(spark, base_dir):
+def volume_by_type_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return volume_by_type(quotes(spark, base_dir))
 
 
@@ -145,11 +145,11 @@ def market_cap_by_group(p: DataFrame, keys=("Country", "Industry")) -> DataFrame
             .orderBy(F.desc_nulls_last("cap"), *[F.asc_nulls_first(k) for k in keys]))
 
 
-def market_cap_by_group_query(spark, base_dir):
+def market_cap_by_group_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return market_cap_by_group(profiles(spark, base_dir))
 
 
-def market_cap_by_industry_query(spark, base_dir):
+def market_cap_by_industry_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Capitalisation by industry alone (the country sums added up)."""
     return market_cap_by_group(profiles(spark, base_dir), keys=("Industry",))
 
@@ -165,7 +165,7 @@ def spread_ratio_top(q: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "base_symbol", "ratio")
 
 
-def spread_ratio_top_query(spark, base_dir):
+def spread_ratio_top_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_ratio_top(quotes(spark, base_dir))
 
 
@@ -176,7 +176,7 @@ def top_symbols(q: DataFrame, n: int = REPORT_SYMBOLS) -> DataFrame:
     return top_n(counts, n, [F.desc("n"), F.asc("base_symbol")]).select("rank", "base_symbol", "n")
 
 
-def top_symbols_query(spark, base_dir):
+def top_symbols_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_symbols(quotes(spark, base_dir), REPORT_SYMBOLS)
 
 
@@ -190,7 +190,7 @@ def top_symbol_quotes(q: DataFrame, n: int = MODEL_SYMBOLS) -> DataFrame:
     return q.join(F.broadcast(chosen), "base_symbol", "left_semi")
 
 
-def top_symbol_quotes_query(spark, base_dir):
+def top_symbol_quotes_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_symbol_quotes(quotes(spark, base_dir))
 
 
@@ -207,7 +207,7 @@ def industry_volume(q: DataFrame, p: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("Industry")))
 
 
-def industry_volume_query(spark, base_dir):
+def industry_volume_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return industry_volume(quotes(spark, base_dir), profiles(spark, base_dir))
 
 
@@ -232,7 +232,7 @@ def append_contract_volume(q: DataFrame, table_dir: str) -> DataFrame:
             .select("option_symbol", "counts", "volume"))
 
 
-def contract_volume_table_query(spark, base_dir):
+def contract_volume_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return append_contract_volume(quotes(spark, base_dir),
                                   shared_dir(spark, "tables", "contract_volume"))
 
@@ -242,11 +242,11 @@ def sorted_quote_table(q: DataFrame, path: str) -> DataFrame:
     return write_clustered(q, path, [F.col("base_symbol"), opt.quote_date(F.col("date"))])
 
 
-def sorted_quote_table_query(spark, base_dir):
+def sorted_quote_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return sorted_quote_table(quotes(spark, base_dir), shared_dir(spark, "tables", "quotes_sorted"))
 
 
-def quote_column_profile_query(spark, base_dir):
+def quote_column_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_columns(quotes(spark, base_dir), NUMERIC_QUOTE_COLUMNS)
 
 
@@ -267,7 +267,7 @@ def option_row_features(q: DataFrame) -> DataFrame:
     )
 
 
-def option_row_features_query(spark, base_dir):
+def option_row_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return option_row_features(quotes(spark, base_dir))
 
 
@@ -279,7 +279,7 @@ def daily_base_price(q: DataFrame) -> DataFrame:
             .groupBy("base_symbol", "date").agg(F.min("p").alias("base_price")))
 
 
-def daily_base_price_query(spark, base_dir):
+def daily_base_price_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_base_price(quotes(spark, base_dir))
 
 
@@ -287,7 +287,7 @@ def symbol_rolling_stats(q: DataFrame) -> DataFrame:
     return rolling_stats(daily_base_price(q), "base_symbol", "date", "base_price")
 
 
-def symbol_rolling_stats_query(spark, base_dir):
+def symbol_rolling_stats_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return symbol_rolling_stats(quotes(spark, base_dir))
 
 
@@ -295,7 +295,7 @@ def symbol_rolling_stats_query(spark, base_dir):
 LONG_HORIZONS = {"3d": 3, "2w": 14}
 
 
-def symbol_rolling_stats_long_query(spark, base_dir):
+def symbol_rolling_stats_long_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing mean, deviation and variation of the daily price over 3-day and 2-week frames."""
     return rolling_stats(daily_base_price(quotes(spark, base_dir)), "base_symbol", "date",
                          "base_price", LONG_HORIZONS)
@@ -324,7 +324,7 @@ def quote_volatility_features(q: DataFrame, n: int = MODEL_SYMBOLS,
     return joined.filter((F.col("date") > lo) & (F.col("date") <= F.lit(bounds["hi"]))).select(*columns)
 
 
-def quote_volatility_features_query(spark, base_dir):
+def quote_volatility_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return quote_volatility_features(quotes(spark, base_dir))
 
 
@@ -374,7 +374,7 @@ def sector_country_indicators(p: DataFrame, vocab: dict[str, list] | None = None
     return sectors.join(countries, "Ticker", "inner")
 
 
-def sector_country_indicators_query(spark, base_dir):
+def sector_country_indicators_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return sector_country_indicators(profiles(spark, base_dir))
 
 
@@ -395,7 +395,7 @@ def option_feature_table(q: DataFrame, p: DataFrame) -> DataFrame:
     return joined.na.drop()
 
 
-def option_feature_table_query(spark, base_dir):
+def option_feature_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return option_feature_table(quotes(spark, base_dir), profiles(spark, base_dir))
 
 
@@ -421,7 +421,7 @@ def quotes_with_row_identity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("_metadata.row_index").alias("_row_pos"))
 
 
-def quote_train_test_split_query(spark, base_dir):
+def quote_train_test_split_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return quote_train_test_split(quotes_with_row_identity(spark, base_dir))
 
 
@@ -434,7 +434,7 @@ def prediction_error_metrics(q: DataFrame) -> DataFrame:
     return ml.regression_metrics(pairs)
 
 
-def prediction_error_metrics_query(spark, base_dir):
+def prediction_error_metrics_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return prediction_error_metrics(quotes(spark, base_dir))
 
 
@@ -470,7 +470,7 @@ def model_scores(table: DataFrame, estimator, param_grid, model_dir: str,
     return best, table.sparkSession.createDataFrame([row], metrics.schema)
 
 
-def option_price_forest_cv_query(spark, base_dir):
+def option_price_forest_cv_query(spark: SparkSession, base_dir: str) -> DataFrame:
     table = option_feature_table(quotes(spark, base_dir), profiles(spark, base_dir))
     rf = RandomForestRegressor(labelCol="label", featuresCol="features", seed=SEED)
     param_grid = ml.grid(rf, numTrees=[5, 10], maxDepth=[1, 2])
@@ -482,7 +482,7 @@ def option_price_forest_cv_query(spark, base_dir):
         "n_test", "rmse", "wmape")
 
 
-def option_price_linear_cv_query(spark, base_dir):
+def option_price_linear_cv_query(spark: SparkSession, base_dir: str) -> DataFrame:
     table = option_feature_table(quotes(spark, base_dir), profiles(spark, base_dir))
     lr = LinearRegression(labelCol="label", featuresCol="features")
     param_grid = ml.grid(lr, regParam=[0.0, 0.01, 0.1, 1.0])

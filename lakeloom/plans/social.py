@@ -69,7 +69,7 @@ def group_post_pairs(walls: DataFrame) -> DataFrame:
     return flatten_structs(pairs, depth=2)
 
 
-def wall_group_post_pairs_query(spark, base_dir):
+def wall_group_post_pairs_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_post_pairs(read_walls(spark, base_dir))
 
 
@@ -111,7 +111,7 @@ def posts_per_group(walls: DataFrame) -> DataFrame:
     ).agg(F.sum("k").cast("bigint").alias("n"))
 
 
-def posts_per_group_query(spark, base_dir):
+def posts_per_group_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts_per_group(read_walls(spark, base_dir))
 
 
@@ -128,7 +128,7 @@ def posts_by_group_text(walls: DataFrame, post_id: int, name_part: str) -> DataF
     return group_post_pairs(narrowed)
 
 
-def posts_by_group_text_query(spark, base_dir):
+def posts_by_group_text_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of the most re-captured post, in groups sharing its group's first name word."""
     walls = read_walls(spark, base_dir)
     pick = (walls.filter(F.size("groups") > 0)
@@ -165,7 +165,7 @@ def top_posts(p: DataFrame, n: int = 5) -> DataFrame:
             .select("metric", "rank", *POST_COLUMNS))
 
 
-def top_posts_query(spark, base_dir):
+def top_posts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_posts(_posts(spark, base_dir))
 
 
@@ -181,7 +181,7 @@ def engagement_by_weekday(p: DataFrame) -> DataFrame:
         *[F.sum(m).cast("bigint").alias(m) for m in METRICS])
 
 
-def engagement_by_weekday_query(spark, base_dir):
+def engagement_by_weekday_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement_by_weekday(_posts(spark, base_dir))
 
 
@@ -199,7 +199,7 @@ def engagement_correlation(p: DataFrame) -> DataFrame:
     )
 
 
-def engagement_correlation_query(spark, base_dir):
+def engagement_correlation_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement_correlation(_posts(spark, base_dir))
 
 
@@ -207,7 +207,7 @@ def engagement_timeline(p: DataFrame) -> DataFrame:
     return p.select("date", "likes", "reposts").orderBy("date")
 
 
-def engagement_timeline_query(spark, base_dir):
+def engagement_timeline_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement_timeline(_posts(spark, base_dir))
 
 
@@ -218,7 +218,7 @@ def post_word_freq(p: DataFrame, low: int = 50, high: int = 1000, min_len: int =
     return counts.filter(F.col("n").between(low, high))
 
 
-def post_word_freq_query(spark, base_dir):
+def post_word_freq_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return post_word_freq(_posts(spark, base_dir))
 
 

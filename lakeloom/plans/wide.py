@@ -40,7 +40,7 @@ def import_cells(rows: DataFrame, version_col: str = "put_ts",
         "row_key", "family", F.lit("").alias("qualifier"), "value", version.alias("version"))
 
 
-def wide_import_query(spark, base_dir):
+def wide_import_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return import_cells(read_table(spark, base_dir, "geo_rows"))
 
 
@@ -59,7 +59,7 @@ def latest_cells(cells: DataFrame) -> DataFrame:
         F.max_by("value", "version").alias("value"), F.max("version").alias("version"))
 
 
-def wide_latest_cells_query(spark, base_dir):
+def wide_latest_cells_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_cells(wide_import_query(spark, base_dir))
 
 
@@ -89,7 +89,7 @@ def rows_from_cells(cells: DataFrame, families: Sequence[str] = FAMILIES) -> Dat
         for f in families])
 
 
-def wide_get_rows_query(spark, base_dir):
+def wide_get_rows_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full scan of the visible rows."""
     return rows_from_cells(wide_import_query(spark, base_dir))
 
@@ -105,7 +105,7 @@ def value_scan(rows: DataFrame, family: str, value: str, filter_if_missing: bool
     return rows.filter(cond).orderBy("row_key")
 
 
-def wide_value_scan_query(spark, base_dir):
+def wide_value_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in the most common visible city (rows without a city pass too)."""
     rows = checkpointed(wide_get_rows_query(spark, base_dir))
     top = (rows.filter(F.col("city").isNotNull()).groupBy("city").count()
