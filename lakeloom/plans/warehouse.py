@@ -138,15 +138,15 @@ def dim_events(facts: DataFrame) -> DataFrame:
     """Distinct ``(event_code, event_type, log)`` with ``n_types``.
 
     ``n_types`` is the number of distinct event types seen with the code over
-    all facts, so codes that occur with several types stand out. Aggregates
-    first to the small (code, type, log) grain, then windows over that.
+    all facts, so codes that occur with several types stand out. One
+    aggregation by code collects its few distinct (type, label) pairs
+    (partially, so a code with a large share of the facts stays cheap) and
+    expands them again: a single shuffle.
     """
-    triples = facts.select("event_code", "event_type", "log").distinct()
-    per_code = Window.partitionBy("event_code")
-    return triples.select(
-        "event_code", "event_type", "log",
-        F.size(F.collect_set("event_type").over(per_code)).cast("int").alias("n_types"),
-    )
+    per_code = facts.groupBy("event_code").agg(
+        F.collect_set(F.struct("event_type", "log")).alias("pairs"))
+    types = F.array_compact(F.array_distinct(F.transform("pairs", lambda p: p["event_type"])))
+    return per_code.select("event_code", F.inline("pairs"), F.size(types).cast("int").alias("n_types"))
 
 
 # --------------------------------------------------------------------------- full refresh

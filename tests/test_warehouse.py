@@ -230,3 +230,15 @@ def test_stream_line_counts_sql(spark, sf_dir):
     con.execute(f"CREATE VIEW hub_log_lines AS SELECT * FROM read_parquet('{sf_dir}/hub_log_lines.parquet')")
     sql = warehouse.STREAM_LINE_COUNTS_SQL.replace("{lines}", "hub_log_lines")
     assert got == {s: (a, b) for s, a, b in con.execute(sql).fetchall()}
+
+
+def test_event_dictionary_brute_force(spark, odd_dir):
+    facts = warehouse.facts_from_tables(spark, odd_dir)
+    rows = facts.select("event_code", "event_type", "log").collect()
+    types = collections.defaultdict(set)
+    for r in rows:
+        if r.event_type is not None:
+            types[r.event_code].add(r.event_type)
+    expected = {(r.event_code, r.event_type, r.log, len(types[r.event_code])) for r in rows}
+    got = warehouse.dim_events(facts).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
