@@ -47,17 +47,37 @@ def word_count_cased_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reviews
 
-def parse_reviews(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Each line as one CSV record ``Review,Rating`` (quotes doubled inside quoted fields).
+def parse_csv_lines(lines: DataFrame, ddl: str, column: str = "value") -> DataFrame:
+    """Each line as one CSV record under ``ddl`` (comma separated, quotes doubled
+    inside quoted fields), next to the original ``line``.
 
-    Fields are kept as written (no trimming; an empty field is ``''``); a
-    line with fewer than two fields gets a NULL ``Rating``.
+    Fields are kept as written (no trimming; an empty field is ``''``);
+    missing trailing fields are NULL.
     """
     options = {"sep": ",", "quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER,
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "mode": "PERMISSIVE"}
-    rec = F.from_csv(F.col(column), "Review STRING, Rating STRING", options)
-    return lines.select(F.col(column).alias("line"), rec.alias("r")).select("line", "r.Review", "r.Rating")
+    rec = F.from_csv(F.col(column), ddl, options)
+    return lines.select(F.col(column).alias("line"), rec.alias("r")).select("line", "r.*")
+
+
+def parse_reviews(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Review lines as ``Review, Rating``; a line with fewer than two fields
+    gets a NULL ``Rating``."""
+    return parse_csv_lines(lines, "Review STRING, Rating STRING", column)
+
+
+def field_histogram(parsed: DataFrame, field: str, header_line: str | None = None,
+                    observation: Observation | None = None, name: str | None = None) -> DataFrame:
+    """Lines per value of ``field`` (as text). Lines equal to ``header_line``
+    are skipped; lines without the field have no value and, with
+    ``observation``, are reported as ``n_bad``."""
+    if header_line is not None:
+        parsed = parsed.filter(F.col("line") != header_line)
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count_if(F.col(field).isNull()).alias("n_bad"))
+    return (parsed.filter(F.col(field).isNotNull())
+            .groupBy(F.col(field).alias(name or field)).agg(F.count(F.lit(1)).alias("n")))
 
 
 def rating_histogram(lines: DataFrame, header: bool = True,
@@ -67,13 +87,8 @@ def rating_histogram(lines: DataFrame, header: bool = True,
     Lines with fewer than two fields have no rating; with ``observation``
     their number is reported as ``n_bad`` while the histogram is computed.
     """
-    parsed = parse_reviews(lines)
-    if header:
-        parsed = parsed.filter(F.col("line") != REVIEW_HEADER)
-    if observation is not None:
-        parsed = parsed.observe(observation, F.count_if(F.col("Rating").isNull()).alias("n_bad"))
-    return (parsed.filter(F.col("Rating").isNotNull())
-            .groupBy(F.col("Rating").alias("rating")).agg(F.count(F.lit(1)).alias("n")))
+    return field_histogram(parse_reviews(lines), "Rating", REVIEW_HEADER if header else None,
+                           observation, name="rating")
 
 
 def rating_histogram_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,11 +120,19 @@ def coin_bad_records_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return coin_bad_records(read_table(spark, base_dir, "coin_quotes"))
 
 
+def top_by_number(rows: DataFrame, value_col: str, name_col: str, n: int = 10,
+                  value_name: str = "volume") -> DataFrame:
+    """The ``n`` rows with the highest numeric ``value_col``, ties by ``name_col``
+    (both descending); values that are not plain finite numbers are skipped."""
+    valued = rows.select(name_col, parse_number(F.col(value_col)).alias(value_name)).filter(
+        F.col(value_name).isNotNull())
+    return top_n(valued, n, [F.desc(value_name), F.desc_nulls_last(name_col)]).select(
+        "rank", name_col, value_name)
+
+
 def top_coins(coins: DataFrame, n: int = 10, column: str = "volume_24h") -> DataFrame:
     """The ``n`` rows with the highest numeric volume, ties by coin (both descending)."""
-    valued = coins.select("coin", parse_number(F.col(column)).alias("volume")).filter(
-        F.col("volume").isNotNull())
-    return top_n(valued, n, [F.desc("volume"), F.desc_nulls_last("coin")]).select("rank", "coin", "volume")
+    return top_by_number(coins, column, "coin", n)
 
 
 def top_coins_by_volume_query(spark: SparkSession, base_dir: str) -> DataFrame:
