@@ -1,4 +1,4 @@
-"""Generic relational building blocks: top-k, size-checked broadcast, profiles."""
+"""Generic relational building blocks: top-k, value counts, column profiles, unions."""
 
 from __future__ import annotations
 
@@ -23,15 +23,6 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its measured row count is small.
-
-    Counting is one cheap job over a dimension-sized input; beyond the bound
-    the join stays a shuffle join (sort-merge with adaptive skew splitting).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def value_counts(df: DataFrame, *cols: str, name: str = "n") -> DataFrame:
     """Frequencies of the value combinations of ``cols`` (nulls form groups)."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
