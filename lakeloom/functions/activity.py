@@ -28,13 +28,21 @@ class ActivityRule:
     index: int
     remove: tuple[str, ...]
     label: str
-
-
-# Activity rules of the hub log warehouse: event codes, separator, token index,
-# strings removed from the token (in order) and the activity label. Labels are
-# kept exactly as the warehouse has always stored them, including the spelling
-# "sever" and the trailing blank of code 567.
-LIVE_RULES: tuple[ActivityRule, ...] = (
+    status: str = "live"  # "live", "shadowed" (defined but never applied) or "unreachable"
+
+
+# Activity rules of the hub log warehouse, in their historical order: event
+# codes, separator, token index, strings removed from the token (in order),
+# activity label and status. Labels are kept exactly as the warehouse has
+# always stored them, including the spelling "sever" and the trailing blank of
+# code 567. The first four rules were defined but their result was always
+# overwritten, so they apply only with include_shadowed=True; the second rule
+# for 1143/1203 can never apply because the first one takes those codes.
+ACTIVITY_RULES: tuple[ActivityRule, ...] = (
+    ActivityRule(("43", "44"), None, -1, (), "logged out", "shadowed"),
+    ActivityRule(("61", "85", "111"), None, 3, (), "spawning sever with advanced configuration option", "shadowed"),
+    ActivityRule(("148",), None, -1, (), "user is running", "shadowed"),
+    ActivityRule(("167",), None, 1, (), "server is already active", "shadowed"),
     ActivityRule(("238",), None, -1, (), "adding role for user"),
     ActivityRule(("257", "333"), None, 2, (), "adding user to proxy"),
     ActivityRule(("281", "359"), None, 2, (), "removing user from proxy"),
@@ -54,6 +62,7 @@ LIVE_RULES: tuple[ActivityRule, ...] = (
     ActivityRule(("1110", "1170"), None, 1, (), "server took time to stop"),
     ActivityRule(("1143", "1203"), None, 1, (":",), "server is slow to stop"),
     ActivityRule(("1344", "1409"), "/", 3, (), "failing suspected api request to not-running server"),
+    ActivityRule(("1143", "1203"), None, 1, ("/",), "server is slow to stop", "unreachable"),
     ActivityRule(("1415",), None, -1, (), "admin requesting spawn on behalf"),
     ActivityRule(("1437",), None, 1, (), "user requested server which user do not own"),
     ActivityRule(("1840",), None, 4, ("jupyter-", ","), "attempting to create pod with timeout"),
@@ -69,25 +78,17 @@ LIVE_RULES: tuple[ActivityRule, ...] = (
     ActivityRule(("2170",), "-", -1, (), "deleting oauth client"),
 )
 
-# Rules that the historical job defined but never applied (its result was
-# overwritten); enabled only with include_shadowed=True.
-SHADOWED_RULES: tuple[ActivityRule, ...] = (
-    ActivityRule(("43", "44"), None, -1, (), "logged out"),
-    ActivityRule(("61", "85", "111"), None, 3, (), "spawning sever with advanced configuration option"),
-    ActivityRule(("148",), None, -1, (), "user is running"),
-    ActivityRule(("167",), None, 1, (), "server is already active"),
-)
-
 
 def rules(include_shadowed: bool = False) -> tuple[ActivityRule, ...]:
-    return (SHADOWED_RULES + LIVE_RULES) if include_shadowed else LIVE_RULES
+    """The rules that apply: live ones, plus the shadowed ones on request."""
+    wanted = {"live", "shadowed"} if include_shadowed else {"live"}
+    return tuple(r for r in ACTIVITY_RULES if r.status in wanted)
 
 
 def known_codes(include_shadowed: bool = False) -> list[str]:
     return [code for rule in rules(include_shadowed) for code in rule.codes]
 
 
-
 RULE_MAP_TYPE = "map<string,struct<sep:string,index:int,r1:string,r2:string,r3:string,label:string>>"
 
 
