@@ -31,7 +31,7 @@ class ActivityRule:
     status: str = "live"  # "live", "shadowed" (defined but never applied) or "unreachable"
 
 
-# Activity rules of the hub log warehouse, in their historical order: event
+# Activity rules of the hub log warehouse, in their established order: event
 # codes, separator, token index, strings removed from the token (in order),
 # activity label and status. Labels are kept exactly as the warehouse has
 # always stored them, including the spelling "sever" and the trailing blank of

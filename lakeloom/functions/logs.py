@@ -42,7 +42,7 @@ def header_fields(line: Column) -> dict[str, Column]:
     end of the line). It is valid with at least five white-space tokens, the
     fifth holding ``:``. The message starts ``len(header) + 2`` characters into
     the line and is stripped of white space; when text precedes ``[`` that
-    offset is knowingly wrong, as the original job computed it. Without a
+    offset is knowingly kept, since stored messages have always been cut this way. Without a
     valid header the five fields are ``''`` and the message is the line as
     is. A NULL line gives five ``''`` and a NULL message.
     """
