@@ -78,18 +78,19 @@ def load_quotes(spark: SparkSession, path: str, view_name: str | None = None) ->
 
     The stored schema is checked first: a missing column or one stored with
     another type (for example ``double`` where ``float`` is declared) raises
-    :class:`SchemaMismatch` instead of being cast silently. With
-    ``view_name`` the rows are published as a temporary view.
+    :class:`SchemaMismatch` instead of being cast silently; a later file
+    whose column type differs fails the scan. Columns come in declared order.
+    With ``view_name`` the rows are published as a temporary view.
     """
-    stored = spark.read.parquet(path).schema
-    found = {f.name: f.dataType for f in stored}
+    stored = spark.read.parquet(path)  # one listing of the day folders
+    found = {f.name: f.dataType for f in stored.schema}
     problems = [
         f"{f.name}: stored {found.get(f.name)}, declared {f.dataType.simpleString()}"
         for f in QUOTE_SCHEMA if found.get(f.name) != f.dataType
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    df = spark.read.schema(QUOTE_SCHEMA).parquet(path)
+    df = stored.select(*[F.col(f.name) for f in QUOTE_SCHEMA])
     if view_name:
         df.createOrReplaceTempView(view_name)
     return df
