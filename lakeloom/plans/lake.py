@@ -45,12 +45,13 @@ def _list_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def list_prefixes(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """All files under each root URI (``file:///…``, ``s3://…``, ``hdfs://…``).
 
-    The roots are spread over tasks, one listing per root, so a bucket with
-    many top-level prefixes is listed in parallel rather than from one
-    process. Empty objects and names starting with ``_`` or ``.`` are kept.
+    The roots are spread over up to four tasks per core, each listing its
+    roots in turn, so a bucket with many top-level prefixes is listed in
+    parallel rather than from one process. Empty objects and names starting
+    with ``_`` or ``.`` are kept.
     """
-    roots_df = spark.createDataFrame([(r,) for r in roots], "root string").repartition(
-        max(1, len(roots)))
+    tasks = max(1, min(len(roots), 4 * spark.sparkContext.defaultParallelism))
+    roots_df = spark.createDataFrame([(r,) for r in roots], "root string").repartition(tasks)
     return roots_df.mapInPandas(_list_batches, "root string, key string, size bigint")
 
 
