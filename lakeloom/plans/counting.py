@@ -204,3 +204,10 @@ SELECT path, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(length(value)) AS BIG
 FROM (SELECT path, value FROM text_lines UNION ALL SELECT path, value FROM review_lines)
 GROUP BY path
 """
+
+WORD_COUNT_SQL = f"""
+SELECT w AS word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(regexp_split_to_array(lower(value), '{_SQL_WS}+')) AS w FROM text_lines)
+WHERE w <> ''
+GROUP BY w
+"""

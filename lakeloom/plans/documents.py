@@ -233,3 +233,13 @@ WITH docs AS (SELECT DISTINCT Id, FullName, Employments FROM staff_records),
 SELECT e.Position AS Position, CAST(count(*) AS BIGINT) AS n FROM jobs
 GROUP BY e.Position ORDER BY n DESC, Position NULLS LAST LIMIT 10
 """
+
+COURSE_LOOKUP_SQL = """
+WITH docs AS (SELECT DISTINCT Id, FullName, Employments FROM staff_records),
+     nested AS (SELECT Id, list({'Course': Course, 'FullName': FullName} ORDER BY Course, FullName)
+                       AS related_courses
+                FROM course_links GROUP BY Id)
+SELECT d.Id, d.FullName,
+       coalesce(n.related_courses, CAST([] AS STRUCT(Course VARCHAR, FullName VARCHAR)[])) AS related_courses
+FROM docs d LEFT JOIN nested n ON d.Id IS NOT DISTINCT FROM n.Id
+"""

@@ -573,6 +573,19 @@ WINDOW w1 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 2 PRECEDING AND
        w7 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 8 PRECEDING AND 1 PRECEDING)
 """
 
+SYMBOL_ROLLING_STATS_LONG_SQL = f"""
+WITH daily AS ({DAILY_BASE_PRICE_SQL}),
+     k AS (SELECT *, date_diff('day', DATE '1970-01-01', date) AS dn FROM daily)
+SELECT base_symbol, date, base_price,
+       avg(base_price) OVER w3 AS mean_3d, stddev_samp(base_price) OVER w3 AS std_3d,
+       stddev_samp(base_price) OVER w3 / nullif(avg(base_price) OVER w3, 0) AS cv_3d,
+       avg(base_price) OVER w14 AS mean_2w, stddev_samp(base_price) OVER w14 AS std_2w,
+       stddev_samp(base_price) OVER w14 / nullif(avg(base_price) OVER w14, 0) AS cv_2w
+FROM k
+WINDOW w3 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 4 PRECEDING AND 1 PRECEDING),
+       w14 AS (PARTITION BY base_symbol ORDER BY dn RANGE BETWEEN 15 PRECEDING AND 1 PRECEDING)
+"""
+
 OPTION_ROW_FEATURES_SQL = f"""
 SELECT base_symbol, base_price, option_symbol, type,
        CAST(CASE WHEN type IS NULL THEN NULL WHEN type = 'call' THEN 1 ELSE 0 END AS INTEGER) AS is_call_option,

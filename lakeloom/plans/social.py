@@ -245,3 +245,46 @@ SELECT CAST(dayofweek(date) + 1 AS INTEGER) AS weekday, CAST(sum(comments) AS BI
        CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(reposts) AS BIGINT) AS reposts
 FROM ({WALL_POSTS_SQL}) GROUP BY 1
 """
+
+WALL_GROUP_POST_PAIRS_SQL = f"""
+SELECT file_key, g.id AS groups_id, g.name AS groups_name, g.screen_name AS groups_screen_name,
+       g.type AS groups_type, i.id AS items_id, i.owner_id AS items_owner_id,
+       i.from_id AS items_from_id, i.date AS items_date, i.post_type AS items_post_type,
+       i.text AS items_text, i.comments.count AS items_comments_count,
+       i.likes.count AS items_likes_count, i.reposts.count AS items_reposts_count,
+       i.views.count AS items_views_count
+FROM ({_SQL_PAIRS})
+"""
+
+ENGAGEMENT_TIMELINE_SQL = f"SELECT date, likes, reposts FROM ({WALL_POSTS_SQL})"
+
+ENGAGEMENT_CORRELATION_SQL = f"""
+SELECT CASE WHEN count(*) FILTER (WHERE likes IS NOT NULL AND reposts IS NOT NULL) >= 2
+             AND NOT isnan(corr(likes, reposts)) THEN corr(likes, reposts) END AS corr_likes_reposts,
+       CASE WHEN count(*) FILTER (WHERE likes IS NOT NULL AND comments IS NOT NULL) >= 2
+             AND NOT isnan(corr(likes, comments)) THEN corr(likes, comments) END AS corr_likes_comments,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM ({WALL_POSTS_SQL})
+"""
+
+POST_WORD_FREQ_SQL = f"""
+SELECT w AS word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(string_split(text, ' ')) AS w FROM ({WALL_POSTS_SQL}) WHERE text IS NOT NULL)
+WHERE length(w) > 3
+GROUP BY w HAVING count(*) BETWEEN 50 AND 1000
+"""
+
+
+def _top_posts_sql(metric: str) -> str:
+    o1, o2 = [m for m in METRICS if m != metric]
+    return f"""
+SELECT '{metric}' AS metric,
+       CAST(row_number() OVER (ORDER BY {metric} DESC NULLS LAST, date ASC NULLS LAST,
+                               text ASC NULLS LAST, {o1} DESC NULLS LAST, {o2} DESC NULLS LAST)
+            AS INTEGER) AS rank,
+       date, text, comments, likes, reposts
+FROM ({WALL_POSTS_SQL}) QUALIFY rank <= 5
+"""
+
+
+TOP_POSTS_SQL = " UNION ALL ".join(f"({_top_posts_sql(m)})" for m in METRICS)
