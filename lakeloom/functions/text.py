@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 UNICODE_WS_CHARS = "".join(
     chr(c) for c in (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
                      *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+# The same Unicode white-space set as a character class for SQL engines whose
+# regular expressions follow RE2 syntax (used by the SQL statements of results).
+SQL_WS_CLASS = ("[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
 # ASCII white space of the stock word count: space, tab, line feed, carriage
 # return and form feed.
 ASCII_WS_CHARS = " \t\n\r\f"

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.text import ASCII_WS_CHARS, UNICODE_WS_CHARS, split_ws, strip_ws
+from lakeloom.functions.text import ASCII_WS_CHARS, SQL_WS_CLASS, UNICODE_WS_CHARS, split_ws, strip_ws
 from lakeloom.operators.relational import top_n, union_all
 from lakeloom.sources.tables import read_table
 
@@ -173,9 +173,7 @@ def text_inputs_union_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- SQL statements of the results
 
-# The same white-space class in the regular-expression dialect of the SQL engine.
-_SQL_WS = ("[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+_SQL_WS = SQL_WS_CLASS
 _SQL_NUMBER = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
 _SQL_PARSED_VOLUME = f"""
 SELECT *, CASE WHEN regexp_full_match(t, '{_SQL_NUMBER}') AND isfinite(TRY_CAST(t AS DOUBLE))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeloom.functions import activity, logs
+from lakeloom.functions.text import SQL_WS_CLASS, UNICODE_WS_CHARS
 from lakeloom.operators.relational import profile_text_columns, project_once, spread
 from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import overwrite_table, write_clustered
@@ -440,3 +441,110 @@ def checked_load(facts: DataFrame, path: str) -> DataFrame:
 def checked_log_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked_load(facts_from_tables(spark, base_dir),
                         shared_dir(spark, "warehouse_checked", "logs"))
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+# The parse, classification and reports restated in plain SQL over the raw
+# table; the tests evaluate them with DuckDB and compare with the jobs above.
+
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_SQL_WS = SQL_WS_CLASS
+
+
+def _rules_values() -> str:
+    rows = []
+    for rule in activity.rules():
+        removes = list(rule.remove) + [""] * (3 - len(rule.remove))
+        sep = "NULL" if rule.separator is None else _sql_str(rule.separator)
+        for code in rule.codes:
+            rows.append(f"({_sql_str(code)}, {sep}, {rule.index + 1 if rule.index >= 0 else rule.index}, "
+                        f"{', '.join(_sql_str(r) for r in removes)}, {_sql_str(rule.label)})")
+    return "VALUES " + ", ".join(rows)
+
+
+def _sql_pod(key: str) -> str:
+    pattern = key + "=[^']*'([^']*)"
+    return (f"CASE WHEN regexp_matches(kubernetes, {_sql_str(pattern)}) "
+            f"THEN regexp_extract(kubernetes, {_sql_str(pattern)}, 1) END")
+
+
+PARSE_LOG_LINES_SQL = f"""
+WITH h AS (
+  SELECT log, kubernetes,
+         CASE WHEN strpos(log, '[') > 0 THEN split_part(substr(log, strpos(log, '[') + 1), ']', 1) END AS header
+  FROM hub_log_lines),
+t AS (SELECT *, list_filter(regexp_split_to_array(header, '{_SQL_WS}+'), lambda x: x <> '') AS tok FROM h),
+v AS (SELECT *, coalesce(header IS NOT NULL AND len(tok) >= 5 AND strpos(tok[5], ':') > 0, false) AS valid FROM t)
+SELECT CASE WHEN valid THEN tok[1] ELSE '' END AS head,
+       CASE WHEN valid THEN tok[2] || ' ' || tok[3] ELSE '' END AS ts,
+       CASE WHEN valid THEN tok[4] ELSE '' END AS service,
+       CASE WHEN valid THEN split_part(tok[5], ':', 1) ELSE '' END AS event_type,
+       CASE WHEN valid THEN split_part(tok[5], ':', 2) ELSE '' END AS event_code,
+       CASE WHEN valid THEN trim(substr(log, length(header) + 3), {_sql_str(UNICODE_WS_CHARS)}) ELSE log END AS message,
+       {_sql_pod("container_image")} AS img, {_sql_pod("pod_name")} AS hub, {_sql_pod("host")} AS host
+FROM v
+"""
+
+LOG_FACTS_SQL = f"""
+WITH p AS ({PARSE_LOG_LINES_SQL}),
+r(code, sep, idx, r1, r2, r3, label) AS ({_rules_values()}),
+j AS (
+  SELECT p.*, r.label, r.r1, r.r2, r.r3,
+         (CASE WHEN r.sep IS NULL THEN list_filter(regexp_split_to_array(message, '{_SQL_WS}+'), lambda x: x <> '')
+               ELSE string_split(message, r.sep) END)[r.idx] AS tok
+  FROM p JOIN r ON p.event_code = r.code),
+l1 AS (SELECT *, CASE WHEN r1 = '' THEN tok ELSE replace(tok, r1, '') END AS t1 FROM j),
+l2 AS (SELECT *, CASE WHEN r2 = '' THEN t1 ELSE replace(t1, r2, '') END AS t2 FROM l1),
+l AS (SELECT *, CASE WHEN r3 = '' THEN t2 ELSE replace(t2, r3, '') END AS login FROM l2)
+SELECT CASE WHEN regexp_full_match(ts, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}')
+            THEN TRY_CAST(ts AS TIMESTAMP) END AS timestamp,
+       hub, img, host, CAST(event_code AS INTEGER) AS event_code, event_type, label AS log, login
+FROM l WHERE login <> ''
+"""
+
+EVENT_FREQUENCY_SQL = f"""
+SELECT event_type, CAST(count(*) AS BIGINT) AS n FROM ({LOG_FACTS_SQL}) GROUP BY event_type
+ORDER BY n DESC, event_type
+"""
+
+HUB_AND_USER_COUNTS_SQL = f"""
+SELECT CAST(count(DISTINCT hub) AS BIGINT) AS n_hubs, CAST(count(DISTINCT login) AS BIGINT) AS n_users
+FROM ({LOG_FACTS_SQL})
+"""
+
+EVENT_DICTIONARY_SQL = f"""
+WITH f AS ({LOG_FACTS_SQL}),
+     t AS (SELECT event_code, CAST(count(DISTINCT event_type) AS INTEGER) AS n_types FROM f GROUP BY event_code)
+SELECT DISTINCT f.event_code, f.event_type, f.log, t.n_types FROM f JOIN t USING (event_code)
+"""
+
+SAMPLES_PER_CODE_SQL = f"""
+SELECT event_code, CAST(row_number() OVER (PARTITION BY event_code ORDER BY ts, message) AS INTEGER) AS rank,
+       ts, message
+FROM ({PARSE_LOG_LINES_SQL}) WHERE event_code <> '' QUALIFY rank <= 2
+"""
+
+EVENT_CODE_COUNTS_SQL = f"""
+SELECT event_code, CAST(count(*) AS BIGINT) AS n FROM ({PARSE_LOG_LINES_SQL}) GROUP BY event_code
+"""
+
+MESSAGES_WITH_START_SQL = f"""
+SELECT ts, event_type, event_code, message, hub FROM ({PARSE_LOG_LINES_SQL}) WHERE contains(message, 'start')
+"""
+
+USER_LOGS_BY_PATTERN_SQL = f"""
+SELECT timestamp, hub, event_code, event_type, log, login FROM ({LOG_FACTS_SQL}) WHERE login LIKE 'lrn_%'
+"""
+
+CHECKED_LOG_LOAD_SQL = f"""
+WITH f AS ({LOG_FACTS_SQL})
+SELECT 'timestamp_not_null' AS "constraint", CAST(count(*) FILTER (WHERE timestamp IS NULL) AS BIGINT) AS violations FROM f
+UNION ALL SELECT 'hub_length', CAST(count(*) FILTER (WHERE length(hub) > 20) AS BIGINT) FROM f
+UNION ALL SELECT 'event_type_length', CAST(count(*) FILTER (WHERE length(event_type) > 32) AS BIGINT) FROM f
+UNION ALL SELECT 'log_length', CAST(count(*) FILTER (WHERE length(log) > 512) AS BIGINT) FROM f
+UNION ALL SELECT 'login_not_null', CAST(count(*) FILTER (WHERE login IS NULL) AS BIGINT) FROM f
+UNION ALL SELECT 'login_length', CAST(count(*) FILTER (WHERE length(login) > 32) AS BIGINT) FROM f
+"""
