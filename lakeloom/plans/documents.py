@@ -243,3 +243,17 @@ SELECT d.Id, d.FullName,
        coalesce(n.related_courses, CAST([] AS STRUCT(Course VARCHAR, FullName VARCHAR)[])) AS related_courses
 FROM docs d LEFT JOIN nested n ON d.Id IS NOT DISTINCT FROM n.Id
 """
+
+STAFF_BY_NAME_SQL = """
+WITH docs AS (SELECT DISTINCT Id, FullName, Employments FROM staff_records),
+     top AS (SELECT FullName FROM docs GROUP BY FullName ORDER BY count(*) DESC, FullName LIMIT 1)
+SELECT Id, FullName, Employments FROM docs WHERE FullName = (SELECT FullName FROM top)
+"""
+
+STAFF_TEXT_SEARCH_SQL = """
+WITH docs AS (SELECT DISTINCT Id, FullName, Employments FROM staff_records),
+     toks AS (SELECT Id, FullName, regexp_extract_all(lower(FullName), '[\\p{L}\\p{Nd}]+') AS t FROM docs),
+     terms AS (SELECT w FROM (SELECT unnest(t) AS w FROM toks) GROUP BY w ORDER BY count(*) DESC, w LIMIT 2)
+SELECT DISTINCT Id, FullName FROM toks
+WHERE len(list_intersect(t, (SELECT list(w) FROM terms))) > 0
+"""

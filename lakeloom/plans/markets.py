@@ -608,3 +608,14 @@ FROM (SELECT (CAST(bid AS DOUBLE) + CAST(ask AS DOUBLE)) / 2 AS l, CAST(last AS
       FROM option_quotes)
 WHERE l IS NOT NULL AND p IS NOT NULL
 """
+
+_TOP_QUOTES = f"SELECT * FROM option_quotes WHERE base_symbol IN (SELECT base_symbol FROM ({_TOP_SYMBOLS.format(n=MODEL_SYMBOLS)}))"
+
+QUOTE_VOLATILITY_FEATURES_SQL = f"""
+WITH feats AS ({OPTION_ROW_FEATURES_SQL.replace("FROM option_quotes", "FROM (" + _TOP_QUOTES + ")")}),
+     stats AS ({SYMBOL_ROLLING_STATS_SQL.replace("FROM option_quotes", "FROM (" + _TOP_QUOTES + ")")}),
+     bounds AS (SELECT min(date) AS lo, max(date) AS hi FROM feats)
+SELECT f.*, s.mean_1d, s.std_1d, s.cv_1d, s.mean_2d, s.std_2d, s.cv_2d, s.mean_1w, s.std_1w, s.cv_1w
+FROM feats f LEFT JOIN stats s ON f.base_symbol = s.base_symbol AND f.date = s.date, bounds b
+WHERE f.date > b.lo + INTERVAL 14 DAY AND f.date <= b.hi
+"""

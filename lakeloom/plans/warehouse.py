@@ -548,3 +548,11 @@ UNION ALL SELECT 'log_length', CAST(count(*) FILTER (WHERE length(log) > 512) AS
 UNION ALL SELECT 'login_not_null', CAST(count(*) FILTER (WHERE login IS NULL) AS BIGINT) FROM f
 UNION ALL SELECT 'login_length', CAST(count(*) FILTER (WHERE length(login) > 32) AS BIGINT) FROM f
 """
+
+USER_LOG_COUNT_SQL = f"""
+WITH f AS ({LOG_FACTS_SQL}),
+     top AS (SELECT login FROM f GROUP BY login ORDER BY count(*) DESC, login LIMIT 1)
+SELECT (SELECT login FROM top) || '@{DEFAULT_DOMAIN}' AS email,
+       CAST(count(*) FILTER (WHERE login = (SELECT login FROM top)) AS BIGINT) AS n_rows
+FROM f
+"""

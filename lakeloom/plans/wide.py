@@ -134,3 +134,9 @@ SELECT row_key,
        {", ".join(f"max(value) FILTER (WHERE family = '{f}') AS {f}" for f in FAMILIES)}
 FROM ({LATEST_CELLS_SQL}) GROUP BY row_key
 """
+
+WIDE_VALUE_SCAN_SQL = f"""
+WITH rows AS ({GET_ROWS_SQL}),
+     top AS (SELECT city FROM rows WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 1)
+SELECT * FROM rows WHERE city = (SELECT city FROM top) OR city IS NULL
+"""
