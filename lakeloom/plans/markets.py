@@ -619,3 +619,6 @@ SELECT f.*, s.mean_1d, s.std_1d, s.cv_1d, s.mean_2d, s.std_2d, s.cv_2d, s.mean_1
 FROM feats f LEFT JOIN stats s ON f.base_symbol = s.base_symbol AND f.date = s.date, bounds b
 WHERE f.date > b.lo + INTERVAL 14 DAY AND f.date <= b.hi
 """
+
+# The typed load and the clustered copy return the stored rows unchanged.
+QUOTE_ROWS_SQL = f"SELECT {', '.join(f.name for f in QUOTE_SCHEMA)} FROM option_quotes"

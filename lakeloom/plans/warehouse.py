@@ -556,3 +556,24 @@ SELECT (SELECT login FROM top) || '@{DEFAULT_DOMAIN}' AS email,
        CAST(count(*) FILTER (WHERE login = (SELECT login FROM top)) AS BIGINT) AS n_rows
 FROM f
 """
+
+# The archive round trip returns the raw records unchanged.
+RAW_LOG_ROWS_SQL = "SELECT date, kubernetes, log, stream, time FROM hub_log_lines"
+
+LOG_COLUMN_PROFILE_SQL = """
+WITH pairs AS (
+  SELECT 'date' AS "column", date AS value FROM hub_log_lines
+  UNION ALL SELECT 'kubernetes', kubernetes FROM hub_log_lines
+  UNION ALL SELECT 'log', log FROM hub_log_lines
+  UNION ALL SELECT 'stream', stream FROM hub_log_lines
+  UNION ALL SELECT 'time', time FROM hub_log_lines),
+counts AS (SELECT "column", value, count(*) AS freq FROM pairs GROUP BY "column", value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY freq DESC, value DESC) AS r
+           FROM counts WHERE value IS NOT NULL)
+SELECT c."column",
+       CAST(coalesce(sum(freq) FILTER (WHERE value IS NOT NULL), 0) AS BIGINT) AS count,
+       CAST(count(value) AS BIGINT) AS distinct,
+       (SELECT value FROM ranked k WHERE k."column" = c."column" AND r = 1) AS top,
+       (SELECT freq FROM ranked k WHERE k."column" = c."column" AND r = 1) AS top_freq
+FROM counts c GROUP BY c."column"
+"""
