@@ -288,3 +288,12 @@ FROM ({WALL_POSTS_SQL}) QUALIFY rank <= 5
 
 
 TOP_POSTS_SQL = " UNION ALL ".join(f"({_top_posts_sql(m)})" for m in METRICS)
+
+POSTS_BY_GROUP_TEXT_SQL = f"""
+WITH fi AS (SELECT w.groups[1].name AS g, unnest(w.items) AS i FROM wall_snapshots w WHERE len(w.groups) > 0),
+     pick AS (SELECT i.id AS id, min(g) AS g FROM fi GROUP BY i.id ORDER BY count(*) DESC, i.id LIMIT 1),
+     pairs AS ({WALL_GROUP_POST_PAIRS_SQL})
+SELECT * FROM pairs
+WHERE items_id = (SELECT id FROM pick)
+  AND contains(groups_name, split_part(coalesce((SELECT g FROM pick), ''), ' ', 1))
+"""
