@@ -34,7 +34,8 @@ RAW_LOG_SCHEMA = T.StructType(
 FACT_COLUMNS = ("timestamp", "hub", "img", "host", "event_code", "event_type", "log", "login")
 DEFAULT_DOMAIN = "hub.example.org"
 
-# Invented given names and family names for the display names of logins.
+# Invented given names and family names for the display names of logins,
+# sixteen each: one per hexadecimal digit.
 FIRST_NAMES = (
     "Avery", "Blake", "Casey", "Devon", "Emery", "Finley", "Gray", "Harper",
     "Indigo", "Jules", "Kai", "Lane", "Morgan", "Noel", "Oakley", "Parker",
@@ -42,7 +43,9 @@ FIRST_NAMES = (
 LAST_NAMES = (
     "Ashdown", "Brightwater", "Colebrook", "Dunmore", "Elmstead", "Fairhaven",
     "Greystone", "Hollins", "Ivers", "Juniper", "Kestrel", "Larkspur",
+    "Marsh", "Northcott", "Oakes", "Pemberton",
 )
+HEX_DIGITS = "0123456789abcdef"
 
 
 # --------------------------------------------------------------------------- input
@@ -107,13 +110,16 @@ def facts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- dimensions
 
 def display_name(login: Column) -> Column:
-    """A deterministic invented display name for a login (stable across runs)."""
-    h = F.xxhash64(login)
-    first = F.element_at(F.array(*map(F.lit, FIRST_NAMES)), (F.pmod(h, F.lit(len(FIRST_NAMES))) + 1).cast("int"))
-    last = F.element_at(
-        F.array(*map(F.lit, LAST_NAMES)),
-        (F.pmod(F.shiftright(h, 16), F.lit(len(LAST_NAMES))) + 1).cast("int"),
-    )
+    """A deterministic invented display name for a login (stable across runs).
+
+    The first two hexadecimal digits of the login's MD5 pick the given and the
+    family name, so any engine with MD5 derives the same name.
+    """
+    digest = F.md5(login)
+    first = F.element_at(F.array(*map(F.lit, FIRST_NAMES)),
+                         F.instr(F.lit(HEX_DIGITS), F.substring(digest, 1, 1)))
+    last = F.element_at(F.array(*map(F.lit, LAST_NAMES)),
+                        F.instr(F.lit(HEX_DIGITS), F.substring(digest, 2, 1)))
     return F.when(login.isNotNull(), F.concat_ws(" ", first, last))
 
 
@@ -577,3 +583,24 @@ SELECT c."column",
        (SELECT freq FROM ranked k WHERE k."column" = c."column" AND r = 1) AS top_freq
 FROM counts c GROUP BY c."column"
 """
+
+_SQL_NAME = (f"list_extract([{', '.join(_sql_str(n) for n in FIRST_NAMES)}], "
+             f"strpos('{HEX_DIGITS}', substr(md5(login), 1, 1))) || ' ' || "
+             f"list_extract([{', '.join(_sql_str(n) for n in LAST_NAMES)}], "
+             f"strpos('{HEX_DIGITS}', substr(md5(login), 2, 1)))")
+
+LOGS_WITH_USERS_SQL = f"""
+SELECT timestamp, hub, event_code, event_type, log, login, {_SQL_NAME} AS name,
+       login || '@{DEFAULT_DOMAIN}' AS email
+FROM ({LOG_FACTS_SQL})
+"""
+
+ACTIVITY_PULSE_SQL = f"SELECT timestamp, event_code, {_SQL_NAME} AS name FROM ({LOG_FACTS_SQL})"
+
+USER_ACTIVITY_EXTREMES_SQL = f"""
+WITH c AS (SELECT login, CAST(count(*) AS BIGINT) AS n_rows FROM ({LOG_FACTS_SQL}) GROUP BY login),
+     b AS (SELECT max(n_rows) AS hi, min(n_rows) AS lo FROM c),
+     e AS (SELECT 'most' AS extreme, login, n_rows FROM c WHERE n_rows = (SELECT hi FROM b)
+           UNION ALL SELECT 'least', login, n_rows FROM c WHERE n_rows = (SELECT lo FROM b))
+SELECT extreme, login, {_SQL_NAME} AS name, login || '@{DEFAULT_DOMAIN}' AS email, n_rows FROM e
+"""
