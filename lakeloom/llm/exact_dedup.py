@@ -36,7 +36,8 @@ def exact_duplicates(docs: DataFrame, first: int = 64, growth: int = 16) -> Data
 
     Per stretch, rows are counted by group and bytes before the shuffle, so a
     group of very many copies is a few rows there; the join that hands out the
-    new group numbers carries texts only of rows that still share all bytes.
+    new group numbers carries texts only of rows that still share all bytes. It
+    is a merge join at every size: the groups have no bound to broadcast under.
     """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", F.sha2(body, 256).alias("text_sha256"), F.lit(0).cast("bigint").alias("group"),
@@ -50,7 +51,7 @@ def exact_duplicates(docs: DataFrame, first: int = 64, growth: int = 16) -> Data
             rows.groupBy("group", "digit", "ended").agg(F.count("*").alias("size"), F.max("doc_id").alias("largest"))
             .where("size > 1").withColumn("next", F.monotonically_increasing_id()))
         split = checkpointed(
-            rows.join(shared, ["group", "digit", "ended"], "left").select(
+            rows.join(shared.hint("merge"), ["group", "digit", "ended"], "left").select(
                 "doc_id", "text_sha256", F.col("next").alias("group"), F.coalesce("size", F.lit(1)).alias("group_size"),
                 F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("largest")).alias("keep_id"),
                 (F.col("size").isNull() | F.col("ended")).alias("done"),
