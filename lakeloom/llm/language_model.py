@@ -29,6 +29,7 @@ from lakeloom.sources.tables import read_table
 
 DEPTH = 4
 BLOCK_BYTES = 32 << 20
+SLICE_BYTES = 2 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = -1  # key of the token that ends each document
 
@@ -59,41 +60,54 @@ def sequences(texts: list[bytes]) -> np.ndarray:
     return codes[keep]
 
 
-def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block: each key of a block and how often it occurs in its training texts."""
-    held: dict[bool, list[bytes]] = {True: [], False: []}
-    current = None
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        words, grams = Counter(), {}
-        for train, texts in held.items():
-            found = Counter()
-            for text in texts:
-                found.update(text.split())
-            for word in found:
-                words[word] += found[word] if train else 0
+class BlockCounts:
+    """Words and byte sequences of one block's texts, counted slice by slice to bound memory."""
+
+    def __init__(self):
+        self.words: Counter[bytes] = Counter()
+        self.documents = 0
+        self.waiting: dict[bool, list[bytes]] = {True: [], False: []}
+        self.size = {True: 0, False: 0}
+        self.codes, self.counts = [], []
+
+    def add(self, text: bytes, train: bool) -> None:
+        self.documents += train
+        self.words.update(text.split() if train else dict.fromkeys(text.split(), 0))
+        self.waiting[train].append(text)
+        self.size[train] += len(text)
+        if self.size[train] >= SLICE_BYTES:
+            self.count(train)
+
+    def count(self, train: bool) -> None:
+        codes, counts = np.unique(sequences(self.waiting[train]), return_counts=True)
+        self.codes.append(codes.astype(np.int64))
+        self.counts.append(counts if train else np.zeros(len(codes), np.int64))
+        self.waiting[train], self.size[train] = [], 0
+
+    def rows(self, block: int) -> pa.RecordBatch:
+        for train, texts in self.waiting.items():
             if texts:
-                grams[train] = np.unique(sequences(texts), return_counts=True)
-        keys = [np.fromiter(map(word_key, words), np.int64, len(words)), np.array([END])]
-        counts = [np.fromiter(words.values(), np.int64, len(words)), np.array([len(held[True])])]
-        for train, (codes, n) in grams.items():
-            keys.append(codes.astype(np.int64))
-            counts.append(n if train else np.zeros(len(n), np.int64))
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), current, np.int64)), pa.array(keys), pa.array(counts)],
-            names=["block", "key", "count"])
-        held[True].clear()
-        held[False].clear()
+                self.count(train)
+        codes, place = np.unique(np.concatenate(self.codes), return_inverse=True)
+        counts = np.bincount(place, weights=np.concatenate(self.counts)).astype(np.int64)
+        keys = np.concatenate([np.fromiter(map(word_key, self.words), np.int64, len(self.words)), [END], codes])
+        counts = np.concatenate([np.fromiter(self.words.values(), np.int64, len(self.words)), [self.documents], counts])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)],
+                                          names=["block", "key", "count"])
+
 
+def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by block: each key of a block and how often it occurs in its training texts."""
+    current, counts = None, BlockCounts()
     for batch in batches:
-        for block, text, train in zip(*(c.to_pylist() for c in batch.columns)):
+        for block, text, train in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
             if current is not None and block != current:
-                yield from flush()
+                yield counts.rows(current)
+                counts = BlockCounts()
             current = block
-            held[train].append(folded(text))
+            counts.add(folded(text.as_py()), train)
     if current is not None:
-        yield from flush()
+        yield counts.rows(current)
 
 
 def _log_gamma(x: Column) -> Column:
@@ -160,8 +174,8 @@ def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
             if word not in cache:
                 cache[word] = known[word_key(word)]
         found = [*map(cache.__getitem__, tokens), known[END]]
-        score = costs[np.searchsorted(codes, sequences([data]))].sum()
-        rows.append((len(found), len(found) - found.count(0.0), float(np.sum(found)), float(score), len(data) + 1))
+        score = costs[np.searchsorted(codes, np.sort(sequences([data])))].sum()
+        rows.append((len(found), len(found) - found.count(0.0), sum(found), float(score), len(data) + 1))
     columns = [*zip(*rows)] or [()] * 5
     return pa.table({
         "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(columns[0], pa.int64()),
@@ -181,7 +195,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
     Without training rows every byte value is equally likely. Other columns
     are ignored.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = size // block_bytes + 1
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
