@@ -112,7 +112,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     return scored.withColumn("is_secret", F.col("secret_score") >= 0.5)
 
 
-def secrets_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def credentials_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every candidate credential in the documents and the forest's verdict on it."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.col("source").alias("path"))
     return find_secrets(docs).select("doc_id", "word", "candidate", "before", "after", *NUMBERS, "secret_score", "is_secret")
