@@ -10,31 +10,36 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
-def hash_split(df: DataFrame, seed: int, test_fraction: float = 0.2,
-               split_col: str = "split", row_id: Sequence[str] = ()) -> DataFrame:
+def hash_split(df: DataFrame, seed: int, test_fraction: float = 0.2, split_col: str = "split") -> DataFrame:
     """Label every row ``train`` or ``test`` from a hash of its content and the seed.
 
-    Unlike ``randomSplit``, the assignment does not depend on partitioning
-    or row order. Identical rows must still get separate draws: with
-    ``row_id`` columns that identify each stored row (file and position in
-    the file) they enter the hash and the split needs no shuffle; without,
-    identical rows are numbered within their group (a shuffle by content).
-    The ``row_id`` columns are dropped from the result.
+    Unlike ``randomSplit``, the assignment does not depend on partitioning,
+    files or row order. Identical rows still get separate draws: they are
+    counted before the shuffle and told apart by their copy number.
     """
-    cols = [F.col(c) for c in df.columns if c not in row_id]
-    if row_id:
-        numbered, extra = df, [F.col(c) for c in row_id]
-    else:
-        copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-        numbered, extra = df.withColumn("_copy", copy_no), [F.col("_copy")]
-    h = F.xxhash64(*cols, *extra, F.lit(seed))
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    h = F.xxhash64(*df.columns, F.col("_copy"), F.lit(seed))
     # 53-bit uniform fraction in [0, 1)
     u = F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
-    labelled = numbered.withColumn(split_col, F.when(u < test_fraction, "test").otherwise("train"))
-    return labelled.drop("_copy", *row_id)
+    return numbered.select(*df.columns, F.when(u < test_fraction, "test").otherwise("train").alias(split_col))
+
+
+def deal_folds(df: DataFrame, folds: int, fold_col: str = "fold") -> DataFrame:
+    """Number the rows of a persisted frame 0 to ``folds - 1`` in turn, so that fold sizes differ by one at most.
+
+    Only one count per partition reaches the driver.
+    """
+    counts = {r.p: r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()}
+    starts, at = [], 0
+    for p in range(max(counts, default=0) + 1):
+        starts.append(at % folds)
+        at += counts.get(p, 0)
+    start = F.get(F.lit(starts), F.spark_partition_id())
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return df.withColumn(fold_col, ((start + place) % folds).cast("int"))
 
 
 def regression_metrics(pairs: DataFrame, label: str = "label",
@@ -66,12 +71,13 @@ def assemble(df: DataFrame, label: str, exclude: Sequence[str] = (),
 
 
 def cross_validate(train: DataFrame, estimator, grid, folds: int = 4, seed: int = 2024):
-    """Fit every grid setting on every fold, choose by RMSE, refit on all of ``train``."""
+    """Fit every grid setting on every fold (column ``fold``), choose by RMSE, refit on all of ``train``."""
     cv = CrossValidator(
         estimator=Pipeline(stages=[estimator]),
         estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(metricName="rmse"),
         numFolds=folds,
+        foldCol="fold",
         seed=seed,
         parallelism=4,
     )

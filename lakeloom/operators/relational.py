@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest number of rows a dimension may have to be shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` with a 1-based ``rank`` column.
@@ -78,17 +75,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy narrow work (regex parsing).
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows evenly over ``partitions`` tasks before CPU-heavy narrow work (regex parsing).
 
-    Only when the scan yields fewer splits than the cluster has cores (a few
-    large unsplittable files); large inputs already have many splits and are
-    left as they are, so no shuffle is added at scale.
+    For inputs of a few large files that cannot be split; without a number the
+    scan's own splits are kept.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df if partitions is None else df.repartition(partitions)
 
 
 def project_once(df: DataFrame, columns: Sequence[Column]) -> DataFrame:

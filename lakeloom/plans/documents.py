@@ -98,14 +98,19 @@ def staff_collection_load_query(spark: SparkSession, base_dir: str) -> DataFrame
 
 # --------------------------------------------------------------------------- queries
 
+def _fold(token: Column) -> Column:
+    """Lower case with the letters that have two small forms made one, as ``str.casefold`` does."""
+    return F.replace(F.translate(F.lower(token), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+
+
 def name_tokens(name: Column) -> Column:
     """Case-folded letter/digit runs of a name."""
-    return F.regexp_extract_all(F.lower(name), F.lit(NAME_TOKEN_RE), 0)
+    return F.transform(F.regexp_extract_all(name, F.lit(NAME_TOKEN_RE), 0), _fold)
 
 
 def text_search(docs: DataFrame, terms: Sequence[str], prefix: bool = False) -> DataFrame:
     """Distinct documents whose name has a token equal to (or starting with) a term."""
-    folded = sorted({t.lower() for t in terms})
+    folded = sorted({t.casefold() for t in terms})
     tokens = name_tokens(F.col("FullName"))
     if prefix:
         hit = F.exists(tokens, lambda tok: F.exists(

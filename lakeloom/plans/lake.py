@@ -7,12 +7,14 @@ lists many prefixes in parallel (one Spark task per prefix).
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
 SOURCE_BUCKET = "walls-archive"
@@ -141,6 +143,8 @@ def latest_wall_snapshot_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- copy
 
+UNFINISHED_SUFFIX = ".copying"
+
 def _copy_batches(src_root: str, dst_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -150,19 +154,23 @@ def _copy_batches(src_root: str, dst_root: str):
         for batch in batches:
             status, errors, copied = [], [], []
             for key in batch["key"]:
+                dst_path = f"{dst_base.rstrip('/')}/{key}"
+                unfinished = dst_path + UNFINISHED_SUFFIX
                 try:
-                    dst_path = f"{dst_base.rstrip('/')}/{key}"
                     dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
                     n = 0
                     with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{key}") as r, \
-                            dst_fs.open_output_stream(dst_path) as w:
+                            dst_fs.open_output_stream(unfinished) as w:
                         while chunk := r.read(1 << 20):
                             w.write(chunk)
                             n += len(chunk)
+                    dst_fs.move(unfinished, dst_path)
                     status.append("copied")
                     errors.append(None)
                     copied.append(n)
                 except Exception as exc:  # keep going; the failure is reported per key
+                    with contextlib.suppress(OSError):
+                        dst_fs.delete_file(unfinished)
                     status.append("failed")
                     errors.append(f"{type(exc).__name__}: {exc}")
                     copied.append(None)
@@ -176,13 +184,16 @@ def sync_missing(missing: DataFrame, src_root: str, dst_root: str,
     """Copy every missing key from ``src_root`` to ``dst_root``; one status row per key.
 
     Copies stream in 1 MiB chunks inside Spark tasks, spread over ``tasks``
-    partitions; a failing object is reported and the job continues.
+    partitions; a failing object is reported and the job continues. An object
+    gets its name only when it is complete, so the next sync copies what broke
+    off. The copy runs once: the status rows are stored, and reading the
+    result again copies nothing.
     """
     spark = missing.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (missing.select("key").repartition(n, "key")
-            .mapInPandas(_copy_batches(src_root, dst_root),
-                         "key string, status string, error string, bytes bigint"))
+    return checkpointed(missing.select("key").repartition(n, "key")
+                        .mapInPandas(_copy_batches(src_root, dst_root),
+                                     "key string, status string, error string, bytes bigint"))
 
 
 # --------------------------------------------------------------------------- SQL statements of the results

@@ -11,6 +11,7 @@ large share of the quotes costs one partial row per task, not a hot reducer.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 import uuid
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from lakeloom.functions import options as opt
 from lakeloom.operators import ml
-from lakeloom.operators.relational import BROADCAST_MAX_ROWS, profile_columns, top_n
+from lakeloom.operators.relational import profile_columns, top_n
 from lakeloom.operators.windows import rolling_stats
 from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import write_clustered
@@ -73,16 +74,25 @@ class SchemaMismatch(ValueError):
 
 # --------------------------------------------------------------------------- loading
 
-def load_quotes(spark: SparkSession, path: str, view_name: str | None = None) -> DataFrame:
+def load_quotes(spark: SparkSession, path: str | Sequence[str], view_name: str | None = None,
+                every_file: bool = True) -> DataFrame:
     """Read quote files (a folder, a glob or a list of day folders) under the declared schema.
 
     The stored schema is checked first: a missing column or one stored with
     another type (for example ``double`` where ``float`` is declared) raises
-    :class:`SchemaMismatch` instead of being cast silently; a later file
-    whose column type differs fails the scan. Columns come in declared order.
+    :class:`SchemaMismatch` instead of being cast silently. The footers of all
+    files are compared, in tasks; with ``every_file`` off, one file's stands
+    for all, which saves that pass on folders loaded before. Columns come in
+    declared order.
     With ``view_name`` the rows are published as a temporary view.
     """
-    stored = spark.read.parquet(path)  # one listing of the day folders
+    paths = [path] if isinstance(path, str) else list(path)
+    try:
+        stored = spark.read.option("mergeSchema", every_file).parquet(*paths)
+    except Exception as exc:
+        if "CANNOT_MERGE" in str(exc):
+            raise SchemaMismatch(str(exc).splitlines()[0]) from exc
+        raise
     found = {f.name: f.dataType for f in stored.schema}
     problems = [
         f"{f.name}: stored {found.get(f.name)}, declared {f.dataType.simpleString()}"
@@ -97,7 +107,7 @@ def load_quotes(spark: SparkSession, path: str, view_name: str | None = None) ->
 
 
 def quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_quotes(spark, table_path(base_dir, "option_quotes"))
+    return load_quotes(spark, table_path(base_dir, "option_quotes"), every_file=False)
 
 
 def options_typed_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,11 +194,9 @@ def top_symbols_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_symbol_quotes(q: DataFrame, n: int = MODEL_SYMBOLS) -> DataFrame:
     """All quotes of the ``n`` most quoted symbols.
 
-    The chosen symbols are at most ``n`` rows, so they are broadcast into a
-    semi join; the quotes are filtered where they are read, without a shuffle.
+    The ``n`` symbols are fetched once and filter the quotes where they are read.
     """
-    chosen = top_symbols(q, n).select("base_symbol")
-    return q.join(F.broadcast(chosen), "base_symbol", "left_semi")
+    return q.filter(F.col("base_symbol").isin([r.base_symbol for r in top_symbols(q, n).collect()]))
 
 
 def top_symbol_quotes_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,19 +365,16 @@ def one_hot(p: DataFrame, key: str, column: str, prefix: str, values: list | Non
     return p.groupBy(key).agg(*flags) if flags else p.select(key).distinct()
 
 
-def _vocabulary(p: DataFrame, *columns: str) -> tuple[dict[str, list], int]:
-    """Distinct values of each column (NULL included when present) and the
-    number of distinct tickers, from one aggregate over the profiles."""
+def _vocabulary(p: DataFrame, *columns: str) -> dict[str, list]:
+    """Distinct values of each column (NULL included when present), from one aggregate over the profiles."""
     row = p.agg(*[F.collect_set(c).alias(f"{c}_set") for c in columns],
-                *[F.max(F.col(c).isNull().cast("int")).alias(f"{c}_null") for c in columns],
-                F.count_distinct("Ticker").alias("tickers")).first()
-    vocab = {c: list(row[f"{c}_set"]) + ([None] if row[f"{c}_null"] else []) for c in columns}
-    return vocab, row["tickers"]
+                *[F.max(F.col(c).isNull().cast("int")).alias(f"{c}_null") for c in columns]).first()
+    return {c: list(row[f"{c}_set"]) + ([None] if row[f"{c}_null"] else []) for c in columns}
 
 
 def sector_country_indicators(p: DataFrame, vocab: dict[str, list] | None = None) -> DataFrame:
     if vocab is None:
-        vocab, _ = _vocabulary(p, "Sector", "Country")
+        vocab = _vocabulary(p, "Sector", "Country")
     sectors = one_hot(p, "Ticker", "Sector", "sector", vocab["Sector"])
     countries = one_hot(p, "Ticker", "Country", "country", vocab["Country"])
     return sectors.join(countries, "Ticker", "inner")
@@ -382,16 +387,10 @@ def sector_country_indicators_query(spark: SparkSession, base_dir: str) -> DataF
 def option_feature_table(q: DataFrame, p: DataFrame) -> DataFrame:
     """Model-ready rows: numeric features, volatility, indicators; no NULLs.
 
-    Quotes of symbols without a profile drop out (inner join). The
-    indicator table has one row per ticker and is broadcast only when the
-    ticker count, measured with the indicator vocabularies in one aggregate,
-    is within the broadcast bound.
+    Quotes of symbols without a profile drop out (inner join).
     """
     feats = quote_volatility_features(q).drop("option_symbol", "expiration_date", "type", "date")
-    vocab, tickers = _vocabulary(p, "Sector", "Country")
-    ind = sector_country_indicators(p, vocab)
-    # one row per ticker: broadcast when the measured ticker count is small
-    ind = F.broadcast(ind) if tickers <= BROADCAST_MAX_ROWS else ind
+    ind = sector_country_indicators(p)
     joined = feats.join(ind, feats["base_symbol"] == ind["Ticker"], "inner").drop("Ticker")
     return joined.na.drop()
 
@@ -405,25 +404,15 @@ def option_feature_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def quote_train_test_split(q: DataFrame, seed: int = SEED) -> DataFrame:
     """Feature rows labelled ``train``/``test`` (about 20% test) for a seed.
 
-    When the quotes come straight from files, each row's file name and
-    position identify it, so repeated rows get separate draws without a
-    shuffle; otherwise identical rows are numbered by content.
+    The same rows give the same labels however they are stored.
     """
-    ident = [c for c in ("_row_file", "_row_pos") if c in q.columns]
     rows = q.select("option_symbol", opt.quote_date(F.col("date")).alias("date"),
-                    opt.mid_price(F.col("bid"), F.col("ask")).alias("bid_ask_mean"), *ident)
-    return ml.hash_split(rows, seed, row_id=ident)
-
-
-def quotes_with_row_identity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quotes with ``_row_file`` and ``_row_pos``: where each row is stored."""
-    return quotes(spark, base_dir).select(
-        "*", F.col("_metadata.file_name").alias("_row_file"),
-        F.col("_metadata.row_index").alias("_row_pos"))
+                    opt.mid_price(F.col("bid"), F.col("ask")).alias("bid_ask_mean"))
+    return ml.hash_split(rows, seed)
 
 
 def quote_train_test_split_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quote_train_test_split(quotes_with_row_identity(spark, base_dir))
+    return quote_train_test_split(quotes(spark, base_dir))
 
 
 def prediction_error_metrics(q: DataFrame) -> DataFrame:
@@ -443,30 +432,22 @@ def model_scores(table: DataFrame, estimator, param_grid, model_dir: str,
                  seed: int = SEED, folds: int = 4) -> tuple[object, DataFrame]:
     """Cross-validate on the training part, refit the best, score the test part.
 
-    The training vectors are cached once for the many fits; the refitted
-    model is saved under ``model_dir``. Returns the best model and one row
-    with ``n_test``, ``rmse`` and ``wmape``; with fewer than two training rows
-    per fold no model is fitted and the model and metrics are NULL.
+    The vectors are cached once for the many fits; the refitted model is saved
+    under ``model_dir``. Returns the best model and one row with ``n_test``,
+    ``rmse`` and ``wmape``. Spark reports an input with fewer training rows
+    than folds.
     """
     split = ml.hash_split(table, seed)
     vectors, _ = ml.assemble(split, "bid_ask_mean", exclude=("base_symbol",), keep=("split",))
     # Features are built once; both parts and all fits read the persisted rows.
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    train = vectors.filter(F.col("split") == "train").select("label", "features").cache()
+    train = ml.deal_folds(vectors.filter(F.col("split") == "train").select("label", "features"), folds)
     test = vectors.filter(F.col("split") == "test").select("label", "features")
-    if train.count() < 2 * folds:
-        # Too few rows for every fold to have training data: nothing is fitted.
-        n_test = test.count()
-        train.unpersist()
-        vectors.unpersist()
-        return None, table.sparkSession.createDataFrame(
-            [(n_test, None, None)], "n_test bigint, rmse double, wmape double")
     cv_model = ml.cross_validate(train, estimator, param_grid, folds=folds, seed=seed)
     best = cv_model.bestModel
     best.write().overwrite().save(model_dir)
     metrics = ml.regression_metrics(best.transform(test)).withColumnRenamed("n", "n_test")
     row = metrics.first()
-    train.unpersist()
     vectors.unpersist()
     return best, table.sparkSession.createDataFrame([row], metrics.schema)
 
@@ -476,10 +457,10 @@ def option_price_forest_cv_query(spark: SparkSession, base_dir: str) -> DataFram
     rf = RandomForestRegressor(labelCol="label", featuresCol="features", seed=SEED)
     param_grid = ml.grid(rf, numTrees=[5, 10], maxDepth=[1, 2])
     best, metrics = model_scores(table, rf, param_grid, shared_dir(spark, "models", "option_forest"))
-    stage = best.stages[-1] if best is not None else None
+    stage = best.stages[-1]
     return metrics.select(
-        F.lit(stage.getNumTrees if stage else None).cast("int").alias("num_trees"),
-        F.lit(stage.getOrDefault("maxDepth") if stage else None).cast("int").alias("max_depth"),
+        F.lit(stage.getNumTrees).cast("int").alias("num_trees"),
+        F.lit(stage.getOrDefault("maxDepth")).cast("int").alias("max_depth"),
         "n_test", "rmse", "wmape")
 
 
@@ -488,7 +469,7 @@ def option_price_linear_cv_query(spark: SparkSession, base_dir: str) -> DataFram
     lr = LinearRegression(labelCol="label", featuresCol="features")
     param_grid = ml.grid(lr, regParam=[0.0, 0.01, 0.1, 1.0])
     best, metrics = model_scores(table, lr, param_grid, shared_dir(spark, "models", "option_linear"))
-    reg = float(best.stages[-1].getOrDefault("regParam")) if best is not None else None
+    reg = float(best.stages[-1].getOrDefault("regParam"))
     return metrics.select(F.lit(reg).cast("double").alias("reg_param"), "n_test", "rmse", "wmape")
 
 

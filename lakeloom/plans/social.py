@@ -187,8 +187,9 @@ def engagement_by_weekday_query(spark: SparkSession, base_dir: str) -> DataFrame
 
 def _corr(a: str, b: str) -> Column:
     both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    c = F.corr(F.when(both, F.col(a)).cast("double"), F.when(both, F.col(b)).cast("double"))
-    return F.when(F.count_if(both) >= 2, F.when(~F.isnan(c), c))
+    x, y = (F.when(both, F.col(c)).cast("double") for c in (a, b))
+    # Null without a variance on either side.
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def engagement_correlation(p: DataFrame) -> DataFrame:

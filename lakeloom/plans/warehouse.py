@@ -15,6 +15,8 @@ dimensions and reports aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,39 +52,45 @@ HEX_DIGITS = "0123456789abcdef"
 
 # --------------------------------------------------------------------------- input
 
-def read_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw log records under the declared all-string schema."""
-    return spread(spark.read.schema(RAW_LOG_SCHEMA).parquet(table_path(base_dir, "hub_log_lines")))
+def read_raw_logs(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw log records under the declared all-string schema, dealt over ``partitions`` if given."""
+    return spread(spark.read.schema(RAW_LOG_SCHEMA).parquet(table_path(base_dir, "hub_log_lines")), partitions)
 
 
 # --------------------------------------------------------------------------- parsing
 
-def parse_log_lines(raw: DataFrame) -> DataFrame:
-    """Header fields, message and pod metadata of every raw record (repeats kept)."""
+HEADER_COLUMNS = ("head", "ts", "service", "event_type", "event_code", "message")
+POD_COLUMNS = ("img", "hub", "host")
+
+
+def parse_log_lines(raw: DataFrame, columns: Sequence[str] = HEADER_COLUMNS + POD_COLUMNS) -> DataFrame:
+    """Header fields, message and pod metadata of every raw record (repeats kept).
+
+    Only ``columns`` are built; without pod columns the pod text is not read.
+    """
     header = logs.header_fields(F.col("log"))
     pod = logs.pod_metadata(F.col("kubernetes"))
-    return project_once(raw, [
-        *[header[name].alias(name) for name in
-          ("head", "ts", "service", "event_type", "event_code", "message")],
-        *[pod[name].alias(name) for name in ("img", "hub", "host")],
-    ])
+    return project_once(raw, [(pod if name in POD_COLUMNS else header)[name].alias(name) for name in columns])
 
 
-def activity_facts(raw: DataFrame, include_shadowed: bool = False,
-                   observation: Observation | None = None) -> DataFrame:
+def activity_facts(raw: DataFrame, include_shadowed: bool = False, observation: Observation | None = None,
+                   columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The logs fact table: one row per raw record that describes a user activity.
 
     Records are kept when their event code has an activity rule and the rule
     finds a non-empty login. With ``observation``, the counts of records
-    rejected for each reason are collected while the facts are computed.
+    rejected for each reason are collected while the facts are computed. Only
+    ``columns`` are built and returned.
     """
-    parsed = parse_log_lines(raw)
+    parts = {"event_code", "message", *("ts" if c == "timestamp" else c for c in columns if c not in ("log", "login"))}
+    parsed = parse_log_lines(raw, [c for c in HEADER_COLUMNS + POD_COLUMNS if c in parts])
     rule = activity.classify(F.col("event_code"), F.col("message"), include_shadowed)
     # The login filter below stays above the classification instead of
     # receiving a copy of it.
     classified = project_once(parsed, [
-        logs.header_timestamp(F.col("ts")).alias("timestamp"),
-        F.col("hub"), F.col("img"), F.col("host"), F.col("event_code"), F.col("event_type"),
+        *[logs.header_timestamp(F.col("ts")).alias(c) if c == "timestamp" else F.col(c)
+          for c in columns if c not in ("log", "login", "event_code")],
+        F.col("event_code"),
         rule["log"].alias("log"),
         rule["login"].alias("login"),
     ])
@@ -99,12 +107,13 @@ def activity_facts(raw: DataFrame, include_shadowed: bool = False,
     return (
         classified.filter(F.col("login") != "")
         .withColumn("event_code", F.col("event_code").cast("int"))
-        .select(*FACT_COLUMNS)
+        .select(*columns)
     )
 
 
-def facts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity_facts(read_raw_logs(spark, base_dir))
+def facts_from_tables(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The activity facts of the stored log lines: all columns, or those named."""
+    return activity_facts(read_raw_logs(spark, base_dir), columns=columns or FACT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -231,7 +240,7 @@ def event_code_counts(parsed: DataFrame) -> DataFrame:
 
 
 def event_code_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return event_code_counts(parse_log_lines(read_raw_logs(spark, base_dir)))
+    return event_code_counts(parse_log_lines(read_raw_logs(spark, base_dir), ("event_code",)))
 
 
 def messages_with_text(parsed: DataFrame, text: str) -> DataFrame:
@@ -310,7 +319,7 @@ def user_log_count(facts: DataFrame, email: str, users: DataFrame | None = None,
 
 def user_log_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of the most active user (by e-mail), a meaningful default lookup."""
-    facts = facts_from_tables(spark, base_dir)
+    facts = facts_from_tables(spark, base_dir, "login")
     top = (facts.groupBy("login").count()
            .orderBy(F.desc("count"), F.asc("login")).limit(1)
            .select(email_of(F.col("login")).alias("email")).first())
@@ -336,7 +345,7 @@ def event_frequency(facts: DataFrame) -> DataFrame:
 
 
 def event_frequency_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return event_frequency(facts_from_tables(spark, base_dir))
+    return event_frequency(facts_from_tables(spark, base_dir, "event_type"))
 
 
 def user_activity_extremes(facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -358,7 +367,7 @@ def user_activity_extremes(facts: DataFrame, users: DataFrame | None = None) ->
 
 
 def user_activity_extremes_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return user_activity_extremes(facts_from_tables(spark, base_dir))
+    return user_activity_extremes(facts_from_tables(spark, base_dir, "login"))
 
 
 def samples_per_code(parsed: DataFrame, per_code: int = 2) -> DataFrame:
@@ -372,11 +381,11 @@ def samples_per_code(parsed: DataFrame, per_code: int = 2) -> DataFrame:
 
 
 def samples_per_code_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return samples_per_code(parse_log_lines(read_raw_logs(spark, base_dir)))
+    return samples_per_code(parse_log_lines(read_raw_logs(spark, base_dir), ("ts", "event_code", "message")))
 
 
 def event_dictionary_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dim_events(facts_from_tables(spark, base_dir))
+    return dim_events(facts_from_tables(spark, base_dir, "event_code", "event_type", "log"))
 
 
 def activity_pulse(facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -387,7 +396,7 @@ def activity_pulse(facts: DataFrame, users: DataFrame | None = None) -> DataFram
 
 def activity_pulse_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the pulse mart and store it clustered on time; returns the stored rows."""
-    pulse = activity_pulse(facts_from_tables(spark, base_dir))
+    pulse = activity_pulse(facts_from_tables(spark, base_dir, "timestamp", "event_code", "login"))
     return write_clustered(pulse, shared_dir(spark, "marts", "activity_pulse"), ["timestamp"],
                            materialize_first=True)
 

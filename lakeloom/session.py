@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -25,14 +26,11 @@ def scale_conf(input_bytes: int, total_cores: int,
     """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
     Scans split into ``partition_bytes`` pieces. Shuffles start with about
-    ``partition_bytes`` of input per partition, kept between three and eight
-    partitions per core (shuffled data is usually far smaller than the input
-    after partial aggregation, and map-output bookkeeping grows with
-    mappers times reducers); adaptive execution then coalesces small
-    partitions and splits skewed ones, so a key holding a large share of rows
-    is spread over several tasks.
+    ``partition_bytes`` of input per partition, three partitions per core at
+    least; adaptive execution then coalesces small partitions and splits skewed
+    ones, so a key holding a large share of rows is spread over several tasks.
     """
-    shuffle = min(8 * total_cores, max(3 * total_cores, -(-input_bytes // partition_bytes)))
+    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
@@ -64,8 +62,9 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     root is ``spark.checkpoint.dir`` as configured (stable across sessions,
     so a rerun replaces what an earlier run stored). When only the
     SparkContext has a checkpoint folder, its parent is used (Spark adds a
-    per-application subfolder). When neither is set, as in local runs, a
-    fresh local folder is created and registered.
+    per-application subfolder). When neither is set, a local run gets a fresh
+    local folder; on a cluster, whose machines would not see it, that is an
+    error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -74,6 +73,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             sc.setCheckpointDir(root)
     elif sc.getCheckpointDir():
         root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    elif not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         root = tempfile.mkdtemp(prefix="lakeloom-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

@@ -93,3 +93,10 @@ def test_staff_json_array_source(spark, scratch):
     docs = documents.read_staff_json(spark, path)
     assert sorted(r.Id for r in docs.collect()) == [1, 2]
     assert docs.filter(F.size("Employments") == 0).count() == 1
+
+
+def test_search_folds_case_fully(spark):
+    # names made up for the test
+    tokens = spark.createDataFrame([("Anna Straße",), ("ANNA STRASSE",)], "n string").select(
+        documents.name_tokens(F.col("n")).alias("t")).collect()
+    assert [r.t for r in tokens] == [["anna", "strasse"]] * 2

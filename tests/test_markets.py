@@ -1,3 +1,5 @@
+import re
+import collections
 import datetime
 import math
 import os
@@ -166,17 +168,27 @@ def test_models_beat_mean_predictor(spark, sf_dir, query):
         assert r.num_trees in (5, 10) and r.max_depth in (1, 2)
 
 
-def test_split_with_row_identity_needs_no_shuffle(spark, sf_dir):
-    q = markets.quotes_with_row_identity(spark, sf_dir)
-    split = markets.quote_train_test_split(q)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    a = {(r.option_symbol, r.date, r.bid_ask_mean, r.split) for r in split.collect()}
-    b = {(r.option_symbol, r.date, r.bid_ask_mean, r.split)
-         for r in markets.quote_train_test_split(q.repartition(5)).collect()}
-    assert a == b
-    assert split.count() == q.count()
-    # repeated rows are drawn separately
-    dupes = (split.groupBy("option_symbol", "date", "bid_ask_mean").agg(F.count_distinct("split").alias("k"),
-                                                                        F.count("*").alias("n")))
-    assert dupes.filter("n > 1").count() > 0
+def test_split_depends_on_content_only(spark, sf_dir, scratch):
+    q = markets.quotes(spark, sf_dir).limit(3000)
+    q.repartition(1).write.parquet(f"{scratch}/one")
+    spark.read.parquet(f"{scratch}/one").repartition(3).write.parquet(f"{scratch}/three")
+    one, three = (collections.Counter(map(tuple, markets.quote_train_test_split(markets.load_quotes(
+        spark, f"{scratch}/{name}")).collect())) for name in ("one", "three"))
+    assert one == three and sum(one.values()) == 3000
+
+
+def test_folds_differ_by_one_row_at_most(spark):
+    for rows, parts in ((4, 4), (4, 1), (101, 7), (5, 9)):
+        df = spark.range(rows).repartition(parts).persist()
+        sizes = [r["count"] for r in ml.deal_folds(df, 4).groupBy("fold").count().collect()]
+        assert len(sizes) == 4 and sum(sizes) == rows and max(sizes) - min(sizes) <= 1
+
+
+def test_every_quote_file_is_checked(spark, sf_dir, scratch):
+    q = markets.quotes(spark, sf_dir).limit(5)
+    q.write.parquet(f"{scratch}/days/1")
+    q.withColumn("last", F.col("last").cast("double")).write.parquet(f"{scratch}/days/2")
+    q.write.parquet(f"{scratch}/days/3")
+    assert markets.load_quotes(spark, [f"{scratch}/days/1", f"{scratch}/days/3"]).count() == 10
+    with pytest.raises(markets.SchemaMismatch):
+        markets.load_quotes(spark, [f"{scratch}/days/1", f"{scratch}/days/2"])

@@ -30,9 +30,9 @@ def test_top_k_avoids_a_global_sort(spark, sf_dir):
     assert "rangepartitioning" not in text
 
 
-def test_top_symbol_rows_use_a_broadcast_semi_join(spark, sf_dir):
+def test_top_symbol_rows_are_filtered_at_the_scan(spark, sf_dir):
     text = _formatted(markets.top_symbol_quotes_query(spark, sf_dir))
-    assert "BroadcastHashJoin LeftSemi" in text
+    assert "In(base_symbol" in text and "Join" not in text
 
 
 def test_scans_read_only_needed_columns(spark, sf_dir):

@@ -134,3 +134,9 @@ def test_weekday_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [3, 5, 4]  # Tuesday 2023-11-14, Thursday 1970-01-01, Wednesday 1969-12-31
+
+
+def test_correlation_without_variance_is_null(spark):
+    rows = spark.createDataFrame([(1, 2, 3), (1, 5, 4)], "likes int, reposts int, comments int")
+    got = social.engagement_correlation(rows).first()
+    assert (got.corr_likes_reposts, got.corr_likes_comments, got.n_rows) == (None, None, 2)

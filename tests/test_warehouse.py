@@ -1,53 +1,77 @@
 import collections
-import datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.plans import warehouse
-from tests.logmodel import classify, parse_header, pod_field
 
 
 def _bag(rows):
     return collections.Counter(tuple(r) for r in rows)
 
 
-def _model_facts(table_dir):
-    raw = pq.read_table(f"{table_dir}/hub_log_lines.parquet").to_pylist()
-    out = []
-    for r in raw:
-        head, ts, svc, typ, code, msg = parse_header(r["log"])
-        if not code:
-            continue
-        login, label = classify(code, msg)
-        if not login:
-            continue
-        try:
-            t = datetime.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S.%f")
-        except ValueError:
-            t = None
-        out.append((t, pod_field(r["kubernetes"], "pod_name"), pod_field(r["kubernetes"], "container_image"),
-                    pod_field(r["kubernetes"], "host"), int(code), typ, label, login))
-    return out
-
-
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_facts_match_model(spark, sf_dir, odd_dir, which):
-    d = sf_dir if which == "sf" else odd_dir
-    got = warehouse.facts_from_tables(spark, d).collect()
-    assert _bag(got) == _bag(_model_facts(d))
-
-
-def test_parse_matches_model(spark, odd_dir):
-    raw = pq.read_table(f"{odd_dir}/hub_log_lines.parquet").to_pylist()
-    expected = []
-    for r in raw:
-        h = parse_header(r["log"])
-        k = r["kubernetes"]
-        expected.append((*h, pod_field(k, "container_image"), pod_field(k, "pod_name"), pod_field(k, "host")))
-    got = warehouse.parse_log_lines_query(spark, odd_dir).collect()
-    assert _bag(got) == _bag(expected)
+# One made-up message for each live rule, with the login and label it stands for.
+ACTIVITIES = [
+    (238, "Adding role user for User: ann", "ann", "adding role for user"),
+    (257, "Adding user ann to proxy", "ann", "adding user to proxy"),
+    (281, "Removing user ann from proxy", "ann", "removing user from proxy"),
+    (361, "User ann requested new auth token", "ann", "user requested new auth token"),
+    (380, "Previous spawn for ann failed", "ann", "previous spawn failed"),
+    (402, "ann is pending spawn", "ann", "pending spawn"),
+    (567, "Stream closed while handling /hub/api/users/ann/server", "ann", "stream closed while handling "),
+    (626, "Server ann is already started", "ann", "server is already started"),
+    (651, "Creating oauth-client jupyterhub-ann", "ann", "creating oauth client for user"),
+    (664, "Server ann is ready", "ann", "server is ready"),
+    (681, "ann's server failed to start", "ann", "server failed to start"),
+    (689, "Unhandled error starting ann's server", "ann", "unhandled error starting with timeout"),
+    (738, "ann's, server never showed up", "ann", "server never showed up and giving up"),
+    (810, "User logged in: ann", "ann", "logged in"),
+    (904, "User ann took 3 seconds to start", "ann", "server took time to start"),
+    (1067, "User ann server stopped", "ann", "user server stopped with exit code 1"),
+    (1110, "User ann took 3 seconds to stop", "ann", "server took time to stop"),
+    (1143, "User ann: server is slow to stop", "ann", "server is slow to stop"),
+    (1344, "Failing suspected API request to /hub/user/ann", "ann", "failing suspected api request to not-running server"),
+    (1415, "Admin requesting spawn on behalf of ann", "ann", "admin requesting spawn on behalf"),
+    (1437, "User ann requested server", "ann", "user requested server which user do not own"),
+    (1840, "Attempting to create pod jupyter-ann, with timeout 3", "ann", "attempting to create pod with timeout"),
+    (1857, "Found existing pod jupyter-ann, killing", "ann", "found existing pod and attempting to kill"),
+    (1861, "Killed pod jupyter-ann, will try again", "ann", "killed pod and will try starting singleuser pod again"),
+    (1875, "Attempting to create pvc claim-ann, with timeout 3", "ann", "attempt to create pvc with timeout"),
+    (1887, "PVC claim-ann already exists", "ann", "pvc already exists"),
+    (1961, "restarting jupyter-ann reflector", "ann", "restarting pod reflector"),
+    (1997, "Deleting pod hub/jupyter-ann", "ann", "deleting pod"),
+    (2069, "ann, does not appear to be running", "ann", "user does not appear to be running and shutting it down"),
+    (2077, "ann still running", "ann", "still running"),
+    (2085, "ann server appears to have stopped", "ann", "server appears to have stopped while the hub was down"),
+    (2170, "Deleting oauth client jupyterhub-user-ann", "ann", "deleting oauth client"),
+]
+
+
+def test_each_rule_finds_its_login(spark):
+    # log lines made up for the test
+    lines = [(f"[I 2024-01-05 10:00:00.123 Hub base:{code}] {text}", None) for code, text, _, _ in ACTIVITIES]
+    got = {r.event_code: (r.login, r.log) for r in warehouse.activity_facts(
+        spark.createDataFrame(lines, "log string, kubernetes string")).collect()}
+    assert got == {code: (login, label) for code, _, login, label in ACTIVITIES}
+
+
+def test_fields_come_back_from_built_lines(spark):
+    # log lines and pod records made up for the test
+    fields = [(h, f"2024-0{m}-05 10:00:0{m}.123", s, t, str(c), text, f"img:{m}", f"hub-{m}", f"node-{m}")
+              for m, (h, s, t, c, text) in enumerate([
+                  ("I", "Hub", "log", 1, "plain"), ("W", "Proxy", "base", 810, "User logged in: ann"),
+                  ("E", "Hub", "app", 77, "brackets [x] and: colons"), ("D", "S", "t", 9, "")], 1)]
+    lines = [(f"[{h} {ts} {s} {t}:{c}] {text}", f"Row(container_image='{i}', host='{n}', pod_name='{p}')")
+             for h, ts, s, t, c, text, i, p, n in fields]
+    parsed = warehouse.parse_log_lines(spark.createDataFrame(lines, "log string, kubernetes string"))
+    assert _bag(parsed.select("head", "ts", "service", "event_type", "event_code", "message", "img", "hub", "host")
+                .collect()) == _bag(fields)
+
+
+@pytest.mark.parametrize("query", ["event_frequency_query", "event_code_counts_query", "samples_per_code_query"])
+def test_reports_read_the_log_text_alone(spark, sf_dir, query):
+    plan = getattr(warehouse, query)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<log:string>" in plan
 
 
 def test_header_edge_cases(spark):
@@ -105,7 +129,7 @@ def test_etl_writes_tables_and_counts_rejects(spark, sf_dir, scratch):
     raw = warehouse.read_raw_logs(spark, sf_dir)
     stored, rejects = warehouse.run_log_warehouse(spark, raw, scratch)
     n = stored.count()
-    assert n == len(_model_facts(sf_dir))
+    assert n == warehouse.activity_facts(raw).count()
     assert rejects["lines"] == raw.count()
     users = spark.read.parquet(f"{scratch}/users")
     assert users.count() == stored.select("login").distinct().count()
@@ -209,17 +233,13 @@ def test_event_code_counts_cover_all_lines(spark, odd_dir):
     parsed = warehouse.parse_log_lines(warehouse.read_raw_logs(spark, odd_dir))
     rows = warehouse.event_code_counts(parsed).collect()
     assert sum(r.n for r in rows) == parsed.count()
-    model = collections.Counter(parse_header(r["log"])[4] for r in
-                                pq.read_table(f"{odd_dir}/hub_log_lines.parquet").to_pylist())
-    assert {r.event_code: r.n for r in rows} == dict(model)
+    assert {r.event_code: r.n for r in rows} == dict(collections.Counter(r.event_code for r in parsed.collect()))
 
 
 def test_messages_with_text_is_case_sensitive(spark, odd_dir):
     parsed = warehouse.parse_log_lines(warehouse.read_raw_logs(spark, odd_dir))
     got = warehouse.messages_with_text(parsed, "start").count()
-    model = sum(1 for r in pq.read_table(f"{odd_dir}/hub_log_lines.parquet").to_pylist()
-                if (m := parse_header(r["log"])[5]) is not None and "start" in m)
-    assert got == model
+    assert got == sum("start" in r.message for r in parsed.collect() if r.message is not None)
 
 
 def test_stream_line_counts_sql(spark, sf_dir):

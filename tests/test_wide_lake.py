@@ -102,3 +102,64 @@ def test_rows_from_cells_equal_latest_then_get(spark, odd_dir):
     a = wide.rows_from_cells(cells)
     b = wide.get_rows(wide.latest_cells(cells))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_broken_copy_is_copied_again(spark, scratch, monkeypatch):
+    # object stores made up for the test
+    import os
+    import pathlib
+
+    from lakeloom.plans import lake
+
+    source, target = pathlib.Path(scratch, "a"), pathlib.Path(scratch, "b")
+    (source / "x").mkdir(parents=True)
+    target.mkdir()
+    for name in ("x/1", "x/2"):
+        (source / name).write_bytes(b"abc")
+    (target / "x").write_bytes(b"a file where a folder should be")
+    first = lake.sync_stores(spark, f"file://{source}", f"file://{target}")
+    assert {r.status for r in first.collect()} == {"failed"}
+    os.rename(target / "x", target / "y")
+    second = lake.sync_stores(spark, f"file://{source}", f"file://{target}")
+    assert [(r.status, r.bytes) for r in second.collect()] == [("copied", 3)] * 2 == [
+        (r.status, r.bytes) for r in second.collect()]
+    assert sorted(p.name for p in (target / "x").iterdir()) == ["1", "2"]
+    assert lake.sync_stores(spark, f"file://{source}", f"file://{target}").count() == 0
+
+
+def test_a_copy_that_breaks_off_leaves_no_object(tmp_path, monkeypatch):
+    import pandas as pd
+    from pyarrow import fs
+
+    from lakeloom.plans import lake
+
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "k").write_bytes(b"abc")
+    real = fs.FileSystem.from_uri
+
+    class Broken:
+        """A source whose stream fails after the first bytes."""
+
+        def open_input_stream(self, path):
+            class Stream:
+                reads = iter([b"ab"])
+
+                def __enter__(self):
+                    return self
+
+                def __exit__(self, *error):
+                    return False
+
+                def read(self, n):
+                    try:
+                        return next(self.reads)
+                    except StopIteration:
+                        raise OSError("connection lost") from None
+            return Stream()
+
+    class Stores:
+        from_uri = staticmethod(lambda uri: (Broken(), "a") if uri == "a" else real(uri))
+
+    monkeypatch.setattr(fs, "FileSystem", Stores)
+    rows = pd.concat(lake._copy_batches("a", f"file://{tmp_path}/b")(iter([pd.DataFrame({"key": ["k"]})])))
+    assert rows.status.tolist() == ["failed"] and [*(tmp_path / "b").iterdir()] == []
