@@ -3,9 +3,9 @@
 Each byte is coded as eight binary decisions. A decision's probability mixes
 the Krichevsky-Trofimov estimates of all contexts from no byte up to ``DEPTH``
 preceding ones; how much each depth counts follows from how well it would have
-coded the training text. The tree is one row per context and decision, built
-from the deepest level upwards and turned into probabilities on the way down,
-all by grouping and joining.
+coded the training text. The tree is built from the deepest level upwards and
+turned into probabilities on the way down: contexts that share their nearest
+bytes within a task, the levels above them by grouping and joining.
 
 Documents are dealt into blocks of some tens of megabytes. A block asks the
 model only for the byte sequences and words that it holds, so no task needs the
@@ -27,7 +27,8 @@ from pyspark.sql.window import Window
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
-DEPTH = 4
+DEPTH = 5
+SPLIT = 3  # nearest context bytes by which the tree is dealt out to tasks
 BLOCK_BYTES = 32 << 20
 SLICE_BYTES = 2 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -110,35 +111,113 @@ def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts.rows(current)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x, log):
     """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 6 on."""
     far = x + 6
     near = x
     for i in range(1, 6):
         near = near * (x + i)
-    return (far - 0.5) * F.log(far) - far + 0.9189385332046727 + 1 / (12 * far) - 1 / (360 * far * far * far) - F.log(near)
+    return (far - 0.5) * log(far) - far + 0.9189385332046727 + 1 / (12 * far) - 1 / (360 * far * far * far) - log(near)
 
 
-def log_kt(zeros: Column, ones: Column) -> Column:
-    """Log of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - float(np.log(np.pi))
+def log_kt(zeros, ones, log=np.log):
+    """Log of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones.
+
+    Takes arrays, or columns with ``log=F.log``.
+    """
+    return (_log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1.0, log)
+            - float(np.log(np.pi)))
+
+
+class Subtree:
+    """The deep levels of the tree for byte sequences that share their nearest context bytes.
+
+    A place is a context and a decision in one number, the decision in the
+    lowest byte and the nearest context byte above it, so cutting off high
+    bytes gives the place one level up. ``parents`` leads from each level to
+    the one above it; the first entry leads from the eight decisions of every
+    sequence to the deepest level.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        step, last = np.arange(8), codes[:, None] & 255
+        self.bits = last >> (7 - step) & 1
+        self.places = (codes[:, None] - last | 1 << step | last >> (8 - step)).ravel()
+        self.ones = (counts[:, None] * self.bits).ravel()
+        self.zeros = np.repeat(counts, 8) - self.ones
+        self.parents, self.shares, self.estimates = [], [], []
+        for depth in range(DEPTH, SPLIT - 1, -1):
+            self.places, up = np.unique(self.places & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+            self.zeros, self.ones = np.bincount(up, self.zeros), np.bincount(up, self.ones)
+            self.own = log_kt(self.zeros, self.ones)
+            if depth == DEPTH:
+                share, mixed = np.ones(len(self.own)), self.own
+            else:
+                self.inner = np.bincount(up, mixed)
+                share = np.exp(self.own - np.logaddexp(self.own, self.inner))
+                mixed = np.logaddexp(self.own, self.inner) - np.log(2)
+            self.parents.append(up)
+            self.shares.append(share)
+            self.estimates.append((self.ones + 0.5) / (self.zeros + self.ones + 1))
+
+    def costs(self, gathered: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Log10 probability per sequence, from what the top level's places have gathered and left."""
+        for up, share, estimate in zip(self.parents[:0:-1], self.shares[-2::-1], self.estimates[-2::-1]):
+            gathered, rest = gathered[up] + rest[up] * share * estimate, rest[up] * (1 - share)
+        one = gathered[self.parents[0]].reshape(-1, 8)
+        return np.log10(np.where(self.bits == 1, one, 1 - one)).sum(axis=1)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by the first one, in pieces of about ``rows`` that part no group."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        size += len(batch)
+        if size >= rows:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            cut = int(np.searchsorted(columns[0], columns[0][-1]))
+            if cut:
+                yield [c[:cut] for c in columns]
+            held = [[c[cut:] for c in columns]]
+            size = 0 if cut == 0 else size - cut
+    if held and len(columns := [np.concatenate(c) for c in zip(*held)]) and len(columns[0]):
+        yield columns
+
+
+def weigh_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and log probabilities at depth ``SPLIT`` from rows ``group``, ``key``, ``count``."""
+    for _, codes, counts in whole_groups(batches):
+        tree = Subtree(codes, counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (tree.places >> 8, tree.places & 255, tree.zeros, tree.ones, tree.own, tree.inner)],
+            names=["context", "node", "zeros", "ones", "own", "inner"])
+
+
+def price_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key`` and ``value`` of byte sequences that come together with the places above them."""
+    for group, keys, counts, gathered, rest in whole_groups(batches):
+        above = counts < 0
+        codes = keys[~above]
+        order = np.flatnonzero(above)[np.argsort(group[above] << 8 | keys[above])]
+        values = Subtree(codes, counts[~above]).costs(gathered[order], rest[order])
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(values)], names=["key", "value"])
 
 
 def weighted_costs(grams: DataFrame) -> DataFrame:
-    """``key`` and ``value`` (log10 probability of its last byte after the others) for rows ``key``, ``count``."""
-    last, before = F.col("key").bitwiseAND(255), F.shiftright("key", 8)
-    steps = F.array(*[F.struct((F.shiftright(last, 8 - k) + (1 << k)).alias("node"),
-                               F.shiftright(last, 7 - k).bitwiseAND(1).alias("bit")) for k in range(8)])
-    decisions = checkpointed(grams.select("key", "count", before.alias("context"), F.inline(steps)))
-    level = decisions.groupBy("context", "node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("count")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("count")).otherwise(0)).alias("ones"))
-    own = log_kt(F.col("zeros"), F.col("ones"))
-    levels = [checkpointed(level.withColumns({"own": own, "inner": own}))]  # nothing lies below the deepest level
-    for depth in range(DEPTH - 1, -1, -1):
-        gap = F.col("own") - F.col("inner")
-        mixed = (F.greatest("own", "inner") + F.log1p(F.exp(-F.abs(gap))) - float(np.log(2.0))
-                 if depth < DEPTH - 1 else F.col("own"))
+    """``key`` and ``value`` (log10 probability of its last byte after the others) for rows ``key``, ``count``.
+
+    Contexts that share their nearest ``SPLIT`` bytes are weighed together in
+    a task; how many there can be is bounded by the depth, not by the input.
+    The few levels above them are grouped and joined.
+    """
+    group = F.shiftright("key", 8).bitwiseAND((1 << 8 * SPLIT) - 1).alias("group")
+    grams = checkpointed(grams.select(group, "key", "count"))
+    own = log_kt(F.col("zeros"), F.col("ones"), F.log)
+    levels = [checkpointed(grams.repartition("group").sortWithinPartitions("group").mapInArrow(
+        weigh_contexts, "context bigint, node bigint, zeros double, ones double, own double, inner double"))]
+    mixed = F.greatest("own", "inner") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("inner")))) - float(np.log(2.0))
+    for depth in range(SPLIT - 1, -1, -1):
         levels.append(checkpointed(
             levels[-1].groupBy(F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context"), "node")
             .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(mixed).alias("inner"))
@@ -149,13 +228,15 @@ def weighted_costs(grams: DataFrame) -> DataFrame:
     down = levels[-1].select("context", "node", (share * estimate).alias("sum"), (1 - share).alias("rest"))
     for depth, level in enumerate(levels[-2::-1], 1):
         up = down.select(F.col("context").alias("shorter"), "node", "sum", "rest")
-        part = share if depth < DEPTH else F.lit(1.0)
         down = (level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
                 .join(up, ["shorter", "node"])
-                .select("context", "node", (F.col("sum") + F.col("rest") * part * estimate).alias("sum"),
-                        (F.col("rest") * (1 - part)).alias("rest")))
-    chance = F.when(F.col("bit") == 1, F.col("sum")).otherwise(1 - F.col("sum"))
-    return decisions.join(down, ["context", "node"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+                .select("context", "node", (F.col("sum") + F.col("rest") * share * estimate).alias("sum"),
+                        (F.col("rest") * (1 - share)).alias("rest")))
+    nothing = F.lit(0.0)
+    together = grams.select("group", "key", "count", nothing.alias("sum"), nothing.alias("rest")).union(
+        down.select("context", "node", F.lit(-1).cast("bigint"), "sum", "rest"))
+    return together.repartition("group").sortWithinPartitions("group").mapInArrow(
+        price_sequences, "key bigint, value double")
 
 
 def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
@@ -210,7 +291,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
         F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
     tokens = kinds["tokens"] or 0
     costs = weighted_costs(asked.where("key >= 0").groupBy("key").agg(F.sum("count").alias("count")))
-    grams = asked.where("key >= 0").select("block", "key").distinct().join(costs, "key").select("block", "key", "value")
+    grams = asked.where("key >= 0").select("block", "key").join(costs, "key").select("block", "key", "value")
     scored = dealt.groupBy("block").cogroup(words.union(grams).groupBy("block")).applyInArrow(
         _score_block, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
                       "score double, n_bytes bigint")
