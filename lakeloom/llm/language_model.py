@@ -27,10 +27,10 @@ from pyspark.sql.window import Window
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
-DEPTH = 5
-SPLIT = 3  # nearest context bytes by which the tree is dealt out to tasks
+DEPTH = 4
+SPLIT = 2  # nearest context bytes by which the tree is dealt out to tasks
 BLOCK_BYTES = 32 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 END = -1  # key of the token that ends each document
 
@@ -69,7 +69,7 @@ class BlockCounts:
         self.documents = 0
         self.waiting: dict[bool, list[bytes]] = {True: [], False: []}
         self.size = {True: 0, False: 0}
-        self.codes, self.counts = [], []
+        self.codes, self.counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
 
     def add(self, text: bytes, train: bool) -> None:
         self.documents += train
@@ -84,13 +84,21 @@ class BlockCounts:
         self.codes.append(codes.astype(np.int64))
         self.counts.append(counts if train else np.zeros(len(codes), np.int64))
         self.waiting[train], self.size[train] = [], 0
+        if sum(map(len, self.codes[1:])) > len(self.codes[0]) + SLICE_BYTES // 4:
+            self.merge()
+
+    def merge(self) -> None:
+        """Add up the slices, so that what is held stays near the number of different sequences."""
+        codes, place = np.unique(np.concatenate(self.codes), return_inverse=True)
+        self.counts = [np.bincount(place, weights=np.concatenate(self.counts)).astype(np.int64)]
+        self.codes = [codes]
 
     def rows(self, block: int) -> pa.RecordBatch:
         for train, texts in self.waiting.items():
             if texts:
                 self.count(train)
-        codes, place = np.unique(np.concatenate(self.codes), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate(self.counts)).astype(np.int64)
+        self.merge()
+        codes, counts = self.codes[0], self.counts[0]
         keys = np.concatenate([np.fromiter(map(word_key, self.words), np.int64, len(self.words)), [END], codes])
         counts = np.concatenate([np.fromiter(self.words.values(), np.int64, len(self.words)), [self.documents], counts])
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)],
