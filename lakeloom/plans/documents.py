@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.functions.text import split_ws
 from lakeloom.operators.relational import top_n
 from lakeloom.session import shared_dir
 from lakeloom.sources.tables import read_table, table_path
@@ -159,14 +160,16 @@ def duplicate_staff_names_query(spark: SparkSession, base_dir: str) -> DataFrame
 def course_lookup(docs: DataFrame, courses: DataFrame, name: str | None = None) -> DataFrame:
     """Every distinct document with its course rows nested as ``related_courses``.
 
-    Courses are grouped per staff Id first (one small array per Id), then
-    left-joined with NULL-safe key equality; documents without courses get
-    ``[]``.
+    Courses of the documents' Ids are grouped per Id first (one small array
+    each), then left-joined with NULL-safe key equality; documents without
+    courses get ``[]``.
     """
     d = distinct_documents(docs)
     if name is not None:
         d = d.filter(F.col("FullName") == F.lit(name))
-    nested = courses.groupBy(F.col("Id").alias("cid")).agg(
+    ids = d.select(F.col("Id").alias("known_id")).distinct()
+    wanted = courses.join(ids, F.col("Id").eqNullSafe(F.col("known_id")), "left_semi")
+    nested = wanted.groupBy(F.col("Id").alias("cid")).agg(
         F.array_sort(F.collect_list(F.struct("Course", "FullName"))).alias("related_courses"))
     joined = d.join(nested, d["Id"].eqNullSafe(nested["cid"]), "left")
     empty = F.array().cast("array<struct<Course:string,FullName:string>>")
@@ -177,6 +180,32 @@ def staff_course_lookup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return course_lookup(read_staff(spark, base_dir), read_table(spark, base_dir, "course_links"))
 
 
+def match_courses(docs: DataFrame, courses: DataFrame) -> DataFrame:
+    """Every course link with the staff member it belongs to and how that was found.
+
+    A link whose ``Id`` is a staff Id belongs to it (``id``). Otherwise its name
+    decides, whatever its case and spacing: one staff Id of that name gets the
+    link (``name``), several leave it ``ambiguous``, none ``unknown``.
+    """
+    name = _fold(F.array_join(split_ws(F.col("FullName")), " "))
+    staff = docs.where("Id IS NOT NULL").select(F.col("Id").alias("known_id"), name.alias("name")).distinct()
+    ids = staff.select("known_id").distinct()
+    # The two ends are enough to tell one Id from several.
+    names = staff.where("name IS NOT NULL").groupBy("name").agg(
+        F.min("known_id").alias("first_id"), F.max("known_id").alias("last_id"))
+    single = F.col("first_id") == F.col("last_id")
+    return (courses.withColumn("name", name).join(ids, F.col("Id") == F.col("known_id"), "left")
+            .join(names, "name", "left")
+            .select("Id", "FullName", "Course",
+                    F.coalesce("known_id", F.when(single, F.col("first_id"))).alias("staff_id"),
+                    F.when(F.col("known_id").isNotNull(), "id").when(single, "name")
+                    .when(F.col("first_id").isNotNull(), "ambiguous").otherwise("unknown").alias("match")))
+
+
+def course_staff_match_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return match_courses(read_staff(spark, base_dir), read_table(spark, base_dir, "course_links"))
+
+
 def by_name(docs: DataFrame, name: str) -> DataFrame:
     return distinct_documents(docs).filter(F.col("FullName") == F.lit(name))
 

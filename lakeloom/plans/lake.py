@@ -141,6 +141,29 @@ def latest_wall_snapshot_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_snapshots(read_listing(spark, base_dir))
 
 
+def migration_status(listing: DataFrame, source: str = SOURCE_BUCKET, target: str = TARGET_BUCKET) -> DataFrame:
+    """Per top-level folder of ``source``: which objects arrived in ``target`` whole.
+
+    ``n_differs`` counts objects that are there with another size, as broken or
+    outdated copies are; ``bytes_left`` is the size of all that must be copied
+    (again). Keys without a folder belong to ``''``.
+    """
+    there = manifest(listing, target).select("key", F.col("size").alias("copied_size"), F.lit(True).alias("found"))
+    folder = F.when(F.col("key").contains("/"), F.substring_index("key", "/", 1)).otherwise("")
+    whole = F.coalesce(F.col("found") & F.col("size").eqNullSafe(F.col("copied_size")), F.lit(False))
+    return (manifest(listing, source).join(there, "key", "left")
+            .select(folder.alias("folder"), "size", "found", whole.alias("whole")).groupBy("folder").agg(
+                F.count("*").alias("n_source"), F.count_if("whole").alias("n_copied"),
+                F.count_if(F.col("found").isNull()).alias("n_missing"),
+                F.count_if(F.col("found") & ~F.col("whole")).alias("n_differs"),
+                F.coalesce(F.sum(F.when(~F.col("whole"), F.col("size"))), F.lit(0)).cast("bigint").alias("bytes_left"))
+            .withColumn("complete", F.col("n_copied") == F.col("n_source")))
+
+
+def lake_migration_status_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return migration_status(read_listing(spark, base_dir))
+
+
 # --------------------------------------------------------------------------- copy
 
 UNFINISHED_SUFFIX = ".copying"

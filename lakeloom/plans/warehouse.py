@@ -370,6 +370,45 @@ def user_activity_extremes_query(spark: SparkSession, base_dir: str) -> DataFram
     return user_activity_extremes(facts_from_tables(spark, base_dir, "login"))
 
 
+START_CODES = ("904", "963")  # lines that report how long a user server took to start
+
+
+def server_start_times(parsed: DataFrame) -> DataFrame:
+    """Median, 95th percentile and maximum of the seconds that servers took to start, per hub image.
+
+    Both percentiles are start times that occur, not interpolated. Lines
+    without a start time are left out; a null image is a group of its own.
+    """
+    took = F.regexp_extract("message", r"took ([0-9]+(?:\.[0-9]+)?) seconds to start", 1)
+    times = parsed.where(F.col("event_code").isin(*START_CODES)).select("img", took.alias("took")).where("took <> ''")
+    return times.select("img", F.col("took").cast("double").alias("s")).groupBy("img").agg(
+        F.count("*").alias("n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY s)").alias("median_s"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY s)").alias("p95_s"), F.max("s").alias("max_s"))
+
+
+def server_start_times_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return server_start_times(parse_log_lines(read_raw_logs(spark, base_dir), ("event_code", "message", "img")))
+
+
+def user_retention(facts: DataFrame) -> DataFrame:
+    """How many logins stay active in the months after their first one, by that first month.
+
+    ``share`` is the part of the cohort active ``months_later`` months on.
+    Facts without a time are ignored.
+    """
+    active = facts.where("timestamp IS NOT NULL AND login IS NOT NULL").select(
+        "login", F.trunc("timestamp", "month").alias("month")).distinct()
+    later = F.months_between("month", "cohort").cast("int")
+    users = (active.withColumn("cohort", F.min("month").over(Window.partitionBy("login")))
+             .groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("n_users")))
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return users.withColumn("share", F.col("n_users") / everyone)
+
+
+def user_retention_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return user_retention(facts_from_tables(spark, base_dir, "timestamp", "login"))
+
+
 def samples_per_code(parsed: DataFrame, per_code: int = 2) -> DataFrame:
     """The first ``per_code`` messages of each event code, by header time then message."""
     w = Window.partitionBy("event_code").orderBy(F.asc("ts"), F.asc_nulls_first("message"))
