@@ -1,6 +1,7 @@
 import random
 import re
 
+from lakeloom.llm import personal_data
 from lakeloom.llm.personal_data import KINDS, exact_spans, find_personal_data
 
 
@@ -43,3 +44,8 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert not got[100].exact and [(s.start, KINDS[s.kind], s.end) for s in got[100].spans] == [(21, "phone", 29)]
     assert not got[101].spans and not got[102].spans and not got[103].spans and len(got[5].spans) == 1
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_long_numbers_hold_no_address_and_stay_cheap():
+    long = "1" * 500_000
+    assert [m.span() for m in personal_data.IP.finditer(f"{long} 1.2.3.4")] == [(500_001, 500_008)]
