@@ -17,7 +17,7 @@ import sys
 MODULES = (
     "lakeloom.plans.warehouse", "lakeloom.plans.exports", "lakeloom.plans.markets",
     "lakeloom.plans.documents", "lakeloom.plans.social", "lakeloom.plans.counting",
-    "lakeloom.plans.wide", "lakeloom.plans.lake",
+    "lakeloom.plans.wide", "lakeloom.plans.lake", "lakeloom.plans.deliveries", "lakeloom.plans.quote_pricing",
     "lakeloom.streaming.log_ingest", "lakeloom.streaming.wall_posts",
 )
 SUFFIX = "_query"

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from lakeloom.functions.text import split_ws
 from lakeloom.operators.relational import top_n
@@ -224,6 +225,53 @@ def read_timetable(spark, base_dir):
     return read_table(spark, base_dir, "timetable_slots")
 
 
+TIMETABLE_SCHEMA = """Start string, End string, TimeIntervalString string, Subject string, AllDay boolean,
+                      HasEducators boolean, EducatorsDisplayText string, LocationsDisplayText string"""
+
+
+def read_timetable_json(spark: SparkSession, path: str) -> DataFrame:
+    """Timetable events from JSON files that hold one array each."""
+    return spark.read.schema(TIMETABLE_SCHEMA).json(path, multiLine=True)
+
+
+def room_peak_load(t: DataFrame) -> DataFrame:
+    """Per location: the most events running at once, when that first happens, and how long events overlap.
+
+    Identical rows are one event, which runs from its start to just before its
+    end. Events without a location, with an unreadable time or an end not
+    after the start are left out.
+
+    Starts and ends are added up over time. A running total per day comes
+    first, then one within each day, so no task needs all events of a room.
+    """
+    room = F.col("LocationsDisplayText")
+    start, end = (F.when(F.col(c).rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), F.col(c)).try_cast("timestamp_ntz")
+                  for c in ("Start", "End"))
+    events = t.distinct().select(room, start.alias("start"), end.alias("end")).where(room.isNotNull() & F.expr("end > start"))
+    changes = events.select(room, F.inline(F.array(*[
+        F.struct(F.col(c).alias("time"), F.lit(n).alias("change")) for c, n in (("start", 1), ("end", -1))])))
+    # Seconds from the fields: local times have no zone, so none may shift them.
+    second = F.datediff("time", F.lit("1970-01-01")) * F.lit(86400).cast("bigint") + (
+        F.hour("time") * 3600 + F.minute("time") * 60 + F.second("time"))
+    moments = changes.groupBy(room, "time").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
+    ).withColumns({"second": second, "day": F.to_date("time")})
+
+    by_day = Window.partitionBy(room).orderBy("day")
+    days = moments.groupBy(room, "day").agg(F.sum("change").alias("total"), F.min("second").alias("first")).select(
+        room, "day", (F.sum("total").over(by_day) - F.col("total")).alias("before"),
+        F.lead("first").over(by_day).alias("next_day"))
+    within = Window.partitionBy(room, "day").orderBy("time")
+    running = moments.join(days, ["LocationsDisplayText", "day"]).select(
+        room, "time", "second", "starts", (F.col("before") + F.sum("change").over(within)).alias("running"),
+        F.coalesce(F.lead("second").over(within), "next_day").alias("until"))
+    shared = F.when(F.col("running") > 1, F.col("until") - F.col("second")).otherwise(0)
+    return running.groupBy(room).agg(
+        F.sum("starts").alias("n_events"), F.max("running").alias("peak"),
+        F.max_by("time", F.struct("running", -F.col("second"))).alias("peak_start"),
+        (F.sum(shared) / 60).alias("overlap_minutes"))
+
+
 def timetable_flag_counts(t: DataFrame) -> DataFrame:
     return t.groupBy("AllDay", "HasEducators").agg(F.count(F.lit(1)).alias("n"))
 

@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from lakeloom.functions import options as opt
 from lakeloom.operators import ml
@@ -26,6 +27,7 @@ from lakeloom.operators.relational import profile_columns, top_n
 from lakeloom.operators.windows import rolling_stats
 from lakeloom.session import checkpointed, shared_dir
 from lakeloom.sinks.tables import write_clustered
+from lakeloom.sources.csv import read_delimited
 from lakeloom.sources.tables import read_table, table_path
 
 # Declared schema of the daily quote files, in stored column order.
@@ -337,6 +339,33 @@ def quote_volatility_features_query(spark: SparkSession, base_dir: str) -> DataF
     return quote_volatility_features(quotes(spark, base_dir))
 
 
+PROFILE_SCHEMA = "Ticker string, Sector string, Industry string, Country string, MarketCap double"
+
+
+def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ticker profiles from a screener's comma-separated files with a header line."""
+    return read_delimited(spark, path, PROFILE_SCHEMA)
+
+
+def sector_volatility(q: DataFrame, p: DataFrame) -> DataFrame:
+    """Per sector and month: the deviation of all its companies' day-to-day returns.
+
+    A return compares a symbol's daily price with that of its previous day
+    present and belongs to the later day; returns that are no finite numbers
+    are left out. A symbol counts once for each different sector of its
+    profiles (null is one), and not at all without a profile.
+    """
+    before = F.lag("base_price").over(Window.partitionBy("base_symbol").orderBy("date"))
+    change = F.try_divide(F.col("base_price"), before) - 1
+    returns = daily_base_price(q).select(
+        "base_symbol", F.trunc("date", "month").alias("month"), change.alias("change")
+    ).where(F.abs("change") < float("inf"))
+    sectors = p.select(F.col("Ticker").alias("base_symbol"), "Sector").distinct()
+    return returns.join(sectors, "base_symbol").groupBy("Sector", "month").agg(
+        F.count_distinct("base_symbol").alias("n_symbols"), F.count("*").alias("n_returns"),
+        F.stddev_samp("change").alias("volatility"))
+
+
 def _indicator_name(prefix: str, value) -> str:
     text = "null" if value is None else re.sub(r"[^0-9A-Za-z]+", "_", str(value)).strip("_").lower()
     return f"{prefix}_{text or 'blank'}"

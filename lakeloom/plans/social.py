@@ -11,6 +11,8 @@ file contributes ``|items|`` pairs to each of its groups.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,10 +59,21 @@ def read_walls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_walls_json(spark: SparkSession, paths) -> DataFrame:
     """Wall files as JSON (one document per file), with their path as ``file_key``."""
-    df = spark.read.schema(WALL_SCHEMA).json(paths, multiLine=True)
+    df = spark.read.schema(WALL_SCHEMA).json(paths, multiLine=True, recursiveFileLookup=True)
     return df.withColumn("file_key", F.col("_metadata.file_path"))
 
 
+def _below(path: Column, root: str) -> Column:
+    """The part of a file's path below the folder ``root``."""
+    return F.substring_index(path, re.sub(r"^\w+:(//[^/]*)?", "", root.rstrip("/")) + "/", -1)
+
+
+def read_wall_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All wall files below ``root``; ``file_key`` is the path from there."""
+    path = F.url_decode(F.replace("file_key", F.lit("+"), F.lit("%2B")))
+    return read_walls_json(spark, root).withColumn("file_key", _below(path, root))
+
+
 # --------------------------------------------------------------------------- pairs and posts
 
 def group_post_pairs(walls: DataFrame) -> DataFrame:
@@ -100,6 +113,42 @@ def _posts(spark, base_dir):
     return posts(read_walls(spark, base_dir))
 
 
+# --------------------------------------------------------------------------- history of posts
+
+def snapshot_time(file_key: Column) -> Column:
+    """When a wall file was taken, from the end of its folder's name (UTC); null without a valid time."""
+    stamp = F.regexp_extract(F.substring_index(file_key, "/", 1), r"-(\d{4}(-\d\d){5}-\d{6})\z", 1)
+    return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyy-MM-dd-HH-mm-ss-SSSSSSX"))
+
+
+def undated_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_key`` of the files below ``root`` that :func:`post_history` cannot place in time; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return files.select(_below(F.col("path"), root).alias("file_key")).where(snapshot_time(F.col("file_key")).isNull())
+
+
+def post_history(walls: DataFrame) -> DataFrame:
+    """Every post followed through the snapshots, whatever order they are read in.
+
+    Returns when a post was first and last seen and in how many files, its
+    latest date, text and counters, and the likes gained in between. Files
+    without a valid time and elements without owner or id are left out.
+    """
+    seen = walls.select("file_key", snapshot_time(F.col("file_key")).alias("time"),
+                        F.posexplode("items").alias("place", "i")).where(
+        "time IS NOT NULL AND i.owner_id IS NOT NULL AND i.id IS NOT NULL")
+    order = ("time", "file_key", "place")
+    counters = [F.col(f"i.{name}.count").alias(name) for name in (*METRICS, "views")]
+    posts = seen.groupBy("i.owner_id", F.col("i.id").alias("post_id")).agg(
+        F.min(F.struct(*order, F.col("i.likes.count").alias("likes"))).alias("first"),
+        F.max(F.struct(*order, "i.date", "i.text", *counters)).alias("last"),
+        F.count_distinct("file_key").alias("n_files"))
+    return posts.select(
+        "owner_id", "post_id", F.col("first.time").alias("first_seen"), F.col("last.time").alias("last_seen"), "n_files",
+        F.timestamp_seconds("last.date").alias("date"), "last.text", *[f"last.{c}" for c in (*METRICS, "views")],
+        (F.col("last.likes") - F.col("first.likes")).alias("likes_gained"))
+
+
 # --------------------------------------------------------------------------- pair reports
 
 def posts_per_group(walls: DataFrame) -> DataFrame:

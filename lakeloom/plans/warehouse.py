@@ -63,27 +63,30 @@ HEADER_COLUMNS = ("head", "ts", "service", "event_type", "event_code", "message"
 POD_COLUMNS = ("img", "hub", "host")
 
 
-def parse_log_lines(raw: DataFrame, columns: Sequence[str] = HEADER_COLUMNS + POD_COLUMNS) -> DataFrame:
+def parse_log_lines(raw: DataFrame, columns: Sequence[str] = HEADER_COLUMNS + POD_COLUMNS,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Header fields, message and pod metadata of every raw record (repeats kept).
 
     Only ``columns`` are built; without pod columns the pod text is not read.
+    The raw columns ``keep`` are passed on.
     """
     header = logs.header_fields(F.col("log"))
     pod = logs.pod_metadata(F.col("kubernetes"))
-    return project_once(raw, [(pod if name in POD_COLUMNS else header)[name].alias(name) for name in columns])
+    return project_once(raw, [*[(pod if name in POD_COLUMNS else header)[name].alias(name) for name in columns],
+                              *map(F.col, keep)])
 
 
 def activity_facts(raw: DataFrame, include_shadowed: bool = False, observation: Observation | None = None,
-                   columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = FACT_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """The logs fact table: one row per raw record that describes a user activity.
 
     Records are kept when their event code has an activity rule and the rule
     finds a non-empty login. With ``observation``, the counts of records
     rejected for each reason are collected while the facts are computed. Only
-    ``columns`` are built and returned.
+    ``columns`` are built and returned, after them the raw columns ``keep``.
     """
     parts = {"event_code", "message", *("ts" if c == "timestamp" else c for c in columns if c not in ("log", "login"))}
-    parsed = parse_log_lines(raw, [c for c in HEADER_COLUMNS + POD_COLUMNS if c in parts])
+    parsed = parse_log_lines(raw, [c for c in HEADER_COLUMNS + POD_COLUMNS if c in parts], keep)
     rule = activity.classify(F.col("event_code"), F.col("message"), include_shadowed)
     # The login filter below stays above the classification instead of
     # receiving a copy of it.
@@ -93,6 +96,7 @@ def activity_facts(raw: DataFrame, include_shadowed: bool = False, observation:
         F.col("event_code"),
         rule["log"].alias("log"),
         rule["login"].alias("login"),
+        *map(F.col, keep),
     ])
     if observation is not None:
         known = F.col("event_code").isin(activity.known_codes(include_shadowed))
@@ -107,7 +111,7 @@ def activity_facts(raw: DataFrame, include_shadowed: bool = False, observation:
     return (
         classified.filter(F.col("login") != "")
         .withColumn("event_code", F.col("event_code").cast("int"))
-        .select(*columns)
+        .select(*columns, *keep)
     )
 
 

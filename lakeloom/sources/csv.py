@@ -55,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
     return _text_columns(stored, r"\A\\{2,}N\z", lambda c: F.substring(c, 2, 1 << 30))
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
                    header: bool = True) -> DataFrame:
     """Plain comma or tab files, with or without a header line."""
     return spark.read.schema(schema).csv(path, sep=sep, header=header)
