@@ -138,6 +138,7 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
     of its member, with places inside a member that holds several counted once.
     """
     view, at, gap, reason = memoryview(data), 0, None, ""
+    member_at = version_at = 0  # next candidates after a gap's start, searched again only once passed
     while at < len(data):
         found, end, problem = [], at, "no record starts here"
         if data[at:at + 3] == GZIP_START:
@@ -166,9 +167,13 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
             continue
         if gap is None:
             gap, reason = at, problem
-        member = data.find(GZIP_START, at + 1)
-        version = VERSION.search(data, at + 1)
-        at = min(x for x in (member if member >= 0 else len(data), version.start() if version else len(data)))
+        if member_at <= at:
+            member_at = data.find(GZIP_START, at + 1)
+            member_at = len(data) if member_at < 0 else member_at
+        if version_at <= at:
+            version = VERSION.search(data, at + 1)
+            version_at = version.start() if version else len(data)
+        at = min(member_at, version_at)
     if gap is not None:
         yield gap, len(data), reason, {}, None
 
