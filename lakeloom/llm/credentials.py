@@ -24,6 +24,9 @@ from lakeloom.sources.tables import read_table
 # A stretch of 12 or more key characters; (?=...) asks for a digit in it.
 CANDIDATE = r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*+[0-9])[\w+/=-]{12,}+"
 ASSIGNED = r"(?i)(pass(word|wd)?|secret|token|api_?key)\W*[=:]\W*$"
+NEAR = 100  # characters of the surroundings that are looked at
+FIRST_WORD = r"^[^\p{L}\p{N}_]*([\p{L}\p{N}_]+)"
+LAST_WORD = r"([\p{L}\p{N}_]+)[^\p{L}\p{N}_]*$"
 # Forms that settle what a finding is.
 SECRET_FORMS = (r"^(AKIA|ASIA)[0-9A-Z]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36}$", r"^xox[abprs]-[0-9A-Za-z-]{10,}$",
                 r"^sk_live_[0-9A-Za-z]{16,}$")
@@ -37,20 +40,32 @@ def candidates(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``path``; null texts have none.
     ``name=value`` tokens count as the value, with the name as part of the word
-    before.
+    before. A token without blanks, such as a line of JSON, may hold many
+    candidates; their neighbours are then the words next to them inside it.
     """
     spaced = F.split(F.regexp_replace("text", r"(?i)(pass(?:word|wd)?|secret|token|api_?key)([=:])", "$1$2 "), r"\s+")
     words = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", spaced.alias("words"))
     near = F.transform("words", lambda w, i: F.struct(
-        i.alias("word"), w.alias("token"), F.when(i > 0, F.get("words", i - 1)).alias("before"),
-        F.when(i > 1, F.get("words", i - 2)).alias("earlier"), F.get("words", i + 1).alias("after")))
-    found = words.select("doc_id", "path", F.inline(F.filter(near, lambda s: s["token"].rlike(CANDIDATE))))
-    lead = F.concat_ws(" ", "earlier", "before", F.regexp_extract("token", r"^\W*", 0))
-    return found.select("doc_id", "word", F.coalesce("path", F.lit("")).alias("path"),
-                        F.regexp_extract("token", CANDIDATE, 0).alias("candidate"),
-                        F.lower(F.coalesce("before", F.lit(""))).alias("before"),
-                        F.lower(F.coalesce("after", F.lit(""))).alias("after"),
-                        F.rtrim(lead).rlike(ASSIGNED).cast("double").alias("assigned"))
+        i.alias("word"), w.alias("token"), _end(F.when(i > 0, F.get("words", i - 1))).alias("before"),
+        _end(F.when(i > 1, F.get("words", i - 2))).alias("earlier"), F.left(F.get("words", i + 1), F.lit(NEAR)).alias("after")))
+    tokens = words.select("doc_id", "path", F.inline(F.filter(near, lambda s: s["token"].rlike(CANDIDATE))))
+    around = ["doc_id", "path", "word", "earlier", "before", "after"]
+    parts = tokens.select(*around, F.regexp_extract_all("token", F.lit(CANDIDATE), 0).alias("found"),
+                          F.split("token", CANDIDATE, -1).alias("between"))
+    # What lies between two candidates of a token belongs to both, as does the other candidate.
+    each = parts.select(*around, F.inline(F.transform("found", lambda c, i: F.struct(
+        c.alias("candidate"),
+        _end(F.concat(F.coalesce(F.get("found", i - 1), F.lit("")), F.get("between", i))).alias("lead"),
+        F.left(F.concat(F.get("between", i + 1), F.coalesce(F.get("found", i + 1), F.lit(""))), F.lit(NEAR)).alias("trail")))))
+    inside = lambda side, pattern: F.nullif(F.regexp_extract(side, pattern, 1), F.lit(""))
+    return each.select("doc_id", "word", F.coalesce("path", F.lit("")).alias("path"), "candidate",
+                       F.lower(F.coalesce(inside("lead", LAST_WORD), "before", F.lit(""))).alias("before"),
+                       F.lower(F.coalesce(inside("trail", FIRST_WORD), "after", F.lit(""))).alias("after"),
+                       F.rtrim(F.concat_ws(" ", "earlier", "before", "lead")).rlike(ASSIGNED).cast("double").alias("assigned"))
+
+
+def _end(text: Column) -> Column:
+    return F.right(text, F.lit(NEAR))
 
 
 def dictionary(docs: DataFrame, least: int = 20) -> DataFrame:

@@ -1,6 +1,6 @@
 import hashlib
 
-from lakeloom.llm.credentials import find_secrets
+from lakeloom.llm.credentials import candidates, find_secrets
 
 
 def docs_with_keys(spark):
@@ -27,3 +27,15 @@ def test_odd_inputs(spark):
     assert find_secrets(docs.limit(0)).count() == 0
     same = docs.where("doc_id = 900")
     assert [r.secret_score for r in find_secrets(same.union(same)).collect()] == [1.0, 1.0]
+
+
+def test_every_key_of_a_token_is_a_candidate(spark):
+    # keys made up for the test
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(300)]
+    texts = [f'see {{"id":"order-20240101-0001","token":"{keys[0]}"}} there', ",".join(keys), f"{keys[1]} {keys[2]}"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, path string")
+    got = [[r for r in candidates(docs).collect() if r.doc_id == i] for i in range(3)]
+    assert [(r.candidate, r.before, r.after, r.assigned) for r in got[0]] == [
+        ("order-20240101-0001", "id", "token", 0.0), (keys[0], "token", "there", 1.0)]
+    assert [r.candidate for r in got[1]] == keys and got[1][5].before == keys[4] and got[1][5].after == keys[6]
+    assert [(r.candidate, r.word) for r in got[2]] == [(keys[1], 0), (keys[2], 1)]
