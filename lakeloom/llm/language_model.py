@@ -27,8 +27,8 @@ from pyspark.sql.window import Window
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
-DEPTH = 4
-SPLIT = 2  # nearest context bytes by which the tree is dealt out to tasks
+DEPTH = 6
+SPLIT = 3  # nearest context bytes by which the tree is dealt out to tasks
 BLOCK_BYTES = 32 << 20
 SLICE_BYTES = 1 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")

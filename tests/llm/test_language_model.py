@@ -75,3 +75,10 @@ def test_odd_inputs(spark):
     assert {round(r.bits_per_byte, 6) for r in alone} == {8.0} and {r.train_tokens for r in alone} == {0}
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
     assert language_model.word_key(b"x") < language_model.END
+
+
+def test_a_byte_six_places_back_decides(spark):
+    docs = spark.createDataFrame([(i, ("1same-x ", "2same-y ")[i % 2] * 5) for i in range(40)] + [(100, "1same-x"), (101, "1same-y")],
+                                 "doc_id int, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert score[100] > score[101] + 1
