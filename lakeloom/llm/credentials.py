@@ -1,6 +1,7 @@
 """Scanning texts for leaked credentials, with a random forest against false positives.
 
-Candidates are long tokens with a digit. A forest judges them by their length,
+Candidates are long tokens with a digit, and whatever is assigned to a name such
+as ``password``, of any length and with any characters. A forest judges them by their length,
 their changes between character classes, how much of them a dictionary of
 ordinary words covers, where the document came from, and the neighbouring
 words. It is trained on labelled findings; where none are at hand, findings
@@ -24,6 +25,14 @@ from lakeloom.sources.tables import read_table
 # A stretch of 12 or more key characters; (?=...) asks for a digit in it.
 CANDIDATE = r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*+[0-9])[\w+/=-]{12,}+"
 ASSIGNED = r"(?i)(pass(word|wd)?|secret|token|api_?key)\W*[=:]\W*$"
+# A name and its assignment, up to and with the opening quote; VALUE starts at the mark put behind it.
+NAMED = r"""(?i)(?:pass(?:word|wd)?|secret|token|api_?key)[^\w=:]*+[=:][=:>]*+\s*+(?:\\*+["'])?+(?=\S)"""
+MARK, BLANK = "\x01", "\x02"  # BLANK stands for a blank in a quoted value
+NEXT_NAME = r"""[&;,]["']?[\w.-]++["']?[=:]"""
+VALUE = "|".join([
+    r"""(?<=\\["']\x01)[^"'\\\x01]++""", r"""(?<="\x01)(?:[^"\\\x01]|\\.)++""", r"""(?<='\x01)(?:[^'\\\x01]|\\.)++""",
+    # Without quotes: up to the next name, a closing quote, or the marks that close the sentence.
+    rf"""(?<=\x01)(?<!["']\x01)(?!{NEXT_NAME})[^\x01](?:(?!{NEXT_NAME}|["'](?!\w)|[,;.)\]}}>]++$)[^\x01])*+"""])
 NEAR = 100  # characters of the surroundings that are looked at
 FIRST_WORD = r"^[^\p{L}\p{N}_]*([\p{L}\p{N}_]+)"
 LAST_WORD = r"([\p{L}\p{N}_]+)[^\p{L}\p{N}_]*$"
@@ -43,27 +52,39 @@ def candidates(docs: DataFrame) -> DataFrame:
     before. A token without blanks, such as a line of JSON, may hold many
     candidates; their neighbours are then the words next to them inside it.
     """
-    spaced = F.split(F.regexp_replace("text", r"(?i)(pass(?:word|wd)?|secret|token|api_?key)([=:])", "$1$2 "), r"\s+")
-    words = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", spaced.alias("words"))
+    marked = F.regexp_replace(F.translate("text", MARK + BLANK, "  "), NAMED, "$0" + MARK)
+    for quote in "\"'":  # a quoted value stays one word
+        marked = F.regexp_replace(
+            marked, rf"((?:{quote}\x01(?=[^{quote}\n]*+{quote})|\G(?!^))[^{quote}\s]*+) ", "$1" + BLANK)
+    spaced = F.split(F.regexp_replace(marked, r"(?i)(pass(?:word|wd)?|secret|token|api_?key)([=:])", "$1$2 "), r"\s+")
+    words = docs.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(NAMED)).select(
+        "doc_id", "path", spaced.alias("words"))
     near = F.transform("words", lambda w, i: F.struct(
         i.alias("word"), w.alias("token"), _end(F.when(i > 0, F.get("words", i - 1))).alias("before"),
         _end(F.when(i > 1, F.get("words", i - 2))).alias("earlier"), F.left(F.get("words", i + 1), F.lit(NEAR)).alias("after")))
-    tokens = words.select("doc_id", "path", F.inline(F.filter(near, lambda s: s["token"].rlike(CANDIDATE))))
+    tokens = words.select("doc_id", "path", F.inline(F.filter(near, lambda s: s["token"].rlike(CANDIDATE) | s["token"].contains(MARK))))
     around = ["doc_id", "path", "word", "earlier", "before", "after"]
-    parts = tokens.select(*around, F.regexp_extract_all("token", F.lit(CANDIDATE), 0).alias("found"),
-                          F.split("token", CANDIDATE, -1).alias("between"))
-    # What lies between two candidates of a token belongs to both, as does the other candidate.
-    each = parts.select(*around, F.inline(F.transform("found", lambda c, i: F.struct(
-        c.alias("candidate"),
-        _end(F.concat(F.coalesce(F.get("found", i - 1), F.lit("")), F.get("between", i))).alias("lead"),
-        F.left(F.concat(F.get("between", i + 1), F.coalesce(F.get("found", i + 1), F.lit(""))), F.lit(NEAR)).alias("trail")))))
+    parts = tokens.select(*around, *[column for name, pattern in (("keys", CANDIDATE), ("values", VALUE)) for column in (
+        F.regexp_extract_all("token", F.lit(pattern), 0).alias(name), F.split("token", pattern, -1).alias(f"around_{name}"))])
+    # A value that is a key as a whole is among the keys already.
+    values = F.filter(_with_sides("values", "around_values"), lambda s: ~s["candidate"].rlike(f"^{CANDIDATE}$"))
+    each = parts.select(*around, F.inline(F.concat(_with_sides("keys", "around_keys"), values)))
     inside = lambda side, pattern: F.nullif(F.regexp_extract(side, pattern, 1), F.lit(""))
-    return each.select("doc_id", "word", F.coalesce("path", F.lit("")).alias("path"), "candidate",
-                       F.lower(F.coalesce(inside("lead", LAST_WORD), "before", F.lit(""))).alias("before"),
-                       F.lower(F.coalesce(inside("trail", FIRST_WORD), "after", F.lit(""))).alias("after"),
+    plain = lambda text: F.translate(text, BLANK + MARK, " ")
+    return each.select("doc_id", "word", F.coalesce("path", F.lit("")).alias("path"), plain("candidate").alias("candidate"),
+                       F.lower(plain(F.coalesce(inside("lead", LAST_WORD), "before", F.lit("")))).alias("before"),
+                       F.lower(plain(F.coalesce(inside("trail", FIRST_WORD), "after", F.lit("")))).alias("after"),
                        F.rtrim(F.concat_ws(" ", "earlier", "before", "lead")).rlike(ASSIGNED).cast("double").alias("assigned"))
 
 
+def _with_sides(found: str, between: str) -> Column:
+    """Structs of each match and the text on both sides: what lies between two matches belongs to both, as does the other match."""
+    return F.transform(found, lambda c, i: F.struct(
+        c.alias("candidate"),
+        _end(F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(between, i))).alias("lead"),
+        F.left(F.concat(F.get(between, i + 1), F.coalesce(F.get(found, i + 1), F.lit(""))), F.lit(NEAR)).alias("trail")))
+
+
 def _end(text: Column) -> Column:
     return F.right(text, F.lit(NEAR))
 
@@ -91,10 +112,15 @@ def with_features(found: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def label_by_form() -> Column:
-    """1 for findings that can only be secrets, 0 for those that cannot be, else null."""
+    """1 for findings that can only be secrets, 0 for those that cannot be, else null.
+
+    Of assigned values that are no long keys, only ordinary words are labelled.
+    """
     is_any = lambda forms: reduce(or_, [F.col("candidate").rlike(f) for f in forms])
     named = (F.col("assigned") == 1) & F.col("candidate").rlike("[A-Za-z]") & (F.col("length") >= 16)
-    return F.when(is_any(SECRET_FORMS) | named, 1.0).when(is_any(HARMLESS_FORMS), 0.0)
+    long_key = F.col("candidate").rlike(f"^{CANDIDATE}$")
+    return F.when(is_any(SECRET_FORMS) | named & long_key, 1.0).when(
+        is_any(HARMLESS_FORMS) & long_key | (F.col("covered") == 1), 0.0)
 
 
 def judge(findings: DataFrame, labelled: DataFrame, trees: int = 40, most_rows: int = 50_000) -> DataFrame:

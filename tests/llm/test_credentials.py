@@ -39,3 +39,18 @@ def test_every_key_of_a_token_is_a_candidate(spark):
         ("order-20240101-0001", "id", "token", 0.0), (keys[0], "token", "there", 1.0)]
     assert [r.candidate for r in got[1]] == keys and got[1][5].before == keys[4] and got[1][5].after == keys[6]
     assert [(r.candidate, r.word) for r in got[2]] == [(keys[1], 0), (keys[2], 1)]
+
+
+def test_every_assigned_value_is_a_candidate(spark):
+    # passwords and keys made up for the test
+    cases = {
+        "so password=CorrectHorseBatteryStaple is": ["CorrectHorseBatteryStaple"], 'password = "Tr0ub4dor"': ["Tr0ub4dor"],
+        "password=p@ssW0rd!2024x": ["p@ssW0rd!2024x"], 'a Secret: "correct horse battery", yes': ["correct horse battery"],
+        "/in?token=a1&secret=b2&x=3": ["a1", "b2"], '{"passwd":"it\'s","n":1}': ["it's"], "(password: hunter2).": ["hunter2"],
+        "password=$ab!0123456789abcdef": ["$ab!0123456789abcdef", "0123456789abcdef"], 'password=""': [], "no password here": [],
+        r'{\"token\":\"xy\"}': ["xy"], "token = 0123456789abcdef,": ["0123456789abcdef"]}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(cases)], "doc_id int, text string, path string")
+    rows = candidates(docs).collect()
+    got = {t: sorted(r.candidate for r in rows if r.doc_id == i) for i, t in enumerate(cases)}
+    assert got == {t: sorted(c) for t, c in cases.items()}
+    assert all(r.assigned for r in rows if r.candidate != "0123456789abcdef")
