@@ -30,6 +30,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 SPACE = re.compile(r"\s")
 WORD = re.compile(r"[^\W\d_]+:?")
+TOKEN = re.compile(r"\S+")
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -99,26 +100,67 @@ def other_tokens(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple
             yield start, done
 
 
+def tokens_in_context(text: str, taken: list[tuple[int, int, int]], patterns: frozenset[str],
+                      last_words: frozenset[str]) -> Iterator[tuple[int, int]]:
+    """Tokens without a digit that no exact span touches and that follow a word directly, in one of ``patterns``.
+
+    ``last_words`` are the words right before the place of a pattern.
+    """
+    word, spans = "", iter([*taken, (len(text) + 1, 0, len(text) + 1)])
+    low, _, high = next(spans)
+    for m in TOKEN.finditer(text):
+        start, end = m.span()
+        while high <= start:
+            low, _, high = next(spans)
+        if end > low:
+            word = ""
+            continue
+        token = m[0]
+        if word in last_words and not DIGIT.search(token) and not patterns.isdisjoint(context(text, start, end)):
+            yield start, end
+        if token.isalpha():
+            word = token.lower()
+        elif any(map(str.isalnum, token)):
+            found = WORD.findall(token.lower())
+            word = found[-1] if found and not DIGIT.search(token) else ""
+
+
 SPAN = "struct<start: int, kind: int, end: int>"
 SCAN_SCHEMA = f"""doc_id bigint, spans array<{SPAN}>,
                   mentions array<struct<start: int, kind: int, end: int, value: string, patterns: array<string>>>"""
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(patterns: frozenset[str]):
+    """Scanner for exact spans, tokens with a digit, and whatever else stands in one of ``patterns``."""
     span = [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]
     mention = pa.struct([*span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
-    for batch in batches:
-        spans, mentions = [], []
-        for text in batch.column(1):
-            text = text.as_py() or ""
-            own = exact_spans(text)
-            others = [(a, -1, b) for a, b in other_tokens(text, own)]
-            spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
-            mentions.append([{"start": a, "kind": k, "end": b, "value": text[a:b], "patterns": context(text, a, b)}
-                             for a, k, b in own + others])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(spans, pa.list_(pa.struct(span))), pa.array(mentions, pa.list_(mention))],
-            names=["doc_id", "spans", "mentions"])
+    last_words = frozenset(p.split(" _")[0].split(" ")[-1] for p in patterns)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, mentions = [], []
+            for text in batch.column(1):
+                text = text.as_py() or ""
+                own = exact_spans(text)
+                others = [(a, -1, b) for a, b in other_tokens(text, own)]
+                if patterns:
+                    others += [(a, -1, b) for a, b in tokens_in_context(text, own, patterns, last_words)]
+                spans.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
+                mentions.append([{"start": a, "kind": k, "end": b, "value": text[a:b], "patterns": context(text, a, b)}
+                                 for a, k, b in own + others])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(spans, pa.list_(pa.struct(span))), pa.array(mentions, pa.list_(mention))],
+                names=["doc_id", "spans", "mentions"])
+
+    return scan
+
+
+def seed_patterns(texts: DataFrame, least_values: int) -> frozenset[str]:
+    """Patterns around at least ``least_values`` different exact finds of a kind."""
+    seeds = texts.mapInArrow(_scan(frozenset()), SCAN_SCHEMA).select(F.inline("mentions")).where("kind >= 0").select(
+        "kind", "value", F.explode("patterns").alias("pattern")).distinct()
+    return frozenset(r.pattern for r in seeds.groupBy("pattern", "kind").count().where(
+        F.col("count") >= least_values).select("pattern").distinct().collect())
 
 
 def trusted_patterns(mentions: DataFrame, rounds: int = 3, least_values: int = 5, trust: float = 0.8) -> DataFrame:
@@ -145,7 +187,7 @@ def trusted_patterns(mentions: DataFrame, rounds: int = 3, least_values: int = 5
     return patterns.where(F.col("trust") >= trust).select("pattern", "kind", "trust")
 
 
-def find_personal_data(docs: DataFrame, **options) -> DataFrame:
+def find_personal_data(docs: DataFrame, least_values: int = 5, **options) -> DataFrame:
     """``doc_id``, ``exact`` and ``spans`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Both are arrays of ``start``, ``kind`` (place in ``KINDS``) and ``end`` in
@@ -153,11 +195,13 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     those found by context. Null texts count as empty; repeated rows are
     returned as often as they occur; other columns are ignored.
     """
-    scanned = checkpointed(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_scan, SCAN_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    scanned = checkpointed(texts.mapInArrow(_scan(seed_patterns(texts, least_values)), SCAN_SCHEMA)
                            .withColumn("row", F.monotonically_increasing_id()))
     mentions = scanned.select("row", F.inline("mentions"))
     around = mentions.select("row", "start", "kind", "end", "value", F.explode("patterns").alias("pattern"))
-    trusted = trusted_patterns(around.select("value", "kind", "pattern"), **options).withColumnRenamed("kind", "likely")
+    trusted = trusted_patterns(around.select("value", "kind", "pattern"), least_values=least_values,
+                               **options).withColumnRenamed("kind", "likely")
     found = (around.where("kind < 0").join(trusted, "pattern").groupBy("row", "start", "end")
              .agg(F.max_by("likely", F.struct("trust", "likely")).alias("kind"))
              .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("found")))  # spans of one text

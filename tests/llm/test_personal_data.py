@@ -46,6 +46,19 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_finds_identifiers_without_a_digit(spark):
+    # addresses and contexts made up for the test
+    names = [a + b for a in "abcdefgh" for b in "klmno"]
+    rows = [(i, f"please write to {n}@corp.example today") for i, n in enumerate(names)]
+    rows += [(100, "please write to jane@localhost today"), (101, "please write to jane(at)corp(dot)example today")]
+    rows += [(200 + i, f"it was sent by {n}@corp.example again") for i, n in enumerate(names[:10])]
+    rows += [(300 + i, f"it was sent by {n}{n} again") for i, n in enumerate(names)]
+    got = {r.doc_id: [(s.start, KINDS[s.kind], s.end) for s in r.spans]
+           for r in find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[100] == [(16, "email", 30)] and got[101] == [(16, "email", 40)]
+    assert all(len(got[i]) == 1 for i in range(40)) and not any(got[300 + i] for i in range(40))
+
+
 def test_long_numbers_hold_no_address_and_stay_cheap():
     long = "1" * 500_000
     assert [m.span() for m in personal_data.IP.finditer(f"{long} 1.2.3.4")] == [(500_001, 500_008)]
