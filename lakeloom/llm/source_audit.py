@@ -1,12 +1,14 @@
 """How the wording of each source differs from the other sources of its language.
 
 Most words of a corpus come in few spellings, so texts are cut at white space
-only, and each task counts its chunks with the documents that hold them. Every
-chunk that occurs anywhere is split into terms once; its terms are then joined
-back to the counts. A term's documents follow from those of its chunks: as many
-as its most frequent chunk has at least, as all its chunks have together at
-most. Only where the two bounds lie on both sides of the threshold are document
-ids compared.
+only, and each task counts its chunks. The counts of a chunk from all tasks
+meet in one bucket, where every chunk that occurs anywhere is split into terms
+once; its terms are joined back to the counts and meet again in buckets of
+their own. Counts travel as packed column batches, one per task and bucket.
+
+A term counts when enough documents of a language hold it. Up to that number
+the documents themselves travel along, so a document that holds a term in
+several spellings counts once; beyond it a mark is enough.
 
 All probabilities are whole numbers of a thousand-millionth, so that results do
 not depend on the order of additions.
@@ -14,7 +16,8 @@ not depend on the order of additions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +28,28 @@ from pyspark.sql import functions as F
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+NO_TERM = r"[\x00-\x60\x7B-\x7F]+"  # of lower-cased text
 SLICE_BYTES = 32 << 20
-OUTPUT_ROWS = 50_000
+BUCKET_BYTES = 32 << 20
 SOURCES_PER_TILE = 512
+# Uses of a word in a language: whether enough documents hold it, their rows if not, and how often each source uses it.
+COUNTS = pa.schema([("word", pa.string()), ("lang", pa.string()), ("common", pa.bool_()), ("rows", pa.list_(pa.int64())),
+                    ("sources", pa.list_(pa.string())), ("uses", pa.list_(pa.int64()))])
+
+
+def starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
+def listed(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces whose texts take about ``size`` bytes; a longer text is a piece of its own."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy())
         start = 0
         while start < len(batch):
             done = ends[start - 1] if start else 0
@@ -45,57 +59,112 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = SLICE_BYT
 
 
 def count_chunks(batch: pa.RecordBatch, least_docs: int) -> pa.RecordBatch:
-    """Chunks of ``row``, ``text``, ``lang``, ``source`` per language: documents, their rows, and uses per source.
-
-    ``rows`` is left empty where ``least_docs`` or more documents hold the chunk.
-    """
+    """Counts of the chunks in ``row``, ``text``, ``lang`` and ``source``."""
     row, text, lang, source = batch.columns
     lists = pc.ascii_split_whitespace(text)
     chunks = lists.flatten().dictionary_encode()
     lang, source = lang.dictionary_encode(), source.dictionary_encode()
-    doc = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    size = max(1, len(chunks.dictionary))
-    pairs, uses = np.unique(doc * size + chunks.indices.to_numpy(zero_copy_only=False), return_counts=True)
-    doc, chunk = pairs // size, pairs % size
-    key = (lang.indices.to_numpy()[doc] * size + chunk) * len(source.dictionary) + source.indices.to_numpy()[doc]
-    order = np.argsort(key, kind="stable")
-    key, doc, uses = key[order], doc[order], uses[order]
-    by_source = np.flatnonzero(np.diff(key, prepend=-1))
-    sums = np.add.reduceat(uses, by_source) if len(uses) else uses
-    key, origin = key // max(1, len(source.dictionary)), key[by_source] % max(1, len(source.dictionary))
-    first = np.flatnonzero(np.diff(key, prepend=-1))
-    docs = np.diff(first, append=len(key))
-    few = docs < least_docs
-    rows = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(docs * few)), pa.int32()),
-                                    row.take(pa.array(doc[np.repeat(few, docs)])))
-    starts = pa.array(np.append(np.searchsorted(by_source, first), len(by_source)), pa.int32())
-    sources = pa.ListArray.from_arrays(starts, source.dictionary.take(pa.array(origin)))
+    width, docs = len(source.dictionary), len(batch)
+    groups, group = np.unique(lang.indices.to_numpy().astype(np.int64) * width + source.indices.to_numpy(), return_inverse=True)
+    key = chunks.indices.to_numpy().astype(np.int64)
+    key *= len(groups) * docs
+    key += np.repeat(group * docs + np.arange(docs), pc.list_value_length(lists).to_numpy())
+    key.sort()
+    pair = starts(key)  # a chunk in a document
+    doc, key = key[pair] % docs, key[pair] // docs
+    use = starts(key)  # a chunk in a source
+    uses, key = np.diff(np.append(pair, len(chunks))[np.append(use, len(pair))]), key[use]
+    origin = groups[key % len(groups)]
+    key = key // len(groups) * len(lang.dictionary) + origin // width
+    word = starts(key)
+    held = np.diff(np.append(use, len(pair))[np.append(word, len(use))])
+    few, per_word = held < least_docs, np.diff(word, append=len(use))
+    return pa.RecordBatch.from_arrays(
+        [chunks.dictionary.take(pa.array(key[word] // len(lang.dictionary))),
+         lang.dictionary.take(pa.array(key[word] % len(lang.dictionary))), pa.array(~few),
+         listed(row.take(pa.array(doc[np.repeat(few, held)])), held * few),
+         listed(source.dictionary.take(pa.array(origin % width)), per_word), listed(pa.array(uses), per_word)], schema=COUNTS)
+
+
+def merge(counts: pa.RecordBatch, least_docs: int) -> pa.RecordBatch:
+    """One row per word and language, with the documents and uses of all its rows."""
+    words, langs = counts["word"].dictionary_encode(), counts["lang"].dictionary_encode()
+    key, group = np.unique(words.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy(),
+                           return_inverse=True)
+
+    def spread(column: str) -> tuple[pa.Array, np.ndarray]:
+        """The values of all lists, and for each the place of its word."""
+        return counts[column].flatten(), np.repeat(group, pc.list_value_length(counts[column]).to_numpy())
+
+    rows, holder = spread("rows")
+    ids, row = np.unique(rows.to_numpy(), return_inverse=True)
+    pairs = np.unique(holder * max(1, len(ids)) + row)
+    holder, row = pairs // max(1, len(ids)), pairs % max(1, len(ids))
+    held = np.bincount(holder, minlength=len(key))
+    few = (held < least_docs) & (np.bincount(group[counts["common"].to_numpy(zero_copy_only=False)], minlength=len(key)) == 0)
+    names, user = spread("sources")
+    names = names.dictionary_encode()
+    user = user * max(1, len(names.dictionary)) + names.indices.to_numpy()
+    order = np.argsort(user, kind="stable")
+    use = starts(user[order])
+    uses = np.add.reduceat(counts["uses"].flatten().to_numpy()[order], use) if len(use) else use
+    user = user[order][use]
+    per_word = np.bincount(user // max(1, len(names.dictionary)), minlength=len(key))
     return pa.RecordBatch.from_arrays(
-        [chunks.dictionary.take(pa.array(key[first] % size)), lang.dictionary.take(pa.array(key[first] // size)),
-         pa.array(docs, pa.int32()), rows, sources, pa.ListArray.from_arrays(starts, pa.array(sums, pa.int32()))],
-        names=["chunk", "lang", "docs", "rows", "sources", "uses"])
+        [words.dictionary.take(pa.array(key // max(1, len(langs.dictionary)))),
+         langs.dictionary.take(pa.array(key % max(1, len(langs.dictionary)))), pa.array(~few),
+         listed(pa.array(ids[row[few[holder]]]), held * few),
+         listed(names.dictionary.take(pa.array(user % max(1, len(names.dictionary)))), per_word),
+         listed(pa.array(uses), per_word)], schema=COUNTS)
+
+
+def split_terms(counts: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of chunks as rows of their terms; each different chunk is split once."""
+    chunks = counts["word"].dictionary_encode()
+    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(chunks.dictionary), NO_TERM, " ")).take(chunks.indices)
+    terms = lists.flatten()
+    joined = counts.take(pa.array(np.repeat(np.arange(len(counts)), pc.list_value_length(lists).to_numpy())))
+    return joined.set_column(0, "word", terms).filter(pc.not_equal(terms, ""))
+
+
+def packed(counts: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """``counts`` as one row per bucket of words."""
+    bucket = np.fromiter(map(zlib.crc32, counts["word"].cast(pa.binary()).to_pylist()), np.int64, len(counts)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    first = starts(bucket[order])
+    counts = counts.take(pa.array(order))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[order][first], pa.int32()),
+         pa.array([counts.slice(a, b - a).serialize().to_pybytes() for a, b in zip(first, np.append(first[1:], len(order)))],
+                  pa.binary())], names=["bucket", "counts"])
 
 
-def chunk_counts(docs: DataFrame, least_docs: int) -> DataFrame:
+def merged(counts: DataFrame, buckets: int, least_docs: int, then: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """``then`` of the merged counts of each bucket; a task handles one bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, 1):
-            counted = count_chunks(piece, least_docs)
-            for start in range(0, len(counted), OUTPUT_ROWS):
-                yield counted.slice(start, OUTPUT_ROWS)
+        parts = [pa.ipc.read_record_batch(part.as_buffer(), COUNTS) for batch in batches for part in batch["counts"]]
+        if parts:
+            yield then(merge(pa.concat_batches(parts), least_docs))
+
+    return counts.repartitionById(buckets, "bucket").mapInArrow(run, schema)
+
 
-    return docs.select(F.monotonically_increasing_id().alias("row"), "text", "lang", "source").mapInArrow(
-        run, "chunk string, lang string, docs int, rows array<bigint>, sources array<string>, uses array<int>")
+def term_counts(docs: DataFrame, buckets: int, least_docs: int) -> DataFrame:
+    """``lang``, ``term``, ``sources`` that use it and their ``uses``, for terms in at least ``least_docs`` documents."""
+    pieces = "bucket int, counts binary"
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, 1):
+            yield packed(count_chunks(piece, least_docs), buckets)
+
+    def frequent(counts: pa.RecordBatch) -> pa.RecordBatch:
+        kept = counts.filter(counts["common"])
+        return pa.RecordBatch.from_arrays([kept[c] for c in ("lang", "word", "sources", "uses")],
+                                          names=["lang", "term", "sources", "uses"])
 
-def frequent_terms(found: DataFrame, least_docs: int) -> DataFrame:
-    """``lang`` and ``term`` of the terms that stand in at least ``least_docs`` documents of a language."""
-    bounds = (found.groupBy("chunk", "lang", "term").agg(F.sum("docs").alias("docs")).groupBy("lang", "term")
-              .agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= least_docs))
-    bounds = checkpointed(bounds)
-    open_terms = bounds.where(F.col("least") < least_docs).select("lang", "term")
-    settled = (found.join(open_terms, ["lang", "term"]).select("lang", "term", F.explode("rows").alias("row")).distinct()
-               .groupBy("lang", "term").count().where(F.col("count") >= least_docs))
-    return bounds.where(F.col("least") >= least_docs).select("lang", "term").union(settled.select("lang", "term"))
+    chunks = docs.select(F.monotonically_increasing_id().alias("row"), "text", "lang", "source").mapInArrow(count, pieces)
+    terms = merged(chunks, buckets, least_docs, lambda c: packed(merge(split_terms(c), least_docs), buckets), pieces)
+    return merged(terms, buckets, least_docs, frequent, "lang string, term string, sources array<string>, uses array<bigint>")
 
 
 def share(count, total, terms):
@@ -105,18 +174,8 @@ def share(count, total, terms):
                                 (total + 2 * terms).cast(wide))).cast("bigint")
 
 
-def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
-    """``lang``, ``source``, ``term`` and ``n`` (occurrences) of the frequent terms that a source uses."""
-    counts = checkpointed(chunk_counts(docs, least_docs))
-    lowered = F.translate("chunk", UPPER, LOWER)
-    terms = (counts.select("chunk").distinct()
-             .select("chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-             .groupBy("chunk", "term").agg(F.count("*").alias("times")))
-    found = checkpointed(counts.join(terms, "chunk"))
-    kept = frequent_terms(found, least_docs)
-    used = found.select("lang", "term", "times", F.inline(F.arrays_zip("sources", "uses"))).groupBy(
-        "lang", F.col("sources").alias("source"), "term").agg(F.sum(F.col("uses").cast("bigint") * F.col("times")).alias("n"))
-    return checkpointed(used.join(kept, ["lang", "term"]))
+def divergence(p, q):
+    return F.call_function("div", (p - q) * (p - q), p + q)
 
 
 def audit_sources(docs: DataFrame, least_docs: int = 10, most_terms: int = 10) -> DataFrame:
@@ -134,54 +193,52 @@ def audit_sources(docs: DataFrame, least_docs: int = 10, most_terms: int = 10) -
     greatest value; of terms, the first ``most_terms`` are returned.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    used = term_counts(docs, least_docs)
-    kept = used.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    sizes = checkpointed(docs.groupBy("lang", "source").agg(F.sum(F.octet_length("text")).alias("bytes")))
+    size = sizes.agg(F.sum("bytes")).first()[0] or 0
+    buckets = max(-(-size // BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    used = checkpointed(term_counts(docs, buckets, least_docs))
+    uses = used.select("lang", "term", F.aggregate("uses", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("lang_n"),
+                       F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("uses").alias("n"))))
+    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    langs = used.groupBy("lang").agg(F.count("*").alias("terms")).join(
+        totals.groupBy("lang").agg(F.sum("total").alias("lang_total")), "lang")
     groups = checkpointed(
-        docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
-        .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms"),
-                F.coalesce("lang_total", F.lit(0)).alias("lang_total"),
-                (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("place")))
-    shares = used.join(groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
-    gap = F.col("p") - F.col("q")
-    telling = (shares.join(kept, ["lang", "term"]).withColumn("q", share(F.col("lang_n"), F.col("lang_total"), F.col("terms")))
-               .where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-                                      F.call_function("div", gap * gap, F.col("p") + F.col("q")).alias("value")))
+        sizes.select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1))
+    telling = (uses.join(groups, ["lang", "source"])
+               .withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
+               .withColumn("q", share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))).where("p > q")
+               .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
+                       divergence(F.col("p"), F.col("q")).alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return (source_distances(shares, groups).withColumn("rank", F.row_number().over(order))
+    return (source_distances(used, groups).withColumn("rank", F.row_number().over(order))
             .union(telling.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_terms)))
 
 
-def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
+def source_distances(used: DataFrame, groups: DataFrame) -> DataFrame:
     """Summed divergence of every two sources of a language.
 
-    A term's probabilities in all sources of the language form a vector; tasks
-    compare its parts with each other and add up the results, a tile of
+    The probabilities of a term in all sources of its language form a vector;
+    tasks compare its parts with each other and add up the results, a tile of
     ``SOURCES_PER_TILE`` sources against all at a time.
     """
-    absent = groups.where("terms > 0").groupBy("lang").agg(F.array_sort(F.collect_list(F.struct(
-        "place", share(F.lit(0), F.col("total"), F.col("terms")).alias("p")))).alias("absent"))
-    tiles = F.explode(F.sequence(F.lit(0), F.floor((F.size("absent") - 1) / SOURCES_PER_TILE).cast("int")))
-    vectors = (shares.groupBy("lang", "term").agg(F.collect_list(F.struct("place", "p")).alias("present"))
-               .join(absent, "lang").select("lang", tiles.alias("tile"), "present.place", "present.p",
-                                            F.col("absent.p").alias("absent")))
+    profiles = groups.where("terms > 0").groupBy("lang", "terms").agg(
+        F.array_sort(F.collect_list(F.struct("source", "total"))).alias("all"))
+    tiles = F.explode(F.sequence(F.lit(0), F.floor((F.size("all") - 1) / SOURCES_PER_TILE).cast("int")))
+    places = F.transform("sources", lambda s: F.array_position("all.source", s).cast("int") - 1)
+    vectors = used.join(profiles, "lang").select("lang", tiles.alias("tile"), "terms", F.col("all.total").alias("totals"),
+                                                 places.alias("places"), "uses")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
-            for lang, tile, places, present, p in zip(*(c.to_pylist() for c in batch.columns[:2]),
-                                                      *(map(lambda v: v.values.to_numpy(), c) for c in batch.columns[2:])):
-                p = p.copy()
-                p[places] = present
-                own = p[tile * SOURCES_PER_TILE:(tile + 1) * SOURCES_PER_TILE, None]
-                gap = own - p
-                gap *= gap
-                gap //= own + p
-                if (lang, tile) in sums:
-                    sums[lang, tile] += gap
-                else:
-                    sums[lang, tile] = gap
+            for lang, tile in {*zip(batch["lang"].to_pylist(), batch["tile"].to_pylist())}:
+                own = batch.filter(pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["tile"], tile)))
+                totals = own["totals"][0].values.to_numpy()
+                lines = max(1, (1 << 20) // len(totals))
+                for at in range(0, len(own), lines):
+                    total = distances(own.slice(at, lines), totals, tile * SOURCES_PER_TILE)
+                    sums[lang, tile] = sums[lang, tile] + total if (lang, tile) in sums else total
         for (lang, tile), total in sums.items():
             for i, line in enumerate(total):
                 yield pa.RecordBatch.from_arrays(
@@ -196,6 +253,20 @@ def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
             .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
 
 
+def distances(terms: pa.RecordBatch, totals: np.ndarray, start: int) -> np.ndarray:
+    """Divergences of the sources from ``start`` on and all sources, summed over ``terms`` of one language."""
+    count = np.zeros((len(terms), len(totals)), np.int64)
+    lengths = pc.list_value_length(terms["places"]).to_numpy()
+    count[np.repeat(np.arange(len(terms)), lengths), terms["places"].flatten().to_numpy()] = terms["uses"].flatten().to_numpy()
+    # 10 ** 9 * (count + 2) / size, in two steps that stay within 64 bits
+    size = totals + 2 * terms["terms"][0].as_py()
+    whole, rest = np.divmod((count + 2) * 10 ** 4, size)
+    whole, rest = whole * 10 ** 5, rest * 10 ** 5
+    p = 1 + whole + rest // size
+    return np.stack([((own - p) ** 2 // (own + p)).sum(axis=0)
+                     for own in (p[:, i, None] for i in range(start, min(start + SOURCES_PER_TILE, len(totals))))])
+
+
 def source_audit_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that tell a source apart."""
     return audit_sources(read_table(spark, base_dir, "documents"))
