@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeloom.session import checkpointed
+
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` with a 1-based ``rank`` column.
@@ -50,21 +52,23 @@ def profile_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 1_000
 def profile_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count, most frequent value and its frequency per text column.
 
-    One scan: the columns are unpivoted into ``(column, value)`` pairs and
-    counted per pair (partially aggregated, so a value repeated across a
-    third of the rows costs one partial row per task), then summarised per
-    column. The top value breaks ties by the greater value.
+    The columns are unpivoted into ``(column, value)`` pairs and counted by the
+    value's MD5, so that long texts are not shuffled. A second scan looks up
+    the most frequent values. Each task keeps the greatest of them per column,
+    which also breaks ties.
     """
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
-    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
-    present = F.col("value").isNotNull()
-    return counts.groupBy("column").agg(
-        F.coalesce(F.sum(F.when(present, F.col("freq"))), F.lit(0)).cast("bigint").alias("count"),
-        F.count("value").alias("distinct"),
-        F.max_by("value", F.struct(F.when(present, F.col("freq")), F.col("value"))).alias("top"),
-        F.max(F.when(present, F.col("freq"))).alias("top_freq"),
-    )
+    pairs = pairs.withColumn("digest", F.unhex(F.md5("value")))
+    counts = checkpointed(pairs.groupBy("column", "digest").agg(F.count(F.lit(1)).alias("freq")))
+    known = counts.where("digest IS NOT NULL")
+    summary = checkpointed(counts.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("digest").isNotNull(), F.col("freq"))), F.lit(0)).cast("bigint").alias("count"),
+        F.count("digest").alias("distinct"),
+        F.max(F.when(F.col("digest").isNotNull(), F.col("freq"))).alias("top_freq")))
+    most = known.join(summary.select("column", F.col("top_freq").alias("freq")), ["column", "freq"]).select("column", "digest")
+    top = pairs.join(most, ["column", "digest"], "left_semi").groupBy("column").agg(F.max("value").alias("top"))
+    return summary.join(top, "column", "left").select("column", "count", "distinct", "top", "top_freq")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

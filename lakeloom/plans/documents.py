@@ -8,6 +8,7 @@ insert with unique ids → content hash plus anti join.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Sequence
 
@@ -17,8 +18,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeloom.functions.text import split_ws
+from lakeloom.operators.nested import expand_struct
 from lakeloom.operators.relational import top_n
 from lakeloom.session import shared_dir
+from lakeloom.sinks.tables import overwrite_table
 from lakeloom.sources.tables import read_table, table_path
 
 EMPLOYMENT = T.StructType([
@@ -100,9 +103,20 @@ def staff_collection_load_query(spark: SparkSession, base_dir: str) -> DataFrame
 
 # --------------------------------------------------------------------------- queries
 
+@functools.cache
+def _folding() -> dict[str, str]:
+    """What ``str.casefold`` makes of each letter that it changes."""
+    return {c: c.casefold() for c in map(chr, range(0x110000)) if c.casefold() != c}
+
+
 def _fold(token: Column) -> Column:
-    """Lower case with the letters that have two small forms made one, as ``str.casefold`` does."""
-    return F.replace(F.translate(F.lower(token), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    """``token`` as ``str.casefold`` returns it."""
+    one = {c: f for c, f in _folding().items() if len(f) == 1}
+    more = {c: f for c, f in _folding().items() if len(f) > 1}
+    spelt = F.create_map(*(F.lit(x) for pair in more.items() for x in pair))
+    letters = F.transform(F.split(token, ""), lambda c: F.coalesce(spelt[c], c))
+    return F.translate(F.when(token.rlike(f"[{''.join(more)}]"), F.array_join(letters, "")).otherwise(token),
+                       "".join(one), "".join(one.values()))
 
 
 def name_tokens(name: Column) -> Column:
@@ -181,6 +195,17 @@ def staff_course_lookup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return course_lookup(read_staff(spark, base_dir), read_table(spark, base_dir, "course_links"))
 
 
+def comparable_name(name: Column) -> Column:
+    """A name without regard to case and spacing."""
+    return _fold(F.array_join(split_ws(name), " "))
+
+
+def name_owners(docs: DataFrame) -> DataFrame:
+    """Smallest and largest staff Id per comparable ``name``; they differ where several people share it."""
+    return docs.where("Id IS NOT NULL AND FullName IS NOT NULL").groupBy(comparable_name(F.col("FullName")).alias("name")).agg(
+        F.min("Id").alias("first_id"), F.max("Id").alias("last_id"))
+
+
 def match_courses(docs: DataFrame, courses: DataFrame) -> DataFrame:
     """Every course link with the staff member it belongs to and how that was found.
 
@@ -188,15 +213,10 @@ def match_courses(docs: DataFrame, courses: DataFrame) -> DataFrame:
     decides, whatever its case and spacing: one staff Id of that name gets the
     link (``name``), several leave it ``ambiguous``, none ``unknown``.
     """
-    name = _fold(F.array_join(split_ws(F.col("FullName")), " "))
-    staff = docs.where("Id IS NOT NULL").select(F.col("Id").alias("known_id"), name.alias("name")).distinct()
-    ids = staff.select("known_id").distinct()
-    # The two ends are enough to tell one Id from several.
-    names = staff.where("name IS NOT NULL").groupBy("name").agg(
-        F.min("known_id").alias("first_id"), F.max("known_id").alias("last_id"))
+    ids = docs.where("Id IS NOT NULL").select(F.col("Id").alias("known_id")).distinct()
     single = F.col("first_id") == F.col("last_id")
-    return (courses.withColumn("name", name).join(ids, F.col("Id") == F.col("known_id"), "left")
-            .join(names, "name", "left")
+    return (courses.withColumn("name", comparable_name(F.col("FullName"))).join(ids, F.col("Id") == F.col("known_id"), "left")
+            .join(name_owners(docs), "name", "left")
             .select("Id", "FullName", "Course",
                     F.coalesce("known_id", F.when(single, F.col("first_id"))).alias("staff_id"),
                     F.when(F.col("known_id").isNotNull(), "id").when(single, "name")
@@ -234,6 +254,43 @@ def read_timetable_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TIMETABLE_SCHEMA).json(path, multiLine=True)
 
 
+def event_time(column: str) -> Column:
+    """Local event time ``yyyy-MM-ddTHH:mm:ss`` as a timestamp; null if unreadable."""
+    return F.when(F.col(column).rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), F.col(column)).try_cast("timestamp_ntz")
+
+
+def employments(docs: DataFrame) -> DataFrame:
+    """One row per employment: ``Id`` and ``FullName`` of the person, ``Position``, ``Department`` and ``Rate``."""
+    held = distinct_documents(docs).select("Id", "FullName", F.explode("Employments").alias("employment"))
+    return expand_struct(held.where("employment IS NOT NULL"), "employment")
+
+
+def department_teaching_load(jobs: DataFrame, docs: DataFrame, t: DataFrame) -> DataFrame:
+    """Per department of ``jobs``: its staff, their summed rate, and the events and hours that they teach.
+
+    An event belongs to the one person whose name it gives, whatever the case
+    and spacing; names that several people share count for nobody. People with
+    several departments count in each of them. All-day events and events
+    without a readable duration are left out; identical rows are one event.
+    """
+    times = t.distinct().where("AllDay IS NOT TRUE").select(
+        comparable_name(F.col("EducatorsDisplayText")).alias("name"), event_time("Start").alias("start"), event_time("End").alias("end"))
+    taught = times.where(F.col("end") > F.col("start")).groupBy("name").agg(
+        F.count("*").alias("events"), F.sum(F.expr("timestampdiff(SECOND, start, end)")).alias("seconds"))
+    teachers = taught.join(name_owners(docs).where("first_id = last_id"), "name").select(F.col("first_id").alias("Id"), "events", "seconds")
+    people = jobs.groupBy("Department", "Id").agg(F.sum(F.coalesce("Rate", F.lit(0.0))).alias("rate"))
+    return people.join(teachers, "Id", "left").groupBy("Department").agg(
+        F.count("Id").alias("n_staff"), F.sum("rate").alias("total_rate"), F.coalesce(F.sum("events"), F.lit(0)).alias("n_events"),
+        (F.coalesce(F.sum("seconds"), F.lit(0)) / 3600).alias("hours"))
+
+
+def department_teaching_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Teaching load of every department; the employments are stored as a flat table."""
+    docs = read_staff(spark, base_dir)
+    jobs = overwrite_table(employments(docs), shared_dir(spark, "tables", "employments"))
+    return department_teaching_load(jobs, docs, read_timetable(spark, base_dir))
+
+
 def room_peak_load(t: DataFrame) -> DataFrame:
     """Per location: the most events running at once, when that first happens, and how long events overlap.
 
@@ -244,9 +301,7 @@ def room_peak_load(t: DataFrame) -> DataFrame:
     Starts and ends are added up over time. A running total per day comes
     first, then one within each day, so no task needs all events of a room.
     """
-    room = F.col("LocationsDisplayText")
-    start, end = (F.when(F.col(c).rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), F.col(c)).try_cast("timestamp_ntz")
-                  for c in ("Start", "End"))
+    room, (start, end) = F.col("LocationsDisplayText"), map(event_time, ("Start", "End"))
     events = t.distinct().select(room, start.alias("start"), end.alias("end")).where(room.isNotNull() & F.expr("end > start"))
     changes = events.select(room, F.inline(F.array(*[
         F.struct(F.col(c).alias("time"), F.lit(n).alias("change")) for c, n in (("start", 1), ("end", -1))])))
@@ -293,6 +348,21 @@ def busiest_timetable_slots_query(spark: SparkSession, base_dir: str) -> DataFra
 
 # --------------------------------------------------------------------------- SQL statements of the results
 
+DEPARTMENT_TEACHING_LOAD_SQL = r"""
+WITH docs AS (SELECT DISTINCT Id, FullName, Employments FROM staff_records),
+     jobs AS (SELECT Id, e.Department AS Department, e.Rate AS Rate FROM (SELECT Id, unnest(Employments) AS e FROM docs) WHERE e IS NOT NULL),
+     owners AS (SELECT lower(trim(regexp_replace(FullName, '\s+', ' ', 'g'))) AS name, min(Id) AS Id
+                FROM docs GROUP BY 1 HAVING count(DISTINCT Id) = 1),
+     events AS (SELECT lower(trim(regexp_replace(EducatorsDisplayText, '\s+', ' ', 'g'))) AS name,
+                       date_diff('second', try_strptime("Start", '%Y-%m-%dT%H:%M:%S'), try_strptime("End", '%Y-%m-%dT%H:%M:%S')) AS seconds
+                FROM (SELECT DISTINCT * FROM timetable_slots) WHERE AllDay IS NOT TRUE),
+     taught AS (SELECT Id, count(*) AS n, sum(seconds) AS s FROM events JOIN owners USING (name) WHERE seconds > 0 GROUP BY Id),
+     people AS (SELECT Department, Id, sum(coalesce(Rate, 0)) AS rate FROM jobs GROUP BY ALL)
+SELECT Department, count(*) AS n_staff, sum(rate) AS total_rate, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_events,
+       coalesce(sum(s), 0) / 3600 AS hours
+FROM people LEFT JOIN taught USING (Id) GROUP BY Department
+"""
+
 TIMETABLE_FLAG_COUNTS_SQL = """
 SELECT AllDay, HasEducators, CAST(count(*) AS BIGINT) AS n FROM timetable_slots GROUP BY AllDay, HasEducators
 """

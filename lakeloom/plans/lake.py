@@ -2,17 +2,20 @@
 
 An object listing is a DataFrame ``(bucket, key, size, last_modified)``. It
 can come from a stored inventory table or from :func:`list_prefixes`, which
-lists many prefixes in parallel (one Spark task per prefix).
+lists stores level by level in parallel.
 """
 
 from __future__ import annotations
 
 import contextlib
+import functools
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
@@ -29,64 +32,57 @@ def read_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- listing
 
-def _list_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+LISTED_ROWS = 10_000
+
+def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What lies directly in each folder: ``key`` relative to ``root``; folders have no ``size``."""
     from pyarrow import fs
 
     for batch in batches:
-        for root in batch["root"]:
+        for root, folder in zip(batch["root"], batch["key"]):
             filesystem, base = fs.FileSystem.from_uri(root)
-            infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True))
-            keys, sizes = [], []
-            for info in infos:
-                if info.type == fs.FileType.File:
-                    keys.append(info.path[len(base):].lstrip("/"))
-                    sizes.append(info.size)
-            yield pd.DataFrame({"root": root, "key": keys, "size": pd.array(sizes, dtype="int64")})
-
-
-def list_prefixes(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """All files under each root URI (``file:///…``, ``s3://…``, ``hdfs://…``).
-
-    The roots are spread over up to four tasks per core, each listing its
-    roots in turn, so a bucket with many top-level prefixes is listed in
-    parallel rather than from one process. Empty objects and names starting
-    with ``_`` or ``.`` are kept.
+            base = base.rstrip("/")
+            found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+            for at in range(0, len(found), LISTED_ROWS):
+                part = found[at:at + LISTED_ROWS]
+                sizes = [None if info.type == fs.FileType.Directory else info.size for info in part]
+                yield pd.DataFrame({"root": root, "key": [info.path[len(base):].lstrip("/") for info in part],
+                                    "size": pd.array(sizes, dtype="Int64")})
+
+
+def list_prefixes(spark: SparkSession, roots: Sequence[str], prefix: str = "") -> DataFrame:
+    """All files under each root URI (``file:///…``, ``s3://…``, ``hdfs://…``): ``root``, ``key``, ``size``.
+
+    The folders of one level are listed at a time, spread over up to four tasks
+    per core, and what they hold is stored; its folders are the next level. So
+    neither a task nor the driver holds a folder tree, and a deep folder is
+    listed by many tasks. With ``prefix``, folders that cannot hold a key
+    starting with it are not entered. Empty objects and names starting with
+    ``_`` or ``.`` are kept; a root that does not exist gives no rows.
     """
-    tasks = max(1, min(len(roots), 4 * spark.sparkContext.defaultParallelism))
-    roots_df = spark.createDataFrame([(r,) for r in roots], "root string").repartition(tasks)
-    return roots_df.mapInPandas(_list_batches, "root string, key string, size bigint")
-
-
-def list_store(spark: SparkSession, root: str) -> DataFrame:
-    """Every object under ``root`` as ``(key, size)``, keys relative to the root.
+    levels = []
+    folders, left = spark.createDataFrame([(r, "") for r in roots], "root string, key string"), len(roots)
+    while left:
+        tasks = min(left, 4 * spark.sparkContext.defaultParallelism)
+        levels.append(checkpointed(folders.repartition(tasks).mapInPandas(_list_folders, "root string, key string, size bigint")))
+        within = F.concat("key", F.lit("/"))
+        folders = levels[-1].where(F.col("size").isNull()).where(
+            within.startswith(F.lit(prefix)) | F.lit(prefix).startswith(within)).select("root", "key")
+        left = folders.count()
+    listed = functools.reduce(DataFrame.union, levels, spark.createDataFrame([], "root string, key string, size bigint"))
+    return listed.where(F.col("size").isNotNull() & F.col("key").startswith(F.lit(prefix)))
 
-    Only the top level is listed on the driver; each top-level folder is then
-    listed recursively by its own task.
-    """
-    from pyarrow import fs
 
-    filesystem, base = fs.FileSystem.from_uri(root)
-    top = filesystem.get_file_info(fs.FileSelector(base, recursive=False, allow_not_found=True))
-    scheme_root = root.rstrip("/")
-    folders = [f"{scheme_root}/{i.base_name}" for i in top if i.type == fs.FileType.Directory]
-    files = [(i.base_name, i.size) for i in top if i.type == fs.FileType.File]
-    listed = spark.createDataFrame(files, "key string, size bigint")
-    if folders:
-        nested = list_prefixes(spark, folders).select(
-            F.concat(F.substring_index("root", "/", -1), F.lit("/"), F.col("key")).alias("key"), "size")
-        listed = listed.unionByName(nested)
-    return listed
+def list_store(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Every object under ``root`` whose key starts with ``prefix``, as ``(key, size)``; keys are relative to the root."""
+    return list_prefixes(spark, [root], prefix).select("key", "size")
 
 
 def store_manifest(spark: SparkSession, root: str, prefix: str = "",
                    contains: str | None = None) -> DataFrame:
-    """Keys and sizes of every object of a store under ``prefix``, optionally
-    containing a text (case-sensitive); listed in parallel by top-level folder."""
-    listed = list_store(spark, root)
-    cond = F.col("key").startswith(F.lit(prefix))
-    if contains is not None:
-        cond = cond & F.col("key").contains(F.lit(contains))
-    return listed.filter(cond)
+    """Keys and sizes of every object of a store under ``prefix``, optionally containing a text (case-sensitive)."""
+    listed = list_store(spark, root, prefix)
+    return listed if contains is None else listed.filter(F.col("key").contains(F.lit(contains)))
 
 
 def sync_stores(spark: SparkSession, src_root: str, dst_root: str) -> DataFrame:
@@ -164,11 +160,36 @@ def lake_migration_status_query(spark: SparkSession, base_dir: str) -> DataFrame
     return migration_status(read_listing(spark, base_dir))
 
 
-# --------------------------------------------------------------------------- copy
+LOG_FOLDER = "fluent-bit-logs/"
+LOG_HOUR_RE = r"(?s)\A" + LOG_FOLDER + r"(?:.*/)?([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/[^/]+\z"
+
+
+def log_archive_gaps(listing: DataFrame, bucket: str = SOURCE_BUCKET) -> DataFrame:
+    """Runs of hours without logs between the first and the last hour that has some.
 
-UNFINISHED_SUFFIX = ".copying"
+    A log object's last four folders name its hour, ``YYYY/MM/DD/HH``; empty
+    objects do not count. Only the distinct hours are put in order, about nine
+    thousand a year.
+    """
+    parts = [F.regexp_extract("key", LOG_HOUR_RE, i).cast("int") for i in range(1, 5)]
+    hour = F.call_function("try_make_timestamp_ntz", *parts, F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    covered = (manifest(listing, bucket, LOG_FOLDER).where((F.col("size") > 0) & F.col("key").rlike(LOG_HOUR_RE))
+               .select(hour.alias("hour")).where("hour IS NOT NULL").distinct())
+    before = F.lag("hour").over(Window.orderBy("hour"))
+    missing = F.expr("timestampdiff(HOUR, before, hour) - 1")
+    return covered.withColumn("before", before).select(
+        F.expr("before + INTERVAL 1 HOUR").alias("gap_start"), F.expr("hour - INTERVAL 1 HOUR").alias("gap_end"),
+        missing.cast("bigint").alias("n_hours")).where("n_hours > 0")
+
+
+def log_archive_gaps_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return log_archive_gaps(read_listing(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- copy
 
-def _copy_batches(src_root: str, dst_root: str):
+def _copy_batches(src_root: str, dst_root: str, unfinished_dir: str = ""):
+    """Copies keys; each attempt writes to a name of its own in ``unfinished_dir`` (below ``dst_root``) first."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
@@ -178,7 +199,7 @@ def _copy_batches(src_root: str, dst_root: str):
             status, errors, copied = [], [], []
             for key in batch["key"]:
                 dst_path = f"{dst_base.rstrip('/')}/{key}"
-                unfinished = dst_path + UNFINISHED_SUFFIX
+                unfinished = f"{dst_base.rstrip('/')}/{unfinished_dir}{uuid.uuid4().hex}.copying"
                 try:
                     dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
                     n = 0
@@ -209,14 +230,24 @@ def sync_missing(missing: DataFrame, src_root: str, dst_root: str,
     Copies stream in 1 MiB chunks inside Spark tasks, spread over ``tasks``
     partitions; a failing object is reported and the job continues. An object
     gets its name only when it is complete, so the next sync copies what broke
-    off. The copy runs once: the status rows are stored, and reading the
+    off. Attempts do not share files, so a task that runs twice does no harm;
+    what a lost executor leaves behind goes with the folder of unfinished
+    copies. The copy runs once: the status rows are stored, and reading the
     result again copies nothing.
     """
+    from pyarrow import fs
+
     spark = missing.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(missing.select("key").repartition(n, "key")
-                        .mapInPandas(_copy_batches(src_root, dst_root),
-                                     "key string, status string, error string, bytes bigint"))
+    dst_fs, dst_base = fs.FileSystem.from_uri(dst_root)
+    unfinished = f".unfinished-{uuid.uuid4().hex}/"
+    dst_fs.create_dir(f"{dst_base.rstrip('/')}/{unfinished}", recursive=True)
+    try:
+        return checkpointed(missing.select("key").repartition(n, "key")
+                            .mapInPandas(_copy_batches(src_root, dst_root, unfinished),
+                                         "key string, status string, error string, bytes bigint"))
+    finally:
+        dst_fs.delete_dir(f"{dst_base.rstrip('/')}/{unfinished}")
 
 
 # --------------------------------------------------------------------------- SQL statements of the results
@@ -235,3 +266,12 @@ FROM (SELECT split_part(key, '/', 1) AS folder FROM bucket_objects WHERE bucket
 WHERE regexp_full_match(folder, '{SNAPSHOT_FOLDER_RE}')
 GROUP BY 1
 """
+
+LOG_ARCHIVE_GAPS_SQL = f"""
+WITH named AS (SELECT regexp_extract(key, '^{LOG_FOLDER}(.*/)?(\\d{{4}}/\\d\\d/\\d\\d/\\d\\d)/[^/]+$', 2) AS folder
+               FROM bucket_objects WHERE bucket = '{SOURCE_BUCKET}' AND size > 0),
+     covered AS (SELECT DISTINCT try_strptime(folder, '%Y/%m/%d/%H') AS t FROM named),
+     steps AS (SELECT t, lag(t) OVER (ORDER BY t) AS before FROM covered WHERE t IS NOT NULL)
+SELECT before + INTERVAL 1 HOUR AS gap_start, t - INTERVAL 1 HOUR AS gap_end, date_diff('hour', before, t) - 1 AS n_hours
+FROM steps WHERE date_diff('hour', before, t) > 1
+"""

@@ -11,14 +11,16 @@ large share of the quotes costs one partial row per task, not a hot reducer.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.window import Window
 
 from lakeloom.functions import options as opt
@@ -76,30 +78,46 @@ class SchemaMismatch(ValueError):
 
 # --------------------------------------------------------------------------- loading
 
+def _schema_problems(found: dict[str, T.DataType]) -> list[str]:
+    return [f"{f.name}: stored {found.get(f.name)}, declared {f.dataType.simpleString()}"
+            for f in QUOTE_SCHEMA if found.get(f.name) != f.dataType]
+
+
+def _file_problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each Parquet file in ``file``, how its own footer departs from the declared schema."""
+    from pyarrow import fs, parquet
+
+    for batch in batches:
+        problems = []
+        for uri in batch["file"].to_pylist():
+            store, path = fs.FileSystem.from_uri(uri)
+            types = {f.name: f.type.value_type if pa.types.is_dictionary(f.type) else f.type
+                     for f in parquet.read_schema(path, filesystem=store)}
+            declared = {name: from_arrow_type(types[name]) for name in QUOTE_SCHEMA.names if name in types}
+            problems.append("; ".join(_schema_problems(declared)))
+        yield pa.RecordBatch.from_arrays([batch["file"], pa.array(problems, pa.string())], names=["file", "problems"])
+
+
 def load_quotes(spark: SparkSession, path: str | Sequence[str], view_name: str | None = None,
                 every_file: bool = True) -> DataFrame:
     """Read quote files (a folder, a glob or a list of day folders) under the declared schema.
 
     The stored schema is checked first: a missing column or one stored with
     another type (for example ``double`` where ``float`` is declared) raises
-    :class:`SchemaMismatch` instead of being cast silently. The footers of all
-    files are compared, in tasks; with ``every_file`` off, one file's stands
-    for all, which saves that pass on folders loaded before. Columns come in
-    declared order.
+    :class:`SchemaMismatch` instead of being cast silently or read as nulls.
+    Every file's own footer is read, in tasks; with ``every_file`` off, one
+    file's stands for all, which saves that pass on folders loaded before.
+    Columns come in declared order.
     With ``view_name`` the rows are published as a temporary view.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    try:
-        stored = spark.read.option("mergeSchema", every_file).parquet(*paths)
-    except Exception as exc:
-        if "CANNOT_MERGE" in str(exc):
-            raise SchemaMismatch(str(exc).splitlines()[0]) from exc
-        raise
-    found = {f.name: f.dataType for f in stored.schema}
-    problems = [
-        f"{f.name}: stored {found.get(f.name)}, declared {f.dataType.simpleString()}"
-        for f in QUOTE_SCHEMA if found.get(f.name) != f.dataType
-    ]
+    stored = spark.read.parquet(*([path] if isinstance(path, str) else path))
+    problems = _schema_problems({f.name: f.dataType for f in stored.schema})
+    if not problems and every_file:
+        files = [(f,) for f in stored.inputFiles()]
+        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+        wrong = spark.createDataFrame(files, "file string").repartition(max(1, tasks)).mapInArrow(
+            _file_problems, "file string, problems string").where("problems <> ''").orderBy("file").first()
+        problems = [f"{wrong.file}: {wrong.problems}"] if wrong else []
     if problems:
         raise SchemaMismatch("; ".join(problems))
     df = stored.select(*[F.col(f.name) for f in QUOTE_SCHEMA])

@@ -34,6 +34,7 @@ RAW_LOG_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in ("date", "kubernetes", "log", "stream", "time")]
 )
 FACT_COLUMNS = ("timestamp", "hub", "img", "host", "event_code", "event_type", "log", "login")
+REPORTED_COLUMNS = ("timestamp", "hub", "event_code", "event_type", "log", "login")
 DEFAULT_DOMAIN = "hub.example.org"
 
 # Invented given names and family names for the display names of logins,
@@ -158,15 +159,13 @@ def dim_events(facts: DataFrame) -> DataFrame:
     """Distinct ``(event_code, event_type, log)`` with ``n_types``.
 
     ``n_types`` is the number of distinct event types seen with the code over
-    all facts, so codes that occur with several types stand out. One
-    aggregation by code collects its few distinct (type, label) pairs
-    (partially, so a code with a large share of the facts stays cheap) and
-    expands them again: a single shuffle.
+    all facts, so codes that occur with several types stand out. The distinct
+    rows are stored once; the types are then counted in two steps, distinct
+    first, so a code with very many types is spread over several tasks.
     """
-    per_code = facts.groupBy("event_code").agg(
-        F.collect_set(F.struct("event_type", "log")).alias("pairs"))
-    types = F.array_compact(F.array_distinct(F.transform("pairs", lambda p: p["event_type"])))
-    return per_code.select("event_code", F.inline("pairs"), F.size(types).cast("int").alias("n_types"))
+    events = checkpointed(facts.select("event_code", "event_type", "log").distinct())
+    types = events.groupBy(F.col("event_code").alias("code")).agg(F.count_distinct("event_type").cast("int").alias("n_types"))
+    return events.join(types, F.col("event_code").eqNullSafe(F.col("code"))).drop("code")
 
 
 # --------------------------------------------------------------------------- full refresh
@@ -204,7 +203,7 @@ def run_log_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str,
     stored facts rather than re-parsing the raw records. With ``dedupe``
     repeated fact rows are stored once; with ``with_index`` the facts get a
     dense 0-based ``idx`` in time order. Returns the stored facts and the
-    rejected-record counts.
+    rejected-record counts, which the table ``rejects`` keeps by reason.
     """
     observation = Observation("log_rejects")
     facts = activity_facts(raw, include_shadowed, observation)
@@ -219,6 +218,7 @@ def run_log_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str,
     else:
         stored = overwrite_table(facts, f"{out_dir}/logs")
     rejects = observation.get
+    overwrite_table(raw.sparkSession.createDataFrame([*rejects.items()], "reason string, lines bigint").coalesce(1), f"{out_dir}/rejects")
     overwrite_table(dim_users(stored, domain), f"{out_dir}/users")
     overwrite_table(dim_instances(stored), f"{out_dir}/instances")
     overwrite_table(dim_events(stored).drop("n_types"), f"{out_dir}/events")
@@ -255,7 +255,8 @@ def messages_with_text(parsed: DataFrame, text: str) -> DataFrame:
 
 def messages_with_text_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that mention starting (servers, pods, spawns)."""
-    return messages_with_text(parse_log_lines(read_raw_logs(spark, base_dir)), "start")
+    return messages_with_text(parse_log_lines(
+        read_raw_logs(spark, base_dir), ("ts", "event_type", "event_code", "message", "hub")), "start")
 
 
 STREAM_LINE_COUNTS_SQL = """
@@ -307,7 +308,7 @@ def logs_with_users(facts: DataFrame, users: DataFrame | None = None,
 
 
 def logs_with_users_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logs_with_users(facts_from_tables(spark, base_dir))
+    return logs_with_users(facts_from_tables(spark, base_dir, *REPORTED_COLUMNS))
 
 
 def user_log_count(facts: DataFrame, email: str, users: DataFrame | None = None,
@@ -339,7 +340,7 @@ def hub_and_user_counts(facts: DataFrame) -> DataFrame:
 
 
 def hub_and_user_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hub_and_user_counts(facts_from_tables(spark, base_dir))
+    return hub_and_user_counts(facts_from_tables(spark, base_dir, "hub", "login"))
 
 
 def event_frequency(facts: DataFrame) -> DataFrame:
@@ -463,7 +464,7 @@ def user_logs_by_pattern(spark: SparkSession, facts: DataFrame, pattern: str,
 
 def user_logs_by_pattern_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity rows of logins that start with ``lrn`` and a digit."""
-    return user_logs_by_pattern(spark, facts_from_tables(spark, base_dir), "lrn_%",
+    return user_logs_by_pattern(spark, facts_from_tables(spark, base_dir, *REPORTED_COLUMNS), "lrn_%",
                                 table="hub_logs_facts")
 
 
@@ -471,8 +472,9 @@ def checked_load(facts: DataFrame, path: str) -> DataFrame:
     """Load the facts under the warehouse constraints; write only when none is broken.
 
     All six constraints are checked in one aggregate pass; the report lists
-    every constraint with its violation count. The table (``path``) is
-    replaced only when every count is 0.
+    every constraint with its violation count. It is stored beside the table,
+    in ``<path>_violations``, before the load and whatever its outcome, and
+    returned. The table (``path``) is replaced only when every count is 0.
     """
     def too_long(c: str, n: int) -> Column:
         return F.count_if(F.length(c) > n)
@@ -488,12 +490,13 @@ def checked_load(facts: DataFrame, path: str) -> DataFrame:
         too_long("login", 32).alias("login_length"),
     )
     row = checks.first()
-    names = checks.columns
-    if all(row[n] == 0 for n in names):
-        facts.select(*FACT_COLUMNS).write.mode("overwrite").format("parquet").save(path)
+    report = overwrite_table(facts.sparkSession.createDataFrame(
+        [(n, int(row[n])) for n in checks.columns], "constraint string, violations bigint").coalesce(1),
+        path.rstrip("/") + "_violations")
+    if not any(row):
+        overwrite_table(facts.select(*FACT_COLUMNS), path)
     facts.unpersist()
-    return facts.sparkSession.createDataFrame(
-        [(n, int(row[n])) for n in names], "constraint string, violations bigint")
+    return report
 
 
 def checked_log_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -501,6 +504,31 @@ def checked_log_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
                         shared_dir(spark, "warehouse_checked", "logs"))
 
 
+SERVER_STARTED = ("server is ready",)
+SERVER_STOPPED = ("user server stopped with exit code 1", "server took time to stop")
+
+
+def server_sessions(facts: DataFrame) -> DataFrame:
+    """Every run of a user's server, from ready to stopped: ``login, started, ended, hours``.
+
+    A session ends with the first stop after its start; starts in between
+    belong to it. ``ended`` is null for a server that was never stopped. Facts
+    without a time are ignored, and repeated ones count once.
+    """
+    starts = F.col("log").isin(*SERVER_STARTED)
+    events = facts.where(F.col("timestamp").isNotNull() & F.col("log").isin(*SERVER_STARTED, *SERVER_STOPPED)).select(
+        "login", F.col("timestamp").alias("started"), starts.alias("starts")).distinct()
+    # At equal times stops come first, so a start never ends at its own moment.
+    later = Window.partitionBy("login").orderBy("started", "starts").rowsBetween(1, Window.unboundedFollowing)
+    ended = F.first(F.when(~F.col("starts"), F.col("started")), ignorenulls=True).over(later)
+    return (events.withColumn("ended", ended).where("starts").groupBy("login", "ended").agg(F.min("started").alias("started"))
+            .select("login", "started", "ended", (F.expr("timestampdiff(MICROSECOND, started, ended)") / 3.6e9).alias("hours")))
+
+
+def server_sessions_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return server_sessions(facts_from_tables(spark, base_dir, "timestamp", "log", "login"))
+
+
 # --------------------------------------------------------------------------- SQL statements of the results
 # The parse, classification and reports restated in plain SQL over the raw
 # table; the tests evaluate them with DuckDB and compare with the jobs above.
@@ -656,3 +684,11 @@ WITH c AS (SELECT login, CAST(count(*) AS BIGINT) AS n_rows FROM ({LOG_FACTS_SQL
            UNION ALL SELECT 'least', login, n_rows FROM c WHERE n_rows = (SELECT lo FROM b))
 SELECT extreme, login, {_SQL_NAME} AS name, login || '@{DEFAULT_DOMAIN}' AS email, n_rows FROM e
 """
+
+SERVER_SESSIONS_SQL = f"""
+WITH facts AS (SELECT DISTINCT login, timestamp AS t, log FROM ({LOG_FACTS_SQL})),
+     stops AS (SELECT login, t FROM facts WHERE log IN ({", ".join(map(_sql_str, SERVER_STOPPED))})),
+     runs AS (SELECT login, t, (SELECT min(s.t) FROM stops s WHERE s.login = f.login AND s.t > f.t) AS ended
+              FROM facts f WHERE t IS NOT NULL AND log IN ({", ".join(map(_sql_str, SERVER_STARTED))}))
+SELECT login, min(t) AS started, ended, date_diff('microsecond', min(t), ended) / 3.6e9 AS hours FROM runs GROUP BY login, ended
+"""

@@ -15,19 +15,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
+QUOTED_EMPTY = "\x01"  # tells quoted from missing values while reading
 FAMILIES = ("city", "provcode", "provname", "regcode", "regname", "postcode", "salekey", "ip")
 
 
 def read_geo_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Geo CSV files by position: row key, then the eight attributes; no quoting."""
-    schema = T.StructType([T.StructField("row_key", T.StringType())] +
-                          [T.StructField(f, T.StringType()) for f in FAMILIES])
-    return spark.read.schema(schema).csv(path, sep=",", quote="")
+    """Geo CSV files without a header, by position: row key, the eight attributes, and the time of the write.
+
+    An empty field is null, a quoted one is an empty text.
+    """
+    columns = ", ".join(f"{c} string" for c in ("row_key", *FAMILIES))
+    marked = spark.read.schema(f"{columns}, put_ts timestamp_ntz").csv(
+        path, header=False, escape='"', multiLine=True, emptyValue=QUOTED_EMPTY)
+    return marked.replace(QUOTED_EMPTY, "")
+
+
+def row_history(writes: DataFrame) -> DataFrame:
+    """How every row looked after each write, and from when to when.
+
+    A write without a value leaves the earlier one in force, as in
+    :func:`latest_cells`. ``valid_to`` is null for a row's last write. A write
+    that is repeated counts once.
+    """
+    order = Window.partitionBy("row_key").orderBy("put_ts")
+    values = [F.last(family, ignorenulls=True).over(order).alias(family) for family in FAMILIES]
+    return writes.select("row_key", "put_ts", *FAMILIES).distinct().select(
+        "row_key", F.col("put_ts").alias("valid_from"), F.lead("put_ts").over(order).alias("valid_to"), *values)
 
 
 def import_cells(rows: DataFrame, version_col: str = "put_ts",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import tempfile
@@ -87,6 +88,11 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def stream_dir(spark: SparkSession, name: str, source_path: str) -> str:
+    """Where the stream ``name`` keeps its table and checkpoint for a source; the same each time, so that it resumes."""
+    return shared_dir(spark, "streams", name, hashlib.sha256(source_path.encode()).hexdigest()[:16])
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.plans import social
+from lakeloom.session import stream_dir
+from lakeloom.sources.tables import stream_source_path, table_path
 
 
 def start_posts_stream(spark: SparkSession, source_path: str, table_dir: str, checkpoint_dir: str,
@@ -25,9 +27,7 @@ def start_posts_stream(spark: SparkSession, source_path: str, table_dir: str, ch
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     walls = reader.load(source_path)
-    fresh = social.posts(walls)  # per batch: explode + distinct
-    tuples = fresh.dropDuplicates(list(social.POST_COLUMNS))
-    writer = (tuples.writeStream.format("parquet").outputMode("append")
+    writer = (social.posts(walls).writeStream.format("parquet").outputMode("append")
               .option("path", table_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -48,9 +48,7 @@ def maintain_posts(spark: SparkSession, source_path: str, table_dir: str, checkp
 
 
 def wall_posts_incremental_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    from lakeloom.session import fresh_dir
-    from lakeloom.sources.tables import stream_source_path, table_path
-
-    work = fresh_dir(spark, "streams", "wall_posts")
-    return maintain_posts(spark, stream_source_path(spark, table_path(base_dir, "wall_snapshots")), f"{work}/posts",
-                          f"{work}/checkpoint")
+    """The posts table of ``wall_snapshots``; called again, it reads only files that are new."""
+    source = stream_source_path(spark, table_path(base_dir, "wall_snapshots"))
+    work = stream_dir(spark, "wall_posts", source)
+    return maintain_posts(spark, source, f"{work}/posts", f"{work}/checkpoint")
