@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,10 @@ from lakeloom.sources.tables import read_table
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Longer white space reaches the tokenizer in parts of this length: its matching holds one state per character.
+SPACE_PART = 10_000
+LONG_SPACE = re.compile(rf"(?<!\s)\s{{{SPACE_PART},}}")
+
 SEQUENCE_SCHEMA = """token_ids binary, position_ids binary, cu_seqlens array<int>,
                      doc_ids array<bigint>, doc_offsets array<int>"""
 
@@ -95,6 +100,16 @@ def _encoder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def parts(text: str) -> Iterator[str]:
+    """The text, cut within very long white space only."""
+    at = 0
+    for run in LONG_SPACE.finditer(text):
+        for cut in range(run.start() + SPACE_PART, run.end(), SPACE_PART):
+            yield text[at:cut]
+            at = cut
+    yield text[at:]
+
+
 def _sequences(pieces: list[tuple[int | None, int, np.ndarray]], capacity: int, pad: int, dtype) -> pa.RecordBatch:
     packed = best_fit_decreasing([len(p[2]) for p in pieces], capacity)
     ids = np.full((len(packed), capacity), pad, dtype=dtype)
@@ -148,7 +163,7 @@ def pack_documents(docs: DataFrame, rank_file: str, sequence_length: int = 2048,
         encode, pieces, waiting = _encoder(ranks.value).encode_ordinary, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.array([*encode(text.as_py() or ""), end], dtype=dtype)
+                tokens = np.array([*(t for part in parts(text.as_py() or "") for t in encode(part)), end], dtype=dtype)
                 for at in range(0, len(tokens), sequence_length):
                     pieces.append((doc_id, at, tokens[at:at + sequence_length]))
                 waiting += len(tokens)

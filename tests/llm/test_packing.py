@@ -31,7 +31,8 @@ def test_texts_come_back_from_the_sequences(spark):
 
     from lakeloom.llm.packing import _encoder
 
-    texts = {1: "one two three", 2: "", 3: None, 4: "long text " * 300, 5: "naïve <|endoftext|> ünï", 6: "one two three"}
+    texts = {1: "one two three", 2: "", 3: None, 4: "long text " * 300, 5: "naïve <|endoftext|> ünï", 6: "one two three",
+             7: "a" + " " * 1_000_000 + "b" + "\n\t" * 20_000}
     docs = spark.createDataFrame([(k, v, "x") for k, v in texts.items()], "doc_id int, text string, token_ids string")
     rows = pack_documents(docs, RANKS, sequence_length=64, window_tokens=500).collect()
     pieces = {}
