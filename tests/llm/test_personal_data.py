@@ -2,7 +2,7 @@ import random
 import re
 
 from lakeloom.llm import personal_data
-from lakeloom.llm.personal_data import KINDS, exact_spans, find_personal_data
+from lakeloom.llm.personal_data import KINDS, exact_spans, find_personal_data, trusted_patterns
 
 
 def luhn(number):
@@ -62,3 +62,28 @@ def test_context_finds_identifiers_without_a_digit(spark):
 def test_long_numbers_hold_no_address_and_stay_cheap():
     long = "1" * 500_000
     assert [m.span() for m in personal_data.IP.finditer(f"{long} 1.2.3.4")] == [(500_001, 500_008)]
+
+
+def test_patterns_are_trusted_as_far_as_their_values(spark):
+    rnd = random.Random(4)
+    kinds = {v: rnd.choice([0, 0, 1, None, None]) for v in range(60)}
+    links = sorted({(p, v) for p in range(12) for v in rnd.sample(range(5 * p, 60 if p > 8 else 5 * p + 8), 5)})
+    seeds = {(p, k) for p, v in links if (k := kinds[v]) is not None}
+    values = lambda p: [v for q, v in links if q == p]
+    count = lambda p, k: sum(kinds[v] == k for v in values(p))
+    trust = {(p, k): count(p, k) / (len(values(p)) + 1) for p, k in seeds}
+    for _ in range(3):
+        belief = {(v, k): 0.6 * max(trust.get((p, k), 0) for p, u in links if u == v) for v in kinds for k in (0, 1) if kinds[v] is None
+                  and any(u == v for _, u in links)}
+        trust = {(p, k): (count(p, k) + sum(belief[v, k] for v in values(p) if kinds[v] is None)) / (len(values(p)) + 1) for p, k in seeds}
+    rows = spark.createDataFrame([(p, v, kinds[v]) for p, v in links], "pattern bigint, value bigint, kind int")
+    got = {(r.pattern, r.kind): round(r.trust, 9) for r in trusted_patterns(rows, trust=0.6).collect()}
+    assert got and got == {key: round(t, 9) for key, t in trust.items() if t >= 0.6}
+
+
+def test_ordinary_phrases_are_not_followed(spark):
+    # addresses made up for the test
+    mail = lambda i: f"u{i}@corp.example"
+    rows = [(i, f"it is {mail(i)} and it is word{i} and it is other{i} and") for i in range(30)]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert all(len(r.spans) == 1 for r in got)
