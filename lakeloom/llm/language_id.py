@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
 
 # Everything in ASCII that is not a lower-case letter parts words.
@@ -97,10 +98,10 @@ def train(docs: DataFrame, least_share: float = 1e-5, likeness: float = 0.5) ->
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)],
                                                      names=["lang", "gram", "n"])
 
-    counts = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL").mapInArrow(
-        count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    usual = counts.withColumn("share", share).where(F.col("share") >= least_share)
+    counts = checkpointed(docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL").mapInArrow(
+        count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    usual = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= least_share)
     best = F.max("share").over(Window.partitionBy("gram"))
     rows = usual.withColumn("best", best).where(F.col("share") >= likeness * F.col("best")).groupBy("lang").agg(
         F.sum("n").alias("n"), F.collect_list("gram").alias("grams")).orderBy(F.desc("n"), "lang").collect()
