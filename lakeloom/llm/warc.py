@@ -3,8 +3,9 @@
 Archives hold one gzip member per record, so a reader can start at any of them.
 A page whose payload another page has already is written as a short revisit
 record. The reader checks every member's checksum, every record's length and
-digest. Where a check fails it looks for the next member or version line that
-is valid again, goes on there, and logs the bytes in between as a gap.
+digest. Where a check fails it looks for the next member or version line is valid again, goes on there, and logs the bytes in between as a gap. What a
+damaged member yields before the damage is kept where the record's own digest
+vouches for it.
 """
 
 from __future__ import annotations
@@ -107,6 +108,52 @@ def _member(data: memoryview, start: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), min(at, len(data)) - len(unpack.unused_data)) if unpack.eof else None
 
 
+def _readable_part(data: memoryview, start: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """What a damaged gzip member at ``start`` yields up to the damage.
+
+    Also returns steps ``(content length, place)``: so much content came from the bytes before the place.
+    """
+    unpack, parts, size, steps = zlib.decompressobj(31), [], 0, []
+    step, at = 1 << 16, start
+    while at < len(data):
+        before = unpack.copy() if step > 1 else None
+        try:
+            part = unpack.decompress(data[at:at + step])
+        except zlib.error:
+            part = None
+        if before and (part is None or at + step >= len(data)):
+            unpack, step = before, 1  # the damage lies in this piece: go on byte by byte
+            continue
+        if part is None:
+            break
+        at += step
+        if part:
+            parts.append(part)
+            size += len(part)
+            steps.append((size, at))
+    return b"".join(parts), steps
+
+
+def _own_digest(fields: dict[str, str]) -> str:
+    """The digest that a record states of the bytes it holds, or an empty string."""
+    digest = fields.get("warc-block-digest", "")
+    if fields.get("warc-type") != "revisit" and fields.get("content-type", "").startswith("text/html"):
+        digest = digest or fields.get("warc-payload-digest", "")
+    return digest if digest.startswith("sha1:") else ""
+
+
+def _rescued(data: memoryview, start: int) -> tuple[list[tuple], int]:
+    """Records of a damaged member that their digests vouch for, gaps between them, and where the last one ends."""
+    content, steps = _readable_part(data, start)
+    if content.startswith(GZIP_START):
+        return [], start
+    inner = [x if x[2] is not None or _own_digest(x[3]) else (*x[:2], "record without a digest", {}, None)
+             for x in salvage(content)]
+    while inner and inner[-1][2] is not None:
+        inner.pop()
+    return inner, next(place for size, place in steps if size >= inner[-1][1]) if inner else start
+
+
 def _record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, payload and end of the record at ``start``, or None if a check fails."""
     head = RECORD.match(data, start)
@@ -122,10 +169,8 @@ def _record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None
     end = head.end() + int(length)
     if data[end:end + 4] != b"\r\n\r\n":
         return None
-    body, digest = data[head.end():end], fields.get("warc-block-digest", "")
-    if fields.get("warc-type") != "revisit" and fields.get("content-type", "").startswith("text/html"):
-        digest = digest or fields.get("warc-payload-digest", "")
-    if digest.startswith("sha1:") and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest[5:]:
+    body, digest = data[head.end():end], _own_digest(fields)
+    if digest and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest[5:]:
         return None
     return fields, body, end + 4
 
@@ -144,15 +189,16 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
         if data[at:at + 3] == GZIP_START:
             problem = "damaged gzip member"
             if member := _member(view, at):
-                content, end = member
+                problem, (content, end) = "member without records", member
                 inner = [*salvage(content)] if not content.startswith(GZIP_START) else []
                 found = [x for x in inner if x[2] is None]
                 lost = [x for x in inner if x[2] is not None]
                 found += [(0, 0, f"inside member: {x[2]}", {}, None) for x in lost]
-                if content and not found:
-                    problem = "member without records"
-                elif not content:
+                if not content:
                     found = [(0, 0, "", {}, None)]
+            else:
+                inner, end = _rescued(view, at)
+                found = [(*x[:2], x[2] and f"inside member: {x[2]}", *x[3:]) for x in inner]
         elif record := _record(data, at):
             fields, body, end = record
             found = [(at, end, None, fields, body)]
@@ -164,6 +210,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
                 gap = None
             yield from ((at, end, x[2], x[3], x[4]) for x in found if x[2] != "")
             at = end
+            if problem == "damaged gzip member" and at < len(data):
+                gap, reason = at, problem  # what follows the last good record of the member
             continue
         if gap is None:
             gap, reason = at, problem

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 from lakeloom.llm.warc import plan_records, read_archives, record_bytes, salvage, write_archives
 
@@ -47,6 +48,29 @@ def test_damage_costs_only_the_damaged_records():
             start = sum(map(len, parts[:hurt]))
             assert gaps == [(start, start + len(broken))]
     cut = b"".join(packed)[:-5]
-    assert [x[2] for x in salvage(cut)] == [None, None, "damaged gzip member"]
+    assert [x[2] for x in salvage(cut)] == [None, None, None, "damaged gzip member"]  # only a checksum is cut
+    assert [x[2] for x in salvage(b"".join(packed)[:-12])] == [None, None, "damaged gzip member"]
     assert [*salvage(b"")] == [] and [x[:2] for x in salvage(b"noise")] == [(0, 5)]
     assert [x[2] for x in salvage(raw[0] + b"junk\n" + packed[1])] == [None, "no record starts here", None]
+
+
+def test_records_before_the_damage_in_a_member_are_kept():
+    # The damage is made up for the test.
+    bodies = [bytes(random.Random(i).choices(range(97, 123), k=90_000)) for i in range(3)]
+    raw = [record_bytes(i, "u", digest(b), "response", None, b) for i, b in enumerate(bodies)]
+    member, after = gzip.compress(b"".join(raw)), gzip.compress(record_bytes(9, "u", digest(b"z"), "response", None, b"z"))
+
+    def read(broken):
+        found = [*salvage(bytes(broken) + after)]
+        assert found[-1][:2] == (len(broken), len(broken) + len(after)) and found[-1][4] == b"z"
+        return [x[4] for x in found[:-1] if x[2] is None], [x[:3] for x in found if x[2]]
+
+    checksum = bytearray(member)
+    checksum[-6] ^= 0xFF
+    kept, gaps = read(checksum)
+    assert kept == bodies and len(gaps) == 1 and len(member) - 16 <= gaps[0][0] < gaps[0][1] == len(member)
+    cut = member[:len(member) // 2]
+    kept, gaps = read(cut)
+    assert kept == bodies[:1] and len(gaps) == 1 and gaps[0][1] == len(cut)
+    nameless = gzip.compress(b"".join(r.replace(b"WARC-Payload-Digest", b"X-Digest") for r in raw))
+    assert read(nameless[:-8] + bytes(8)) == ([], [(0, len(nameless), "damaged gzip member")])
