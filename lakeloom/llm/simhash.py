@@ -2,17 +2,19 @@
 
 A fingerprint bit is set when more than half of a document's shingle hashes
 have it. Equal fingerprints are grouped first. The distinct ones are compared
-exactly: two that differ in at most ``radius`` bits agree in at least one of
-``radius + 1`` bit bands, so only fingerprints sharing a band value meet. They
-meet sorted by population count, in tiles: a tile pair whose counts lie more
+exactly: two that differ in at most ``radius`` bits agree in at least two of
+``radius + 2`` bit blocks, so only fingerprints that share two blocks meet. For
+four bits that is some 21 bits to agree in, which keeps the groups of a billion
+fingerprints to a few hundred. They meet sorted by population count, in tiles: a tile pair whose counts lie more
 than ``radius`` apart is skipped, all others are compared by exclusive-or and
-bit counts in numpy. No candidate is dropped; large band groups are dealt out
+bit counts in numpy. No candidate is dropped; large groups are dealt out
 over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -92,11 +94,14 @@ def linked(prints: np.ndarray, radius: int, tile: int = TILE) -> list[tuple[int,
 
 def near_links(prints: DataFrame, radius: int = 4, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Pairs ``a``, ``b`` of ``doc_id`` connecting all distinct fingerprints within ``radius`` bits."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    bands = [F.shiftrightunsigned("fingerprint", lo).bitwiseAND((1 << (hi - lo)) - 1) * (radius + 1) + i
-             for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
+    cuts = [64 * i // (radius + 2) for i in range(radius + 3)]
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])]
+    # Two blocks of the fingerprint, the other bits cleared, together with which two they are.
+    bands = [F.struct(F.lit(i).alias("blocks"), F.col("fingerprint").bitwiseAND(
+                F.lit(int(np.uint64(a | b).astype(np.int64)))).alias("bits"))
+             for i, (a, b) in enumerate(combinations(masks, 2))]
     rows = prints.select("doc_id", "fingerprint", F.explode(F.array(*bands)).alias("band"))
-    # A band value with more fingerprints than a task should compare at once is split into parts,
+    # Two blocks with more fingerprints than a task should compare at once is split into parts,
     # and every pair of parts meets in a group of its own.
     large = rows.groupBy("band").count().where(F.col("count") > group_rows).select(
         "band", F.ceil(F.col("count") * 2 / group_rows).alias("parts"))

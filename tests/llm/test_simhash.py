@@ -48,7 +48,11 @@ def test_links_connect_what_all_pairs_connect(spark):
     assert groups(linked(np.array(prints, np.uint64), 4, tile=16), range(len(prints))) == expected
     rows = spark.createDataFrame([(i, int(np.uint64(p).astype(np.int64))) for i, p in enumerate(prints)],
                                  "doc_id bigint, fingerprint bigint")
-    for most in (4096, 5):  # with large band groups dealt out over parts as well
+    for radius in (0, 1):
+        close = groups([(i, j) for i in range(len(prints)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= radius],
+                       range(len(prints)))
+        assert groups([tuple(r) for r in near_links(rows, radius).collect()], range(len(prints))) == close
+    for most in (4096, 5):  # with large groups dealt out over parts as well
         assert groups([tuple(r) for r in near_links(rows, 4, most).collect()], range(len(prints))) == expected
 
 
