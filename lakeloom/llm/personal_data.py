@@ -262,7 +262,9 @@ def personal_data_query(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("exact", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    def number(kind: int):
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return find_personal_data(read_table(spark, base_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed("exact"), 256).alias("base_sha256"), listed("spans").alias("spans"))

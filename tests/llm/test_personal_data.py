@@ -1,8 +1,9 @@
+import hashlib
 import random
 import re
 
 from lakeloom.llm import personal_data
-from lakeloom.llm.personal_data import KINDS, exact_spans, find_personal_data, trusted_patterns
+from lakeloom.llm.personal_data import KINDS, exact_spans, find_personal_data, personal_data_query, trusted_patterns
 
 
 def luhn(number):
@@ -33,6 +34,20 @@ def test_exact_spans_match_the_patterns():
         assert exact_spans(text) == spans_by_pattern(text), text
 
 
+def test_each_kind_is_counted_by_itself(spark, scratch):
+    # identifiers made up for the test
+    texts = ["10.0.0.1 and 10.0.0.2, a@b.example", "a@b.example c@d.example e@f.example", "4111 1111 1111 1111",
+             "+1 (555) 010-9999 or 10.0.0.3", "none", None]
+    spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data_query(spark, scratch).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        spans = spans_by_pattern(text or "")
+        listed = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
+        assert [got[i][f"n_{name}"] for name in KINDS] == [sum(k == at for _, k, _ in spans) for at in range(4)]
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_context_finds_identifiers_of_unknown_form(spark):
     # identifiers and contexts made up for the test
     rows = [(i, f"please call me at +1 (555) 010-{1000 + i} today", "x") for i in range(40)]
