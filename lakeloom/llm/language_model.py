@@ -7,22 +7,22 @@ coded the training text. The tree is built from the deepest level upwards and
 turned into probabilities on the way down: contexts that share their nearest
 bytes within a task, the levels above them by grouping and joining.
 
-Documents are dealt into blocks of some tens of megabytes. A block asks the
-model only for the byte sequences and words that it holds, so no task needs the
-whole model, however large it grows.
+Texts are taken in blocks of some tens of megabytes. A block asks the model
+only for the byte sequences and words that it holds, so no task needs the whole
+model, however large it grows. What a block asks travels as one compressed row
+per bucket of contexts or words, not as a row per sequence; so do the answers.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakeloom.session import checkpointed
 from lakeloom.sources.tables import read_table
@@ -31,92 +31,155 @@ DEPTH = 6
 SPLIT = 3  # nearest context bytes by which the tree is dealt out to tasks
 BLOCK_BYTES = 32 << 20
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 256
+LEAST_BUCKETS = 64
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-END = -1  # key of the token that ends each document
+END = -1  # key of the token that ends each document, written as the empty word
 
+PARCEL = "block bigint, bucket bigint, size bigint, keys binary, counts binary"
 
-def folded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass").translate(LOWER)
+
+def folded(text: bytes | None) -> bytes:
+    return (text or b"").translate(LOWER)
 
 
 def word_key(word: bytes) -> int:
-    """Key of a word: a negative 63-bit hash. Byte sequences have keys of 0 and more."""
-    return -2 - (xxhash.xxh64_intdigest(word) >> 2)
+    """Number by which a word is dealt to a bucket: a negative 63-bit hash."""
+    return -2 - (xxhash.xxh64_intdigest(word) >> 2) if word else END
+
+
+def context_bucket(context, buckets: int):
+    """Bucket of the ``SPLIT`` nearest context bytes."""
+    return context * 2654435761 % 4294967291 % buckets
 
 
 def sequences(texts: list[bytes]) -> np.ndarray:
     """Every coded byte of ``texts`` with the ``DEPTH`` bytes before it, as one number each.
 
-    A zero byte ends each text; before its first byte stand zeros.
+    The coded byte is the lowest, the nearest one before it the highest, so
+    sequences in order have their common contexts together. A zero byte ends
+    each text; before its first byte stand zeros.
     """
     pad = bytes(DEPTH)
-    data = np.frombuffer(pad + pad.join(texts) + pad, np.uint8).astype(np.uint64)
-    codes = data[DEPTH:].copy()
+    data = np.frombuffer(pad + pad.join(texts) + pad, np.uint8)
+    codes = np.zeros((len(data) - DEPTH, 8), np.uint8)
+    codes[:, 0] = data[DEPTH:]
     for back in range(1, DEPTH + 1):
-        codes |= data[DEPTH - back:-back] << np.uint64(8 * back)
+        codes[:, DEPTH + 1 - back] = data[DEPTH - back:-back]
     keep = np.ones(len(codes), bool)
     ends = np.cumsum([len(t) + DEPTH for t in texts])
     for back in range(1, DEPTH):
         keep[ends - back] = False
-    return codes[keep]
+    return codes.view("<i8").ravel()[keep]
+
+
+def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different codes in order, and the sum of each one's counts. No part may hold a code twice."""
+    together = np.sort(np.concatenate(codes))
+    together = together[np.append(True, together[1:] != together[:-1])]
+    sums = np.zeros(len(together), np.int64)
+    for part, count in zip(codes, counts):
+        sums[np.searchsorted(together, part)] += count
+    return together, sums
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all lowest bytes, then the next ones."""
+    return pa.Codec("zstd", 3).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), asbytes=True)
+
+
+def unpacked(data: pa.Scalar, size: int, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data.as_buffer(), size * width), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-class BlockCounts:
-    """Words and byte sequences of one block's texts, counted slice by slice to bound memory."""
+def packed_words(words: list[bytes]) -> tuple[int, bytes]:
+    """Number of bytes and compressed text of words, which hold no spaces."""
+    text = b"".join(word + b" " for word in words)
+    return len(text), packed(np.frombuffer(text, np.uint8))
+
+
+def unpacked_words(data: pa.Scalar, size: int) -> list[bytes]:
+    return unpacked(data, size, "u1").tobytes().split(b" ")[:-1]
+
+
+class Block:
+    """Texts of one block, packed slice by slice, and how often their words and sequences occur in training texts."""
 
     def __init__(self):
         self.words: Counter[bytes] = Counter()
-        self.documents = 0
-        self.waiting: dict[bool, list[bytes]] = {True: [], False: []}
-        self.size = {True: 0, False: 0}
-        self.codes, self.counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-
-    def add(self, text: bytes, train: bool) -> None:
-        self.documents += train
-        self.words.update(text.split() if train else dict.fromkeys(text.split(), 0))
-        self.waiting[train].append(text)
-        self.size[train] += len(text)
-        if self.size[train] >= SLICE_BYTES:
-            self.count(train)
-
-    def count(self, train: bool) -> None:
-        codes, counts = np.unique(sequences(self.waiting[train]), return_counts=True)
-        self.codes.append(codes.astype(np.int64))
-        self.counts.append(counts if train else np.zeros(len(codes), np.int64))
-        self.waiting[train], self.size[train] = [], 0
-        if sum(map(len, self.codes[1:])) > len(self.codes[0]) + SLICE_BYTES // 4:
-            self.merge()
-
-    def merge(self) -> None:
-        """Add up the slices, so that what is held stays near the number of different sequences."""
-        codes, place = np.unique(np.concatenate(self.codes), return_inverse=True)
-        self.counts = [np.bincount(place, weights=np.concatenate(self.counts)).astype(np.int64)]
-        self.codes = [codes]
-
-    def rows(self, block: int) -> pa.RecordBatch:
-        for train, texts in self.waiting.items():
-            if texts:
-                self.count(train)
-        self.merge()
-        codes, counts = self.codes[0], self.counts[0]
-        keys = np.concatenate([np.fromiter(map(word_key, self.words), np.int64, len(self.words)), [END], codes])
-        counts = np.concatenate([np.fromiter(self.words.values(), np.int64, len(self.words)), [self.documents], counts])
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(counts)],
-                                          names=["block", "key", "count"])
-
-
-def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block: each key of a block and how often it occurs in its training texts."""
-    current, counts = None, BlockCounts()
-    for batch in batches:
-        for block, text, train in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-            if current is not None and block != current:
-                yield counts.rows(current)
-                counts = BlockCounts()
-            current = block
-            counts.add(folded(text.as_py()), train)
-    if current is not None:
-        yield counts.rows(current)
+        self.codes, self.counts = [], []
+        self.texts: list[tuple[int | None, bool, bytes]] = []
+        self.size = self.waiting = 0
+
+    def add(self, doc_id: int | None, held_out: bool, text: bytes) -> None:
+        words = [*text.split(), b""]
+        self.words.update(dict.fromkeys(words, 0) if held_out else words)
+        self.texts.append((doc_id, held_out, text))
+        self.waiting += len(text) + 1
+
+    def pack_texts(self) -> bytes:
+        """The texts that wait, as one compressed table; their sequences are counted."""
+        for held_out in (False, True):
+            if texts := [text for _, held, text in self.texts if held == held_out]:
+                codes = np.sort(sequences(texts))
+                first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+                self.codes.append(codes[first])
+                self.counts.append(np.diff(np.append(first, len(codes))) * (not held_out))
+        if sum(map(len, self.codes[1:])) > len(self.codes[0]) // 2 + SLICE_BYTES // 4:  # bounds what is held
+            self.codes, self.counts = ([x] for x in merged(self.codes, self.counts))
+        ids, held, texts = zip(*self.texts)
+        table = pa.table([pa.array(ids, pa.int64()), pa.array(held), pa.array(texts, pa.large_binary())],
+                         names=["doc_id", "held_out", "text"])
+        self.size, self.waiting, self.texts = self.size + self.waiting, 0, []
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+            out.write_table(table)
+        return sink.getvalue().to_pybytes()
+
+    def parcels(self, buckets: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+        """``bucket``, ``size``, ``keys`` and ``counts`` of all that the block holds; words have negative buckets."""
+        codes, counts = merged(self.codes, self.counts)
+        bucket = context_bucket(codes >> 8 * (DEPTH + 1 - SPLIT), buckets)
+        order = np.argsort(bucket, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            yield int(bucket[part[0]]), len(part), packed(codes[part]), packed(counts[part])
+        dealt = defaultdict(list)
+        for word in self.words:
+            dealt[-1 - word_key(word) % buckets].append(word)
+        for at, words in dealt.items():
+            words.sort()
+            yield at, *packed_words(words), packed(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+
+
+def deal_texts(buckets: int, block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes blocks of a task's texts: rows with packed ``texts``, then what the block asks of each bucket."""
+    schema = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()),
+                        ("counts", pa.binary()), ("texts", pa.binary())])
+
+    def row(*values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
+
+    def finished(number: int, block: Block) -> Iterator[pa.RecordBatch]:
+        if block.texts:
+            yield row(number, None, None, None, None, block.pack_texts())
+        if block.size:
+            yield from (row(number, *parcel, None) for parcel in block.parcels(buckets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, block = 0, Block()
+        for batch in batches:
+            number = number or batch.column(0)[0].as_py() << 32
+            for doc_id, held_out, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                block.add(doc_id, held_out, folded(text.as_py()))
+                if block.waiting >= SLICE_BYTES or len(block.texts) == SLICE_TEXTS:
+                    yield row(number, None, None, None, None, block.pack_texts())
+                if block.size + block.waiting >= block_bytes:
+                    yield from finished(number, block)
+                    number, block = number + 1, Block()
+        yield from finished(number, block)
+    return run
 
 
 def _log_gamma(x, log):
@@ -140,136 +203,169 @@ def log_kt(zeros, ones, log=np.log):
 class Subtree:
     """The deep levels of the tree for byte sequences that share their nearest context bytes.
 
-    A place is a context and a decision in one number, the decision in the
-    lowest byte and the nearest context byte above it, so cutting off high
-    bytes gives the place one level up. ``parents`` leads from each level to
-    the one above it; the first entry leads from the eight decisions of every
-    sequence to the deepest level.
+    ``codes`` are different and in order. A place is a context and a decision
+    in one number, the decision in the lowest byte. ``parents`` leads from each
+    level to the one above it; the first entry leads from the eight decisions
+    of every sequence to the deepest level.
     """
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        step, last = np.arange(8), codes[:, None] & 255
-        self.bits = last >> (7 - step) & 1
-        self.places = (codes[:, None] - last | 1 << step | last >> (8 - step)).ravel()
-        self.ones = (counts[:, None] * self.bits).ravel()
-        self.zeros = np.repeat(counts, 8) - self.ones
+        self.bits = codes >> 7 - np.arange(8)[:, None] & 1
+        ones = counts * self.bits
+        self.zeros, self.ones = (counts - ones).ravel(), ones.ravel()
         self.parents, self.shares, self.estimates = [], [], []
         for depth in range(DEPTH, SPLIT - 1, -1):
-            self.places, up = np.unique(self.places & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+            if depth == DEPTH:
+                places, first, up = self.decisions(codes)
+            else:  # without the farthest byte
+                codes, shorter = np.unique(codes >> 16 << 8 | codes & 255, return_inverse=True)
+                below = first
+                places, first, up = self.decisions(codes)
+                up = up.reshape(8, -1)[:, shorter].ravel()[below]
+            self.places = places[first]
             self.zeros, self.ones = np.bincount(up, self.zeros), np.bincount(up, self.ones)
             self.own = log_kt(self.zeros, self.ones)
             if depth == DEPTH:
                 share, mixed = np.ones(len(self.own)), self.own
             else:
                 self.inner = np.bincount(up, mixed)
-                share = np.exp(self.own - np.logaddexp(self.own, self.inner))
-                mixed = np.logaddexp(self.own, self.inner) - np.log(2)
+                either = np.logaddexp(self.own, self.inner)
+                share, mixed = np.exp(self.own - either), either - np.log(2)
             self.parents.append(up)
             self.shares.append(share)
             self.estimates.append((self.ones + 0.5) / (self.zeros + self.ones + 1))
 
+    @staticmethod
+    def decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of the first decisions of all codes, then of the second ones; which are new; and the new ones' numbers."""
+        step, last = np.arange(8)[:, None], codes & 255
+        places = (codes - last | 1 << step | last >> 8 - step).ravel()
+        first = np.append(True, places[1:] != places[:-1])
+        return places, first, np.cumsum(first) - 1
+
     def costs(self, gathered: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """Log10 probability per sequence, from what the top level's places have gathered and left."""
         for up, share, estimate in zip(self.parents[:0:-1], self.shares[-2::-1], self.estimates[-2::-1]):
             gathered, rest = gathered[up] + rest[up] * share * estimate, rest[up] * (1 - share)
-        one = gathered[self.parents[0]].reshape(-1, 8)
-        return np.log10(np.where(self.bits == 1, one, 1 - one)).sum(axis=1)
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[list[np.ndarray]]:
-    """Columns of rows sorted by the first one, in pieces of about ``rows`` that part no group."""
-    held, size = [], 0
-    for batch in batches:
-        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-        size += len(batch)
-        if size >= rows:
-            columns = [np.concatenate(c) for c in zip(*held)]
-            cut = int(np.searchsorted(columns[0], columns[0][-1]))
-            if cut:
-                yield [c[:cut] for c in columns]
-            held = [[c[cut:] for c in columns]]
-            size = 0 if cut == 0 else size - cut
-    if held and len(columns := [np.concatenate(c) for c in zip(*held)]) and len(columns[0]):
-        yield columns
-
-
-def weigh_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts and log probabilities at depth ``SPLIT`` from rows ``group``, ``key``, ``count``."""
-    for _, codes, counts in whole_groups(batches):
-        tree = Subtree(codes, counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (tree.places >> 8, tree.places & 255, tree.zeros, tree.ones, tree.own, tree.inner)],
-            names=["context", "node", "zeros", "ones", "own", "inner"])
-
-
-def price_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key`` and ``value`` of byte sequences that come together with the places above them."""
-    for group, keys, counts, gathered, rest in whole_groups(batches):
-        above = counts < 0
-        codes = keys[~above]
-        order = np.flatnonzero(above)[np.argsort(group[above] << 8 | keys[above])]
-        values = Subtree(codes, counts[~above]).costs(gathered[order], rest[order])
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(values)], names=["key", "value"])
-
-
-def weighted_costs(grams: DataFrame) -> DataFrame:
-    """``key`` and ``value`` (log10 probability of its last byte after the others) for rows ``key``, ``count``.
+        one = gathered[self.parents[0]].reshape(8, -1)
+        return np.log10(np.where(self.bits == 1, one, 1 - one)).sum(axis=0)
+
+
+def whole_groups(codes: np.ndarray, rows: int = 100_000) -> Iterator[slice]:
+    """Cuts codes in order into pieces of about ``rows`` that part no group of nearest context bytes."""
+    start, low = 0, 8 * (DEPTH + 1 - SPLIT)
+    while start < len(codes):
+        last = codes[min(start + rows, len(codes)) - 1]
+        stop = int(np.searchsorted(codes, (last >> low) + 1 << low))
+        yield slice(start, stop)
+        start = stop
+
+
+def bucket_codes(parcels: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(unpacked(keys, size, "i8"), unpacked(counts, size, "i8"))
+            for size, keys, counts in zip(parcels["size"].to_pylist(), parcels["keys"], parcels["counts"])]
+
+
+def weigh_contexts(parcels: pa.Table) -> pa.Table:
+    """Counts and log probabilities at depth ``SPLIT`` for the contexts of one bucket."""
+    codes, counts = merged(*zip(*bucket_codes(parcels)))
+    trees = [Subtree(codes[part], counts[part]) for part in whole_groups(codes)]
+    columns = [np.concatenate(c) for c in zip(*((t.places >> 8, t.places & 255, t.zeros, t.ones, t.own, t.inner) for t in trees))]
+    return pa.table([pa.array(np.full(len(columns[0]), parcels["bucket"][0].as_py())), *map(pa.array, columns)],
+                    names=["bucket", "context", "node", "zeros", "ones", "own", "inner"])
+
+
+def price_sequences(parcels: pa.Table, above: pa.Table) -> pa.Table:
+    """Answers each block of one bucket: the log10 probability of every sequence that it asks for."""
+    asked = bucket_codes(parcels)
+    codes, counts = merged(*zip(*asked))
+    places = above["context"].to_numpy() << 8 | above["node"].to_numpy()
+    order = np.argsort(places)
+    places, gathered, rest = places[order], above["sum"].to_numpy()[order], above["rest"].to_numpy()[order]
+    values = np.empty(len(codes))
+    for part in whole_groups(codes):
+        tree = Subtree(codes[part], counts[part])
+        at = np.searchsorted(places, tree.places)
+        values[part] = tree.costs(gathered[at], rest[at])
+    answers = [packed(values[np.searchsorted(codes, own)]) for own, _ in asked]
+    return parcels.select(["block", "bucket", "size", "keys"]).append_column("counts", pa.array(answers, pa.binary()))
+
+
+def count_words(parcels: pa.Table) -> pa.Table:
+    """Answers each block of one bucket: how often its words occur in all training texts.
+
+    The first row also has the bucket's ``tokens`` and ``distinct`` words in training.
+    """
+    total: Counter[bytes] = Counter()
+    asked = [unpacked_words(keys, size) for keys, size in zip(parcels["keys"], parcels["size"].to_pylist())]
+    for words, counts in zip(asked, parcels["counts"]):
+        for word, count in zip(words, unpacked(counts, len(words), "i8").tolist()):
+            total[word] += count
+    answers = [packed(np.fromiter(map(total.__getitem__, words), np.int64, len(words))) for words in asked]
+    none = [0] * (len(asked) - 1)
+    return (parcels.select(["block", "bucket", "size", "keys"]).append_column("counts", pa.array(answers, pa.binary()))
+            .append_column("tokens", pa.array([sum(total.values()), *none], pa.int64()))
+            .append_column("distinct", pa.array([sum(n > 0 for n in total.values()), *none], pa.int64())))
+
+
+def weighted_costs(asked: DataFrame) -> DataFrame:
+    """Answers to rows of packed byte sequences: ``counts`` holds log10 probabilities of the last byte after the others.
 
     Contexts that share their nearest ``SPLIT`` bytes are weighed together in
     a task; how many there can be is bounded by the depth, not by the input.
     The few levels above them are grouped and joined.
     """
-    group = F.shiftright("key", 8).bitwiseAND((1 << 8 * SPLIT) - 1).alias("group")
-    grams = checkpointed(grams.select(group, "key", "count"))
     own = log_kt(F.col("zeros"), F.col("ones"), F.log)
-    levels = [checkpointed(grams.repartition("group").sortWithinPartitions("group").mapInArrow(
-        weigh_contexts, "context bigint, node bigint, zeros double, ones double, own double, inner double"))]
+    levels = [checkpointed(asked.groupBy("bucket").applyInArrow(
+        weigh_contexts, "bucket bigint, context bigint, node bigint, zeros double, ones double, own double, inner double"))]
     mixed = F.greatest("own", "inner") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("inner")))) - float(np.log(2.0))
-    for depth in range(SPLIT - 1, -1, -1):
+    for _ in range(SPLIT):
         levels.append(checkpointed(
-            levels[-1].groupBy(F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context"), "node")
+            levels[-1].groupBy(F.shiftright("context", 8).alias("context"), "node")
             .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(mixed).alias("inner"))
             .withColumn("own", own)))
     # From the root down: the probability gathered so far, and the weight left for longer contexts.
     share = 1 / (1 + F.exp(F.col("inner") - F.col("own")))
     estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
     down = levels[-1].select("context", "node", (share * estimate).alias("sum"), (1 - share).alias("rest"))
-    for depth, level in enumerate(levels[-2::-1], 1):
+    for level in levels[-2::-1]:
         up = down.select(F.col("context").alias("shorter"), "node", "sum", "rest")
-        down = (level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
-                .join(up, ["shorter", "node"])
-                .select("context", "node", (F.col("sum") + F.col("rest") * share * estimate).alias("sum"),
+        down = (level.withColumn("shorter", F.shiftright("context", 8)).join(up, ["shorter", "node"])
+                .select(*[c for c in ("bucket", "context", "node") if c in level.columns],
+                        (F.col("sum") + F.col("rest") * share * estimate).alias("sum"),
                         (F.col("rest") * (1 - share)).alias("rest")))
-    nothing = F.lit(0.0)
-    together = grams.select("group", "key", "count", nothing.alias("sum"), nothing.alias("rest")).union(
-        down.select("context", "node", F.lit(-1).cast("bigint"), "sum", "rest"))
-    return together.repartition("group").sortWithinPartitions("group").mapInArrow(
-        price_sequences, "key bigint, value double")
-
-
-def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
-    """Scores of one block's documents from the values of its keys."""
-    keys, values = model["key"].to_numpy(), model["value"].to_numpy()
-    is_word = keys < 0
-    known = dict(zip(keys[is_word].tolist(), values[is_word].tolist()))
-    order = np.argsort(keys[~is_word])
-    codes, costs = keys[~is_word][order].astype(np.uint64), values[~is_word][order]
-    cache: dict[bytes, float] = {}
-    rows = []
-    for text in texts["text"]:
-        data = folded(text.as_py())
-        tokens = data.split()
-        for word in set(tokens):
-            if word not in cache:
-                cache[word] = known[word_key(word)]
-        found = [*map(cache.__getitem__, tokens), known[END]]
-        score = costs[np.searchsorted(codes, np.sort(sequences([data])))].sum()
-        rows.append((len(found), len(found) - found.count(0.0), sum(found), float(score), len(data) + 1))
-    columns = [*zip(*rows)] or [()] * 5
-    return pa.table({
-        "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(columns[0], pa.int64()),
-        "n_known": pa.array(columns[1], pa.int64()), "log_counts": pa.array(columns[2], pa.float64()),
-        "score": pa.array(columns[3], pa.float64()), "n_bytes": pa.array(columns[4], pa.int64())})
+    return asked.groupBy("bucket").cogroup(down.groupBy("bucket")).applyInArrow(price_sequences, PARCEL)
+
+
+def _score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of one block's documents from the answers to what it asked."""
+    known: dict[bytes, float] = {}
+    codes, costs = [], []
+    for bucket, size, keys, values in zip(answers["bucket"].to_pylist(), answers["size"].to_pylist(), answers["keys"], answers["counts"]):
+        if bucket < 0:
+            words = unpacked_words(keys, size)
+            known.update(zip(words, np.log10(unpacked(values, len(words), "i8") + 1.0).tolist()))
+        else:
+            codes.append(unpacked(keys, size, "i8"))
+            costs.append(unpacked(values, size, "f8"))
+    codes, costs = np.concatenate(codes), np.concatenate(costs)
+    order = np.argsort(codes)
+    codes, costs = codes[order], costs[order]
+    parts = []
+    for piece in texts["texts"]:
+        table = pa.ipc.open_stream(piece.as_buffer()).read_all()
+        data = table["text"].to_pylist()
+        found = [[*map(known.__getitem__, text.split()), known[b""]] for text in data]
+        # A sequence leaves one byte free, which takes the number of its text: one sort serves the whole slice.
+        own = np.repeat(np.arange(len(data)), [len(text) + 1 for text in data])
+        asked = np.sort((sequences(data) << 8 | own).view(np.uint64))
+        score = np.bincount((asked & 255).astype(np.int64), costs[np.searchsorted(codes, (asked >> 8).astype(np.int64))], len(data))
+        parts.append(pa.table({
+            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(map(len, found), pa.int64()),
+            "n_known": pa.array([len(f) - f.count(0.0) for f in found], pa.int64()),
+            "log_counts": pa.array(map(sum, found), pa.float64()), "score": pa.array(score),
+            "n_bytes": pa.array([len(text) + 1 for text in data], pa.int64())}))
+    return pa.concat_tables(parts)
 
 
 def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -287,25 +383,22 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = size // block_bytes + 1
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    dealt = checkpointed(rows.withColumn("block", block).repartition(blocks, "block").sortWithinPartitions("block"))
-
-    asked = checkpointed(dealt.select("block", "text", ~F.col("held_out")).mapInArrow(
-        block_keys, "block bigint, key bigint, count bigint"))
-    counted = asked.where("key < 0")
-    total = F.sum("count").over(Window.partitionBy("key"))  # a key has one row per block at most
-    words = counted.select("block", "key", F.log10(total + 1.0).alias("value"))
-    kinds = counted.groupBy("key").agg(F.sum("count").alias("count")).where("count > 0").agg(
-        F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens = kinds["tokens"] or 0
-    costs = weighted_costs(asked.where("key >= 0").groupBy("key").agg(F.sum("count").alias("count")))
-    grams = asked.where("key >= 0").select("block", "key").join(costs, "key").select("block", "key", "value")
-    scored = dealt.groupBy("block").cogroup(words.union(grams).groupBy("block")).applyInArrow(
+    dealt = checkpointed(rows.coalesce(blocks).select(
+        F.spark_partition_id().cast("bigint"), "doc_id", "held_out", F.col("text").cast("binary")).mapInArrow(
+        deal_texts(max(LEAST_BUCKETS, blocks), block_bytes), PARCEL + ", texts binary"))
+    asked = dealt.drop("texts")
+    words = checkpointed(asked.where("bucket < 0").groupBy("bucket").applyInArrow(
+        count_words, PARCEL + ", tokens bigint, distinct bigint"))
+    kinds = words.agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
+    tokens, distinct = kinds["tokens"] or 0, kinds["distinct"] or 0
+    answers = words.drop("tokens", "distinct").union(weighted_costs(asked.where("bucket >= 0")))
+    texts = dealt.where("bucket IS NULL").select("block", "texts")
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score_block, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
                       "score double, n_bytes bigint")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds["distinct"] + 1)))).alias("base_score"),
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
         "score", (-F.col("score") / float(np.log10(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm import language_model
 from lakeloom.llm.language_model import DEPTH, score_texts
+from lakeloom.session import checkpointed
 
 
 def weighted_score(train, text):
@@ -82,3 +84,18 @@ def test_a_byte_six_places_back_decides(spark):
                                  "doc_id int, text string")
     score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 100).collect()}
     assert score[100] > score[101] + 1
+
+
+def test_blocks_ask_by_bucket_not_by_sequence(spark, monkeypatch):
+    dice = random.Random(5)
+    words = ["".join(dice.choices("abcdefghijklmnop", k=dice.randint(2, 9))) for _ in range(2000)]
+    texts = [(i, " ".join(dice.choices(words, k=200))) for i in range(600)]
+    size = sum(len(text) for _, text in texts)
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    stored = []
+    monkeypatch.setattr(language_model, "checkpointed", lambda df: stored.append(checkpointed(df)) or stored[-1])
+    in_blocks = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 7 == 2, size // 8).collect()}
+    assert sum(df.count() for df in stored if "block" in df.columns) < size / 50
+    for r in score_texts(docs, F.col("doc_id") % 7 == 2).collect():
+        assert in_blocks[r.doc_id].score == pytest.approx(r.score, rel=1e-9)
+        assert in_blocks[r.doc_id].base_score == pytest.approx(r.base_score)
